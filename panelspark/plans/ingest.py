@@ -10,15 +10,17 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelspark import rules
 from panelspark.functions import (
     clean_state,
+    coerce_number,
     coerce_year,
     crop_from_column_name,
     crop_from_keywords,
+    erosion_year_number,
     in_period,
     is_national,
     na_to_null,
@@ -26,7 +28,9 @@ from panelspark.functions import (
     strip_ws,
     trait_bucket,
 )
+from panelspark.functions.numbers import truncate_to_int
 from panelspark.operators.reshape import crop_columns, mean_by_bucket, unpivot_columns
+from panelspark.sources import landing
 from panelspark.sources.tables import MissingColumnsError, require_columns
 
 ADOPTION_COLUMNS = ("year", "crop", "ht_pct", "ir_pct")
@@ -224,3 +228,64 @@ def ingest_acreage_yield(
 
     joined = stacked("area").join(stacked("yield"), list(rules.KEY), "inner")
     return joined.select(*ACREAGE_YIELD_COLUMNS)
+
+
+# --- erosion --------------------------------------------------------------------------
+
+def erosion_cells(files: DataFrame, what: str = "erosion export") -> DataFrame:
+    """The erosion columns of every given landing file, matched by header name.
+
+    Fails naming the missing columns when a file lacks one of them.
+    """
+    records = landing.file_records(files, required=rules.EROSION_REQUIRED, what=what)
+    return landing.wide_cells(records, rules.EROSION_REQUIRED)
+
+
+def clean_erosion(
+    cells: DataFrame,
+    states=rules.US_STATES,
+    year_min: int = rules.YEAR_MIN,
+    year_max: int = rules.YEAR_MAX,
+    keep: Sequence[str] = (),
+) -> DataFrame:
+    """State sheet-and-rill total erosion rates per year from erosion text cells.
+
+    Areas are only stripped, so ``IOWA`` is not a state here. The year range test uses
+    the untruncated number; the year is truncated afterwards. Estimates are parsed
+    strictly, so ``1,234.5`` is missing.
+    """
+    def has_all(column: str, words: Sequence[str]) -> Column:
+        text = F.lower(strip_ws(column))
+        out = F.lit(True)
+        for w in words:
+            out = out & text.contains(w)
+        return out
+
+    number = erosion_year_number("Year")
+    rows = cells.select(
+        *keep,
+        strip_ws("Area").alias("state"),
+        number.alias("year_number"),
+        coerce_number("Estimate").alias("erosion_sheet_rill_ton_acre_yr"),
+        has_all("Erosion Type", rules.EROSION_TYPE_KEYWORDS).alias("is_type"),
+        has_all("Estimate Type", rules.ESTIMATE_TYPE_KEYWORDS).alias("is_estimate"),
+        has_all("Rate Category", rules.RATE_CATEGORY_KEYWORDS).alias("is_rate"),
+    )
+    kept = rows.where(
+        F.col("state").isin(list(states))
+        & F.col("year_number").between(year_min, year_max)
+        & F.col("is_type") & F.col("is_estimate") & F.col("is_rate")
+        & F.col("erosion_sheet_rill_ton_acre_yr").isNotNull()
+    )
+    return kept.select(
+        *keep,
+        truncate_to_int(F.col("year_number")).alias("year"),
+        "state",
+        "erosion_sheet_rill_ton_acre_yr",
+    )
+
+
+def ingest_erosion(files: DataFrame, path: str = rules.EROSION_FILE) -> DataFrame:
+    """The erosion export's state sheet-and-rill rates, sorted by year then state."""
+    export = files.where(F.col("path") == path)
+    return clean_erosion(erosion_cells(export)).orderBy("year", "state")

@@ -25,9 +25,11 @@ from panelspark.functions import (
 )
 from panelspark.operators import quality
 from panelspark.operators.reshape import crop_columns
-from panelspark.plans import analysis, ingest, panel
+from panelspark.plans import analysis, ingest, panel, pipeline
+from panelspark.sources import landing
 from panelspark.sources.release import preferred_release_rows
 from panelspark.sources.tables import RawTables
+from panelspark.sources.workspace import work_dir
 
 
 def _raw(spark: SparkSession, source_dir: str) -> RawTables:
@@ -186,3 +188,157 @@ def duplicate_key_count(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.duplicate_counts(
         _raw(spark, source_dir).pesticides(), ["state", "compound", "year"]
     )
+
+
+# --- landing folder -------------------------------------------------------------------
+
+def _landing(spark: SparkSession, source_dir: str, prefix: str) -> DataFrame:
+    return landing.under(_raw(spark, source_dir).landing(), prefix)
+
+
+def scan_mixed_encoding(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per landing file: the encoding decided from its bytes and its decoded header line."""
+    described = landing.describe_files(_landing(spark, source_dir, rules.LANDING_PREFIX))
+    return described.select("path", "encoding", "header")
+
+
+def scan_mixed_delimiter(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per landing file: the field separator decided from its header and the column names."""
+    described = landing.describe_files(_landing(spark, source_dir, rules.LANDING_PREFIX))
+    return described.select("path", "delimiter", "columns")
+
+
+def scan_csv(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Comma-separated survey files as (path, record, field, value) text cells."""
+    files = _landing(spark, source_dir, rules.SURVEY_PREFIX)
+    return landing.long_cells(landing.file_records(files, delimiter=","))
+
+
+def scan_landing_records(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every erosion file, whatever its encoding or layout, as header-named text cells."""
+    files = _landing(spark, source_dir, rules.EROSION_PREFIX)
+    return landing.long_cells(landing.file_records(files))
+
+
+def validate_inputs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per landing file: whether its header has the required columns, and which are missing."""
+    return landing.validate_files(_landing(spark, source_dir, rules.LANDING_PREFIX))
+
+
+def resolve_column_aliases(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per survey file: the header names holding the year, the state and the value."""
+    described = landing.describe_files(_landing(spark, source_dir, rules.SURVEY_PREFIX))
+    cols = F.col("columns")
+    return described.select(
+        "path",
+        landing.first_alias(cols, rules.YEAR_ALIASES).alias("year_column"),
+        landing.first_alias(cols, rules.STATE_ALIASES).alias("state_column"),
+        landing.first_alias(cols, rules.VALUE_ALIASES).alias("value_column"),
+    )
+
+
+def ingest_erosion(spark: SparkSession, source_dir: str) -> DataFrame:
+    """State sheet-and-rill erosion rates per year from the erosion export."""
+    return ingest.ingest_erosion(_raw(spark, source_dir).landing())
+
+
+# --- staged tables, panels and analyses -------------------------------------------------
+
+def _staging_dir(spark: SparkSession, source_dir: str) -> str:
+    return work_dir(spark, "staged", source_dir)
+
+
+def _tables_dir(spark: SparkSession, source_dir: str) -> str:
+    return work_dir(spark, "tables", source_dir)
+
+
+def _inputs(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
+    return pipeline.staged_inputs(_raw(spark, source_dir), _staging_dir(spark, source_dir))
+
+
+def _collapsed(spark: SparkSession, source_dir: str) -> DataFrame:
+    return pipeline.collapsed_from_staged(_inputs(spark, source_dir))
+
+
+def _trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analysis.trend_by_crop(_collapsed(spark, source_dir))
+
+
+def ingest_all(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Run and store the four ingests as staged tables: (table_name, row_count)."""
+    return pipeline.ingest_all(_raw(spark, source_dir), _staging_dir(spark, source_dir))
+
+
+def reuse_staged_tables(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Reuse the staged tables when all four are complete, else rebuild all four."""
+    return pipeline.reuse_staged_tables(_raw(spark, source_dir), _staging_dir(spark, source_dir))
+
+
+def build_panel(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The uncollapsed panel from the staged tables, stored as table ``panel``."""
+    df = pipeline.panel_from_staged(_inputs(spark, source_dir))
+    return pipeline.store(spark, df, f"{_tables_dir(spark, source_dir)}/panel")
+
+
+def build_collapsed_panel(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row per (year, state, crop), stored as table ``panel_collapsed``."""
+    df = _collapsed(spark, source_dir)
+    return pipeline.store(spark, df, f"{_tables_dir(spark, source_dir)}/panel_collapsed")
+
+
+def sanity_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Shape, NULL keys and duplicate keys of the panel before and after the collapse."""
+    inputs = _inputs(spark, source_dir)
+    before = pipeline.panel_from_staged(inputs)
+    after = pipeline.collapsed_from_staged(inputs)
+    return quality.sanity_checks(before, after, rules.KEY)
+
+
+def trend_analysis(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The trend table, stored with the erosion tables and the correlation report."""
+    folder = work_dir(spark, "analysis", source_dir)
+    return pipeline.store_analysis(spark, _collapsed(spark, source_dir), folder)["trend"]
+
+
+def erosion_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean erosion per survey year over the collapsed panel."""
+    return analysis.erosion_by_year(_collapsed(spark, source_dir))
+
+
+def corn_survey_trajectory(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean corn IR adoption and mean erosion per erosion survey year."""
+    return analysis.corn_survey_trajectory(_collapsed(spark, source_dir))
+
+
+def distinct_segments(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The crops present in the collapsed panel, sorted."""
+    return analysis.distinct_segments(_collapsed(spark, source_dir))
+
+
+def drop_empty_series(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The IR adoption series per crop without empty or all-zero crops."""
+    return analysis.drop_empty_series(_trend(spark, source_dir))
+
+
+def correlation_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Nine Pearson tests of adoption against erosion, intensity and yield."""
+    return analysis.correlation_report(_collapsed(spark, source_dir))
+
+
+def trend_series(spark: SparkSession, source_dir: str) -> DataFrame:
+    """HT adoption, pesticide intensity and yield per crop and year, in long form."""
+    return analysis.trend_series(_trend(spark, source_dir))
+
+
+def adoption_intensity_pairs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One (HT adoption, pesticide intensity) point per crop and year."""
+    return analysis.adoption_intensity_pairs(_trend(spark, source_dir))
+
+
+def sink_csv(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Export the staged tables and both panels as CSV folders: (table_name, row_count)."""
+    inputs = _inputs(spark, source_dir)
+    return pipeline.export_all(
+        spark, inputs, pipeline.panel_from_staged(inputs), pipeline.collapsed_from_staged(inputs),
+        work_dir(spark, "exports", source_dir),
+    )
