@@ -121,13 +121,19 @@ def ingest_adoption(
     release_rows: DataFrame,
     year_min: int = rules.YEAR_MIN,
     year_max: int = rules.YEAR_MAX,
+    per: Sequence[str] = (),
 ) -> DataFrame:
-    """One release's rows to national HT and IR shares per (year, crop), 0-100 scale."""
+    """One release's rows to national HT and IR shares per (year, crop), 0-100 scale.
+
+    ``per`` adds grouping columns kept from the input, for instance ``file_name`` to
+    compute every release's shares in one aggregation.
+    """
     require_columns(
         release_rows, [c for c, _ in rules.ADOPTION_REQUIRED], "adoption release",
         labels=[h for _, h in rules.ADOPTION_REQUIRED],
     )
     cleaned = release_rows.select(
+        *per,
         coerce_year("year").alias("year"),
         parse_reported_number(na_to_null("value")).alias("pct"),
         strip_ws(na_to_null("attribute")).alias("attribute"),
@@ -139,13 +145,14 @@ def ingest_adoption(
         & is_national(F.col("state"))
     )
     tagged = cleaned.select(
+        *per,
         "year",
         crop_from_keywords(F.col("table_name"), F.col("attribute")).alias("crop"),
         trait_bucket(F.col("attribute")).alias("bucket"),
         "pct",
     ).where(F.col("crop").isNotNull() & F.col("bucket").isNotNull())
     return mean_by_bucket(
-        tagged, ["year", "crop"], "bucket", "pct", [("ht", "ht_pct"), ("ir", "ir_pct")]
+        tagged, [*per, "year", "crop"], "bucket", "pct", [("ht", "ht_pct"), ("ir", "ir_pct")]
     )
 
 

@@ -15,7 +15,7 @@ from panelspark import rules
 from panelspark.functions import (
     clean_state,
     coerce_number,
-    coerce_year,
+    coerce_year as parse_year,
     crop_from_keywords,
     erosion_year,
     is_national,
@@ -28,7 +28,10 @@ from panelspark.operators.reshape import crop_columns
 from panelspark.plans import analysis, ingest, panel, pipeline
 from panelspark.sources import landing
 from panelspark.sources.release import preferred_release_rows
-from panelspark.sources.tables import RawTables
+from panelspark.sources.tables import LANDING_TABLE, PESTICIDE_TABLE, RawTables, arrival_glob
+from panelspark.streaming.adoption_releases import merge_releases
+from panelspark.streaming.landing_erosion import run_landing_erosion_stream
+from panelspark.streaming.pesticide_totals import run_pesticide_totals_stream
 from panelspark.sources.workspace import work_dir
 
 
@@ -79,7 +82,7 @@ def coerce_numeric(spark: SparkSession, source_dir: str) -> DataFrame:
     return cells.select("raw", coerce_number("raw").alias("value"))
 
 
-def coerce_years(spark: SparkSession, source_dir: str) -> DataFrame:
+def coerce_year(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each distinct raw year text with the strict and the erosion year rule."""
     t = _raw(spark, source_dir)
     raw = (
@@ -89,7 +92,7 @@ def coerce_years(spark: SparkSession, source_dir: str) -> DataFrame:
         .distinct()
     )
     return raw.select(
-        "raw", coerce_year("raw").alias("year"), erosion_year("raw").alias("erosion_year")
+        "raw", parse_year("raw").alias("year"), erosion_year("raw").alias("erosion_year")
     )
 
 
@@ -342,3 +345,27 @@ def sink_csv(spark: SparkSession, source_dir: str) -> DataFrame:
         spark, inputs, pipeline.panel_from_staged(inputs), pipeline.collapsed_from_staged(inputs),
         work_dir(spark, "exports", source_dir),
     )
+
+
+# --- incremental jobs -----------------------------------------------------------------
+
+def pesticide_totals_stream(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pesticide totals kept up to date as pesticide rows arrive; resumes after a restart."""
+    folder = work_dir(spark, "pesticide_totals_stream", source_dir)
+    return run_pesticide_totals_stream(
+        spark, arrival_glob(source_dir, PESTICIDE_TABLE), f"{folder}/totals", f"{folder}/checkpoint"
+    )
+
+
+def landing_erosion_stream(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Erosion rows of landing files ingested as they arrive, failing files quarantined."""
+    folder = work_dir(spark, "landing_erosion_stream", source_dir)
+    return run_landing_erosion_stream(
+        spark, arrival_glob(source_dir, LANDING_TABLE), f"{folder}/tables", f"{folder}/checkpoint"
+    )
+
+
+def adoption_release_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Adoption shares merged release by release; each key keeps its latest release."""
+    folder = work_dir(spark, "adoption_releases", source_dir)
+    return merge_releases(spark, _raw(spark, source_dir).adoption(), folder)

@@ -27,6 +27,15 @@ def table_path(source_dir: str, name: str) -> str:
     return f"{source_dir.rstrip('/')}/{name}.parquet"
 
 
+def arrival_glob(source_dir: str, name: str) -> str:
+    """Files of a table that arrive over time: ``<name>*.parquet`` in the source folder.
+
+    A stream reads every matching file once, so newly landed files named with the
+    table's prefix become new micro-batches.
+    """
+    return f"{source_dir.rstrip('/')}/{name}*.parquet"
+
+
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """Lazily read one raw table of the source folder."""
     return spark.read.parquet(table_path(source_dir, name))

@@ -1,0 +1,87 @@
+"""Adoption releases merged into the staged adoption table, one release at a time.
+
+Releases are applied in ascending file-name order. Each release's shares are the
+adoption ingest computed on that release's rows alone; all releases are computed
+in a single aggregation (grouped by release as well), stored once, and then merged
+one by one into the staged table keyed by (year, crop): a release's rows replace
+stored rows with the same key and add new keys, and keys it lacks stay. Each merge
+writes a new version of the table, so a stopped run resumes after the last release
+it applied, and the final table keeps, per key, the shares of the latest release
+that has it, with that release's name.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, IntegerType, StringType, StructField, StructType
+
+from panelspark import rules
+from panelspark.plans.ingest import ingest_adoption
+from panelspark.sources.release import release_files
+from panelspark.sources.staging import path_exists
+from panelspark.streaming.versioned import VersionedTable
+
+ADOPTION_SCHEMA = StructType([
+    StructField("year", IntegerType(), True),
+    StructField("crop", StringType(), True),
+    StructField("ht_pct", DoubleType(), True),
+    StructField("ir_pct", DoubleType(), True),
+    StructField("release", StringType(), True),
+])
+
+
+def release_shares(adoption: DataFrame, pattern: str = rules.RELEASE_PATTERN) -> DataFrame:
+    """Every release's national shares per (year, crop), with the release's name."""
+    rows = adoption.where(F.col("file_name").rlike(pattern))
+    shares = ingest_adoption(rows, per=["file_name"])
+    return shares.withColumnRenamed("file_name", "release").select(*ADOPTION_SCHEMA.fieldNames())
+
+
+def merge_releases(
+    spark: SparkSession,
+    adoption: DataFrame,
+    target_dir: str,
+    pattern: str = rules.RELEASE_PATTERN,
+) -> DataFrame:
+    """Merge every release not yet applied, in name order; returns the staged table.
+
+    A run resumes after the releases already applied when they are the first ones in
+    name order; if a new release sorts before an applied one, the table is rebuilt
+    from an empty state so the order of application holds.
+    """
+    table = VersionedTable(spark, f"{target_dir}/gmo_adoption", ("year", "crop"), ADOPTION_SCHEMA)
+    log_path = f"{target_dir}/applied"
+    names = sorted(r["file_name"] for r in release_files(adoption, pattern).collect())
+    shares_path = f"{target_dir}/release_shares"
+    release_shares(adoption, pattern).write.mode("overwrite").partitionBy("release").parquet(shares_path)
+    applied = _applied(spark, log_path)
+    done = [name for name, _ in applied]
+    if done == names[: len(done)]:
+        pending = names[len(done):]
+        next_version = applied[-1][1] + 1 if applied else 0
+        fresh = not applied
+    else:
+        pending = names
+        latest = table.latest_version()
+        next_version = 0 if latest is None else latest + 1
+        fresh = True
+    for name in pending:
+        one = spark.read.parquet(shares_path).where(F.col("release") == name)
+        one = one.select(*ADOPTION_SCHEMA.fieldNames())
+        table.upsert(one, next_version, fresh=fresh)
+        mode = "overwrite" if fresh else "append"
+        spark.createDataFrame([(name, next_version)], "release string, version int").write.mode(
+            mode
+        ).parquet(log_path)
+        next_version += 1
+        fresh = False
+    return table.read()
+
+
+def _applied(spark: SparkSession, path: str) -> list[tuple[str, int]]:
+    """Releases applied so far with their versions, in application order."""
+    if not path_exists(spark, path):
+        return []
+    rows = spark.read.parquet(path).orderBy("version").collect()
+    return [(r["release"], r["version"]) for r in rows]

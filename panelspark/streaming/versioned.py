@@ -1,0 +1,75 @@
+"""A keyed table stored as numbered versions, for idempotent upserts from micro-batches.
+
+Version ``v`` lives in ``<root>/version=<v>``. Writing version ``v`` always starts
+from the latest version below ``v``, so a micro-batch replayed after a restart
+rewrites the same version with the same rows instead of applying its changes twice.
+Old versions stay readable (a history of the table).
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from panelspark.sources.staging import path_exists, written_completely
+
+
+class VersionedTable:
+    def __init__(self, spark: SparkSession, root: str, key: Sequence[str], schema: StructType):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.key = list(key)
+        self.schema = schema
+
+    def path(self, version: int) -> str:
+        return f"{self.root}/version={version}"
+
+    def _all(self) -> DataFrame | None:
+        if not path_exists(self.spark, self.root):
+            return None
+        return self.spark.read.parquet(self.root)
+
+    def latest_version(self, below: int | None = None) -> int | None:
+        df = self._all()
+        if df is None:
+            return None
+        if below is not None:
+            df = df.where(F.col("version") < below)
+        row = df.agg(F.max("version").alias("v")).collect()[0]
+        return row["v"]
+
+    def read(self, version: int | None = None) -> DataFrame:
+        """The table at a version (the latest by default); empty before any write."""
+        v = self.latest_version() if version is None else version
+        if v is None:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(self.path(v))
+
+    def upsert(self, updates: DataFrame, version: int, fresh: bool = False) -> None:
+        """Write ``version``: rows of the previous version whose key is not updated, plus updates.
+
+        ``fresh`` starts from an empty table instead of the previous version.
+        """
+        # Each micro-batch writes one version, so the previous one is normally
+        # version - 1; only a gap (a version never written) needs a scan.
+        if fresh:
+            prev_v = None
+        elif version > 0 and written_completely(self.spark, self.path(version - 1)):
+            prev_v = version - 1
+        else:
+            prev_v = self.latest_version(below=version)
+        # The updates are used twice below; keep them so a micro-batch runs once.
+        updates = updates.select(*self.schema.fieldNames()).persist()
+        try:
+            if prev_v is None:
+                merged = updates
+            else:
+                prev = self.read(prev_v)
+                kept = prev.join(updates.select(*self.key), self.key, "left_anti")
+                merged = kept.unionByName(updates)
+            merged.write.mode("overwrite").parquet(self.path(version))
+        finally:
+            updates.unpersist()
