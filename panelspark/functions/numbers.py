@@ -16,6 +16,8 @@ from panelspark.functions.text import _col, strip_ws
 
 # Optional sign; digits with an optional fraction, or a bare fraction; optional exponent.
 NUMBER_GRAMMAR = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+# The characters the grammar uses.
+NUMBER_CHARS = "0123456789+-.eE"
 
 _INT_MIN = -2147483648
 _INT_MAX = 2147483647
@@ -26,8 +28,14 @@ def _finite(v: Column) -> Column:
 
 
 def parse_grammar(text: Column) -> Column:
-    """Double of text that wholly matches the number grammar, else NULL (no trimming)."""
-    return _finite(F.when(text.rlike(NUMBER_GRAMMAR), text.try_cast("double")))
+    """Double of text that wholly matches the number grammar, else NULL (no trimming).
+
+    Over the grammar's own characters, Spark's decimal cast accepts exactly the
+    grammar (its extra forms, such as ``inf``, ``1d`` or hex, need other letters),
+    so a ``translate`` check replaces the regular expression on the hot path.
+    """
+    only_number_chars = F.translate(text, NUMBER_CHARS, "") == ""
+    return _finite(F.when(only_number_chars, text.try_cast("double")))
 
 
 def coerce_number(c: Column | str) -> Column:
@@ -35,24 +43,38 @@ def coerce_number(c: Column | str) -> Column:
     return parse_grammar(strip_ws(c))
 
 
-def parse_reported_number(c: Column | str, codes=rules.SUPPRESSION_CODES) -> Column:
+def reported_digits(c: Column | str) -> Column:
+    """A reported figure's text ready for the grammar: stripped, thousands commas removed.
+
+    The suppression codes ``(D)``, ``(Z)``, ``D``, ``Z`` and the empty text hold no
+    digit, so the grammar rejects them with or without their commas.
+    """
+    return F.translate(strip_ws(c), ",", "")
+
+
+def parse_reported_number(c: Column | str) -> Column:
     """Parse a reported figure: strip, suppression codes to NULL, drop thousands commas.
 
     ``1,234.5`` gives 1234.5 and ``(D)`` gives NULL.
     """
-    s = strip_ws(c)
-    return parse_grammar(F.when(~s.isin(list(codes)), F.translate(s, ",", "")))
+    return parse_grammar(reported_digits(c))
+
+
+def whole_int(v: Column | str) -> Column:
+    """The integer of a whole number that fits 32 bits, else NULL."""
+    v = _col(v)
+    return F.when((v == F.floor(v)) & v.between(_INT_MIN, _INT_MAX), v.cast("int"))
 
 
 def coerce_year(c: Column | str) -> Column:
     """Integer year when the strict number is whole and fits 32 bits, else NULL."""
-    v = coerce_number(c)
-    return F.when((v == F.floor(v)) & v.between(_INT_MIN, _INT_MAX), v.cast("int"))
+    return whole_int(coerce_number(c))
 
 
 def erosion_year_number(c: Column | str) -> Column:
     """The erosion export's year as a number: strip, drop one trailing ``.0``, parse."""
-    return parse_grammar(F.regexp_replace(strip_ws(c), r"\.0$", ""))
+    s = strip_ws(c)
+    return parse_grammar(F.when(s.endswith(".0"), s.substr(F.lit(1), F.length(s) - 2)).otherwise(s))
 
 
 def truncate_to_int(v: Column) -> Column:

@@ -9,11 +9,18 @@ from pyspark.sql import functions as F
 
 from panelspark import rules
 
-# Unicode white space (space, tab, no-break space, ...) at either end.
-_EDGE_WS = r"(?U)^\s+|\s+$"
-_INNER_WS = r"(?U)\s+"
-# Maximal runs of letters, and runs of everything else, in order.
-_LETTER_RUNS = r"(\p{L}+|\P{L}+)"
+# The Unicode White_Space characters: tab, line feed, vertical tab, form feed,
+# carriage return, space, next line, no-break space, Ogham space mark, en quad
+# through hair space (U+2000 to U+200A), line separator, paragraph separator,
+# narrow no-break space, medium mathematical space, ideographic space.
+UNICODE_WHITESPACE = (
+    "\t\n\x0b\x0c\r \x85\xa0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
+)
+# A character that is neither a letter nor a space: a letter after it starts a run.
+_BREAK_AFTER = r"([^\p{L} ])"
+_ASCII_LETTERS_AND_SPACE = "abcdefghijklmnopqrstuvwxyz "
 
 
 def _col(c: Column | str) -> Column:
@@ -21,8 +28,17 @@ def _col(c: Column | str) -> Column:
 
 
 def strip_ws(c: Column | str) -> Column:
-    """Remove surrounding Unicode white space; NULL stays NULL."""
-    return F.regexp_replace(_col(c), _EDGE_WS, "")
+    """Remove surrounding Unicode white space; NULL stays NULL.
+
+    ``trim`` with a character set needs no regular expression.
+    """
+    return F.trim(_col(c), F.lit(UNICODE_WHITESPACE))
+
+
+def collapse_ws(c: Column | str) -> Column:
+    """Strip, and replace every inner run of Unicode white space by one space."""
+    spaced = F.trim(F.translate(_col(c), UNICODE_WHITESPACE, " " * len(UNICODE_WHITESPACE)))
+    return F.when(spaced.contains("  "), F.regexp_replace(spaced, " {2,}", " ")).otherwise(spaced)
 
 
 def normalize_label(c: Column | str, lower: bool = False) -> Column:
@@ -36,12 +52,19 @@ def title_case(c: Column | str) -> Column:
 
     Matches Python's ``str.title``: ``o'neil-x`` gives ``O'Neil-X`` and ``u.s.`` gives
     ``U.S.``. Non-letter characters are copied unchanged.
+
+    ``initcap`` starts words only after spaces, so a space is inserted after every
+    character that is neither a letter nor a space (which makes the next letter
+    start a word), ``initcap`` is applied, and exactly those inserted spaces are
+    removed again: each follows such a character directly. Text made only of ASCII
+    letters and spaces, nearly every state name, takes ``initcap`` directly. Both
+    paths are plain expressions, so the projection keeps whole-stage code generation.
     """
-    pieces = F.regexp_extract_all(_col(c), F.lit(_LETTER_RUNS), 1)
-    cased = F.transform(
-        pieces, lambda p: F.concat(F.upper(F.substring(p, 1, 1)), F.lower(F.substring(p, 2, 1 << 30)))
-    )
-    return F.when(_col(c).isNotNull(), F.array_join(cased, ""))
+    col = _col(c)
+    plain = F.translate(F.lower(col), _ASCII_LETTERS_AND_SPACE, "") == ""
+    spaced = F.regexp_replace(col, _BREAK_AFTER, "$1 ")
+    general = F.regexp_replace(F.initcap(spaced), _BREAK_AFTER + " ", "$1")
+    return F.when(plain, F.initcap(col)).otherwise(general)
 
 
 def clean_state(c: Column | str) -> Column:
@@ -49,8 +72,7 @@ def clean_state(c: Column | str) -> Column:
 
     ``NORTH  DAKOTA`` gives ``North Dakota``; white space only gives ``''``.
     """
-    single = F.regexp_replace(strip_ws(c), _INNER_WS, " ")
-    return title_case(single)
+    return title_case(collapse_ws(c))
 
 
 def na_to_null(c: Column | str, tokens: Iterable[str] = rules.NA_TOKENS) -> Column:

@@ -17,6 +17,7 @@ from panelspark import rules
 from panelspark.functions import (
     clean_state,
     coerce_number,
+    collapse_ws,
     coerce_year,
     crop_from_column_name,
     crop_from_keywords,
@@ -24,9 +25,13 @@ from panelspark.functions import (
     in_period,
     is_national,
     na_to_null,
+    parse_grammar,
     parse_reported_number,
+    reported_digits,
     strip_ws,
+    title_case,
     trait_bucket,
+    whole_int,
 )
 from panelspark.functions.numbers import truncate_to_int
 from panelspark.operators.reshape import crop_columns, mean_by_bucket, unpivot_columns
@@ -62,42 +67,50 @@ def ingest_pesticides(
 ) -> DataFrame:
     """Wide pesticide table to one typed row per input row and panel-crop cell.
 
-    Identifier cells are cleaned and filtered once per input row, before the
-    unpivot, and only the crop columns that map to a panel crop are unpivoted.
+    Identifier cells are cleaned once per input row, before the unpivot, and only
+    the crop columns that map to a panel crop are unpivoted. Cleaning runs in
+    stages (trim, then parse, then type), each a projection of its own, so every
+    text is trimmed and parsed once however often later steps refer to it.
     """
     require_columns(
         pesticides, rules.PESTICIDE_REQUIRED, "pesticide table",
         labels=["State", "Compound", "Year", "Units"],
     )
-    mapped = [(c, crop) for c, crop in crop_column_map(pesticides) if crop is not None]
-    year = coerce_year("year")
-    state = clean_state(na_to_null("state"))
-    ids = pesticides.select(
-        year.alias("year"),
-        state.alias("state"),
+    crops = [(c, crop) for c, crop in crop_column_map(pesticides) if crop is not None]
+    cells = [c for c, _ in crops]
+    texts = pesticides.select(
+        strip_ws("year").alias("year_text"),
+        collapse_ws(na_to_null("state")).alias("state_text"),
         strip_ws(na_to_null("compound")).alias("compound"),
         strip_ws(na_to_null("units")).alias("units"),
-        *[F.col(c) for c, _ in mapped],
-    ).where(
+        *[reported_digits(c).alias(c) for c in cells],
+    )
+    parsed = texts.select(
+        parse_grammar(F.col("year_text")).alias("year_number"),
+        title_case(F.col("state_text")).alias("state"),
+        "compound", "units",
+        *[parse_grammar(F.col(c)).alias(c) for c in cells],
+    )
+    ids = parsed.select(
+        whole_int("year_number").alias("year"), "state", "compound", "units", *cells,
+    )
+    # One struct per panel-crop cell, unpacked by a generator: the filter below then
+    # tests plain columns and cannot be pushed down into the parsing steps again.
+    cell_rows = F.array(*[
+        F.struct(
+            F.col("year"), F.col("state"), F.col("compound"), F.col("units"),
+            F.col(c).alias("pesticide_kg"), F.lit(name).alias("crop"),
+        )
+        for c, name in crops
+    ]) if crops else F.array().cast(
+        "array<struct<year:int,state:string,compound:string,units:string,pesticide_kg:double,crop:string>>"
+    )
+    long = ids.select(F.inline(cell_rows))
+    return long.where(
         in_period(F.col("year"), year_min, year_max)
         & F.col("state").isNotNull() & (F.col("state") != "")
+        & F.col("pesticide_kg").isNotNull()
     )
-    if not mapped:
-        empty = ids.select(*[F.col(c) for c in ("year", "state", "compound", "units")])
-        return empty.select(
-            "year", "state", "compound", "units",
-            F.lit(None).cast("double").alias("pesticide_kg"),
-            F.lit(None).cast("string").alias("crop"),
-        ).where(F.lit(False))
-    long = unpivot_columns(ids, ["year", "state", "compound", "units"], [c for c, _ in mapped])
-    crop = None
-    for c, name in mapped:
-        crop = (F.when if crop is None else crop.when)(F.col("crop_raw") == c, F.lit(name))
-    return long.select(
-        "year", "state", "compound", "units",
-        parse_reported_number("value_raw").alias("pesticide_kg"),
-        crop.alias("crop"),
-    ).where(F.col("pesticide_kg").isNotNull())
 
 
 def pesticide_totals(pesticides_le: DataFrame, key: Sequence[str] = rules.KEY) -> DataFrame:
