@@ -40,11 +40,15 @@ def write_csv(df: DataFrame, path: str) -> None:
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read headered CSV with declared column types; header names must match the schema."""
+    """Read headered CSV with declared column types; header names must match the schema.
+
+    Quoted fields may hold line breaks, so each file is read whole; a folder written
+    by Spark has one file per task, which keeps the read parallel.
+    """
     return (
         spark.read.schema(schema)
         .options(header="true", sep=",", quote='"', escape='"', nullValue="",
-                 enforceSchema="false", mode="FAILFAST",
+                 enforceSchema="false", mode="FAILFAST", multiLine="true",
                  ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false")
         .csv(path)
     )
