@@ -95,22 +95,20 @@ def ingest_pesticides(
         whole_int("year_number").alias("year"), "state", "compound", "units", *cells,
     )
     # One struct per panel-crop cell, unpacked by a generator: the filter below then
-    # tests plain columns and cannot be pushed down into the parsing steps again.
+    # tests generated columns and cannot be pushed down into the parsing steps again.
+    # compound and units pass through as plain columns, so jobs that do not use them
+    # (the totals) do not read them at all.
+    cell_type = "array<struct<year:int,state:string,pesticide_kg:double,crop:string>>"
     cell_rows = F.array(*[
-        F.struct(
-            F.col("year"), F.col("state"), F.col("compound"), F.col("units"),
-            F.col(c).alias("pesticide_kg"), F.lit(name).alias("crop"),
-        )
+        F.struct(F.col("year"), F.col("state"), F.col(c).alias("pesticide_kg"), F.lit(name).alias("crop"))
         for c, name in crops
-    ]) if crops else F.array().cast(
-        "array<struct<year:int,state:string,compound:string,units:string,pesticide_kg:double,crop:string>>"
-    )
-    long = ids.select(F.inline(cell_rows))
+    ]) if crops else F.array().cast(cell_type)
+    long = ids.select("compound", "units", F.inline(cell_rows))
     return long.where(
         in_period(F.col("year"), year_min, year_max)
         & F.col("state").isNotNull() & (F.col("state") != "")
         & F.col("pesticide_kg").isNotNull()
-    )
+    ).select(*PESTICIDE_COLUMNS)
 
 
 def pesticide_totals(pesticides_le: DataFrame, key: Sequence[str] = rules.KEY) -> DataFrame:
