@@ -41,7 +41,11 @@ def distinct_rows(columns: Sequence[str]):
 
 
 def duplicate_counts(df: DataFrame, key: Sequence[str]) -> DataFrame:
-    """One row: rows beyond the first per key, and per whole row; NULLs compare equal."""
+    """One row: rows beyond the first per key, and per whole row; NULLs compare equal.
+
+    Both distinct counts share one scan and one shuffle; each is deduplicated
+    map-side first, so the repeats of a hot key never travel.
+    """
     return df.agg(
         (F.count(F.lit(1)) - distinct_rows(key)).cast("bigint").alias("duplicates"),
         (F.count(F.lit(1)) - distinct_rows(df.columns)).cast("bigint").alias("exact_duplicates"),

@@ -25,7 +25,7 @@ from panelspark.functions import (
 )
 from panelspark.operators import quality
 from panelspark.operators.reshape import crop_columns
-from panelspark.plans import analysis, ingest, panel, pipeline
+from panelspark.plans import analysis, ingest, panel, pipeline, revisions
 from panelspark.sources import landing
 from panelspark.sources.release import preferred_release_rows
 from panelspark.sources.tables import LANDING_TABLE, PESTICIDE_TABLE, RawTables, arrival_glob
@@ -369,3 +369,15 @@ def adoption_release_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
     """Adoption shares merged release by release; each key keeps its latest release."""
     folder = work_dir(spark, "adoption_releases", source_dir)
     return merge_releases(spark, _raw(spark, source_dir).adoption(), folder)
+
+
+# --- revisions between sources ------------------------------------------------------------
+
+def adoption_release_revisions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per (year, crop, release): shares and the change from the previous release."""
+    return revisions.adoption_release_revisions(_raw(spark, source_dir).adoption())
+
+
+def erosion_release_spread(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per (year, state): how far the landing erosion files disagree on the rate."""
+    return revisions.erosion_release_spread(_raw(spark, source_dir).landing())

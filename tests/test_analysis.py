@@ -169,3 +169,64 @@ def test_no_nan_reaches_the_measures(spark, inputs):
         bad = collapsed.where(F.isnan(m) | (F.abs(F.col(m)) == float("inf"))).count()
         assert bad == 0, m
     assert not math.isnan(collapsed.agg(F.avg("pesticide_kg_per_ha")).first()[0])
+
+
+def test_release_revisions_match_a_brute_force_walk(spark):
+    from panelspark.plans.revisions import adoption_release_revisions
+    from tests.fixtures import adoption_frame
+
+    def rel(year, rows):
+        return adoption_frame(spark, rows, release=f"biotech-crops-all-tables-{year}.csv")
+
+    adoption = (
+        rel(2019, [("Herbicide-tolerant only", "U.S.", "2002", "20", "Corn")])
+        .unionByName(rel(2023, [("Herbicide-tolerant only", "US", "2002", "25", "Corn"),
+                                ("Insect-resistant (Bt) only", "US", "2002", "5", "Corn")]))
+        .unionByName(rel(2025, [("Herbicide-tolerant only", "U.S.", "2002", "24", "Corn"),
+                                ("Herbicide-tolerant only", "U.S.", "2003", "30", "Soybeans")]))
+        .unionByName(rel(2024, [("Stacked gene varieties", "U.S.", "2002", "1", "Corn")]))
+    )
+    got = {(r["year"], r["crop"], r["release"]): r for r in adoption_release_revisions(adoption).collect()}
+    shares = {
+        (2002, "corn"): [("2019", 20.0, None), ("2023", 25.0, 5.0), ("2025", 24.0, None)],
+        (2003, "soybeans"): [("2025", 30.0, None)],
+    }
+    assert len(got) == sum(len(v) for v in shares.values())
+    for (year, crop), seq in shares.items():
+        prev = None
+        for tag, ht, ir in seq:
+            row = got[(year, crop, f"biotech-crops-all-tables-{tag}.csv")]
+            assert (row["ht_pct"], row["ir_pct"]) == (ht, ir)
+            if prev is None:
+                assert row["previous_release"] is None and row["ht_change"] is None
+            else:
+                assert row["previous_release"] == f"biotech-crops-all-tables-{prev[0]}.csv"
+                assert row["ht_change"] == pytest.approx(ht - prev[1])
+                want_ir = None if ir is None or prev[2] is None else ir - prev[2]
+                assert row["ir_change"] == want_ir
+            prev = (tag, ht, ir)
+
+
+def test_erosion_spread_matches_per_file_ingests(spark, data_dir):
+    from collections import defaultdict
+
+    from panelspark.plans.ingest import clean_erosion, erosion_cells
+
+    src = f"{data_dir}/sf0.001"
+    files = spark.read.parquet(f"{src}/export_files.parquet")
+    spread = {(r["year"], r["state"]): r for r in jobs.erosion_release_spread(spark, src).collect()}
+    brute = defaultdict(list)
+    for row in files.where(F.col("path").startswith("landing/nri/")).select("path").collect():
+        one = files.where(F.col("path") == row["path"])
+        try:
+            rows = clean_erosion(erosion_cells(one)).collect()
+        except Exception:
+            continue
+        for r in rows:
+            brute[(r["year"], r["state"])].append((row["path"], r["erosion_sheet_rill_ton_acre_yr"]))
+    assert set(spread) == set(brute)
+    for key, values in brute.items():
+        rates = [v for _, v in values]
+        row = spread[key]
+        assert row["files"] == len({p for p, _ in values}) and row["rows"] == len(values)
+        assert row["min_rate"] == min(rates) and row["max_rate"] == max(rates)
