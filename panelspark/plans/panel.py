@@ -1,6 +1,6 @@
 """The year-state-crop panel: joins of the staged tables and the collapse to one row per key.
 
-``build_panel`` keeps the reference semantics exactly: a key with ``a`` area rows,
+``build_panel`` keeps the panel's defining rule exactly: a key with ``a`` area rows,
 ``y`` yield rows and ``e`` erosion rows has ``a*y*max(e, 1)`` rows. That product can
 grow without bound, so ``collapsed_panel`` computes the collapse without it, by
 aggregating before the erosion join (eager aggregation): each panel measure depends

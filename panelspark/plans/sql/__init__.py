@@ -1,4 +1,4 @@
-"""DuckDB reference SQL, one file per query, over views named after the raw tables.
+"""DuckDB SQL stating what a query returns, one file per query, over views of the raw tables.
 
 Each file states what its query returns independently of the Spark plan, so tests
 can compare the two on the same tables.
@@ -11,6 +11,6 @@ from pathlib import Path
 _HERE = Path(__file__).resolve().parent
 
 
-def reference_sql() -> dict[str, str]:
+def expected_result_sql() -> dict[str, str]:
     """Query name to SQL text, for every ``.sql`` file in this folder."""
     return {p.stem: p.read_text(encoding="utf-8") for p in sorted(_HERE.glob("*.sql"))}
