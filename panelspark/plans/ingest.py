@@ -15,10 +15,8 @@ from pyspark.sql import functions as F
 
 from panelspark import rules
 from panelspark.functions import (
-    clean_state,
     coerce_number,
     collapse_ws,
-    coerce_year,
     crop_from_column_name,
     crop_from_keywords,
     erosion_year_number,
@@ -26,7 +24,6 @@ from panelspark.functions import (
     is_national,
     na_to_null,
     parse_grammar,
-    parse_reported_number,
     reported_digits,
     strip_ws,
     title_case,
@@ -143,25 +140,34 @@ def ingest_adoption(
         release_rows, [c for c, _ in rules.ADOPTION_REQUIRED], "adoption release",
         labels=[h for _, h in rules.ADOPTION_REQUIRED],
     )
-    cleaned = release_rows.select(
+    texts = release_rows.select(
         *per,
-        coerce_year("year").alias("year"),
-        parse_reported_number(na_to_null("value")).alias("pct"),
+        strip_ws("year").alias("year_text"),
+        reported_digits(na_to_null("value")).alias("pct_text"),
         strip_ws(na_to_null("attribute")).alias("attribute"),
         strip_ws(na_to_null("state")).alias("state"),
         strip_ws(na_to_null("table_name")).alias("table_name"),
-    ).where(
-        F.col("pct").isNotNull()
-        & in_period(F.col("year"), year_min, year_max)
-        & is_national(F.col("state"))
     )
-    tagged = cleaned.select(
+    parsed = texts.select(
         *per,
-        "year",
+        parse_grammar(F.col("year_text")).alias("year_number"),
+        parse_grammar(F.col("pct_text")).alias("pct"),
+        "attribute", "state", "table_name",
+    )
+    typed = parsed.select(
+        *per,
+        whole_int("year_number").alias("year"),
+        "pct",
         crop_from_keywords(F.col("table_name"), F.col("attribute")).alias("crop"),
         trait_bucket(F.col("attribute")).alias("bucket"),
-        "pct",
-    ).where(F.col("crop").isNotNull() & F.col("bucket").isNotNull())
+        is_national(F.col("state")).alias("national"),
+    )
+    tagged = typed.where(
+        F.col("pct").isNotNull()
+        & in_period(F.col("year"), year_min, year_max)
+        & F.col("national")
+        & F.col("crop").isNotNull() & F.col("bucket").isNotNull()
+    )
     return mean_by_bucket(
         tagged, [*per, "year", "crop"], "bucket", "pct", [("ht", "ht_pct"), ("ir", "ir_pct")]
     )
@@ -203,12 +209,20 @@ def standardize_survey(
         raise ValueError("metric must be 'area' or 'yield'")
     year_col, state_col, value_col = survey_columns(survey.columns)
     rows = survey if file_name is None else survey.where(F.col("file_name") == file_name)
-    typed = rows.select(
-        coerce_year(year_col).alias("year"),
-        clean_state(na_to_null(state_col)).alias("state"),
-        F.lit(crop).alias("crop"),
-        parse_reported_number(na_to_null(value_col)).alias("value"),
-    ).where(
+    texts = rows.select(
+        strip_ws(year_col).alias("year_text"),
+        collapse_ws(na_to_null(state_col)).alias("state_text"),
+        reported_digits(na_to_null(value_col)).alias("value_text"),
+    )
+    parsed = texts.select(
+        parse_grammar(F.col("year_text")).alias("year_number"),
+        title_case(F.col("state_text")).alias("state"),
+        parse_grammar(F.col("value_text")).alias("value"),
+    )
+    # A one-element generator keeps the filter on plain columns (see ingest_pesticides).
+    typed = parsed.select(F.inline(F.array(F.struct(
+        whole_int("year_number").alias("year"), F.col("state"), F.lit(crop).alias("crop"), F.col("value"),
+    )))).where(
         F.col("year").isNotNull() & F.col("value").isNotNull()
         & F.col("state").isNotNull() & (F.col("state") != "")
     )

@@ -298,9 +298,16 @@ def sanity_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def trend_analysis(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The trend table, stored with the erosion tables and the correlation report."""
+    """The trend table, stored with the erosion tables and the correlation report.
+
+    The collapsed panel is stored first, so the four analysis tables read it once
+    each instead of recomputing it from the staged tables.
+    """
     folder = work_dir(spark, "analysis", source_dir)
-    return pipeline.store_analysis(spark, _collapsed(spark, source_dir), folder)["trend"]
+    collapsed = pipeline.store(
+        spark, _collapsed(spark, source_dir), f"{_tables_dir(spark, source_dir)}/panel_collapsed"
+    )
+    return pipeline.store_analysis(spark, collapsed, folder)["trend"]
 
 
 def erosion_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
