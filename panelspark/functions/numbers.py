@@ -71,10 +71,15 @@ def coerce_year(c: Column | str) -> Column:
     return whole_int(coerce_number(c))
 
 
+def without_point_zero(text: Column | str) -> Column:
+    """The text without one trailing ``.0``."""
+    s = _col(text)
+    return F.when(s.endswith(".0"), s.substr(F.lit(1), F.length(s) - 2)).otherwise(s)
+
+
 def erosion_year_number(c: Column | str) -> Column:
     """The erosion export's year as a number: strip, drop one trailing ``.0``, parse."""
-    s = strip_ws(c)
-    return parse_grammar(F.when(s.endswith(".0"), s.substr(F.lit(1), F.length(s) - 2)).otherwise(s))
+    return parse_grammar(without_point_zero(strip_ws(c)))
 
 
 def truncate_to_int(v: Column) -> Column:

@@ -15,11 +15,9 @@ from pyspark.sql import functions as F
 
 from panelspark import rules
 from panelspark.functions import (
-    coerce_number,
     collapse_ws,
     crop_from_column_name,
     crop_from_keywords,
-    erosion_year_number,
     in_period,
     is_national,
     na_to_null,
@@ -30,7 +28,7 @@ from panelspark.functions import (
     trait_bucket,
     whole_int,
 )
-from panelspark.functions.numbers import truncate_to_int
+from panelspark.functions.numbers import truncate_to_int, without_point_zero
 from panelspark.operators.reshape import crop_columns, mean_by_bucket, unpivot_columns
 from panelspark.sources import landing
 from panelspark.sources.tables import MissingColumnsError, require_columns
@@ -284,7 +282,9 @@ def clean_erosion(
 
     Areas are only stripped, so ``IOWA`` is not a state here. The year range test uses
     the untruncated number; the year is truncated afterwards. Estimates are parsed
-    strictly, so ``1,234.5`` is missing.
+    strictly, so ``1,234.5`` is missing. As in the pesticide ingest, texts are trimmed,
+    then parsed, then unpacked by a one-element generator, so the filter tests plain
+    columns and never repeats the parsing.
     """
     def has_all(column: str, words: Sequence[str]) -> Column:
         text = F.lower(strip_ws(column))
@@ -293,20 +293,27 @@ def clean_erosion(
             out = out & text.contains(w)
         return out
 
-    number = erosion_year_number("Year")
-    rows = cells.select(
+    texts = cells.select(
         *keep,
         strip_ws("Area").alias("state"),
-        number.alias("year_number"),
-        coerce_number("Estimate").alias("erosion_sheet_rill_ton_acre_yr"),
-        has_all("Erosion Type", rules.EROSION_TYPE_KEYWORDS).alias("is_type"),
-        has_all("Estimate Type", rules.ESTIMATE_TYPE_KEYWORDS).alias("is_estimate"),
-        has_all("Rate Category", rules.RATE_CATEGORY_KEYWORDS).alias("is_rate"),
+        without_point_zero(strip_ws("Year")).alias("year_text"),
+        strip_ws("Estimate").alias("estimate_text"),
+        (
+            has_all("Erosion Type", rules.EROSION_TYPE_KEYWORDS)
+            & has_all("Estimate Type", rules.ESTIMATE_TYPE_KEYWORDS)
+            & has_all("Rate Category", rules.RATE_CATEGORY_KEYWORDS)
+        ).alias("is_rate"),
     )
-    kept = rows.where(
+    parsed = texts.select(*keep, F.inline(F.array(F.struct(
+        F.col("state"),
+        parse_grammar(F.col("year_text")).alias("year_number"),
+        parse_grammar(F.col("estimate_text")).alias("erosion_sheet_rill_ton_acre_yr"),
+        F.col("is_rate"),
+    ))))
+    kept = parsed.where(
         F.col("state").isin(list(states))
         & F.col("year_number").between(year_min, year_max)
-        & F.col("is_type") & F.col("is_estimate") & F.col("is_rate")
+        & F.col("is_rate")
         & F.col("erosion_sheet_rill_ton_acre_yr").isNotNull()
     )
     return kept.select(

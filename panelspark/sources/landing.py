@@ -134,9 +134,15 @@ def split_fields(record: Column, delimiter: Column) -> Column:
 
 
 def describe_files(files: DataFrame, delimiter: str | None = None) -> DataFrame:
-    """Per file: path, encoding, header line, delimiter and header column names."""
+    """Per file: path, encoding, text, header line, delimiter and header column names.
+
+    The decoded text comes out of a one-element generator, so a later filter on any
+    derived column (a missing column, the encoding) tests it without decoding again.
+    """
     enc = files.select("path", "content", detect_encoding(F.col("content")).alias("encoding"))
-    text = enc.select("path", "encoding", decode_text(F.col("content"), F.col("encoding")).alias("text"))
+    text = enc.select("path", F.inline(F.array(F.struct(
+        F.col("encoding"), decode_text(F.col("content"), F.col("encoding")).alias("text"),
+    ))))
     head = text.withColumn("header", first_line(F.col("text")))
     delim = F.lit(delimiter) if delimiter is not None else detect_delimiter(F.col("header"))
     with_delim = head.withColumn("delimiter", delim)
