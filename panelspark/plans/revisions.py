@@ -38,9 +38,10 @@ def erosion_release_spread(files: DataFrame) -> DataFrame:
     them). ``files`` counts distinct files; ``rows`` counts their rows.
     """
     erosion_files = landing.under(files, rules.EROSION_PREFIX)
-    valid = landing.validate_files(erosion_files).where(F.col("ok")).select("path")
-    good = erosion_files.join(valid, "path", "left_semi")
-    cells = landing.wide_cells(landing.file_records(good), rules.EROSION_REQUIRED)
+    records = landing.file_records(
+        erosion_files, required=rules.EROSION_REQUIRED, skip_incomplete=True
+    )
+    cells = landing.wide_cells(records, rules.EROSION_REQUIRED)
     rows = clean_erosion(cells, keep=["path"])
     measure = F.col("erosion_sheet_rill_ton_acre_yr")
     return rows.groupBy("year", "state").agg(

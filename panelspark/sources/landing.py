@@ -160,6 +160,7 @@ def file_records(
     delimiter: str | None = None,
     required: Sequence[str] = (),
     what: str = "landing file",
+    skip_incomplete: bool = False,
 ) -> DataFrame:
     """Per data record: path, record (1-based), columns (header names), fields (cells).
 
@@ -167,7 +168,8 @@ def file_records(
     carried along with no join or shuffle. Records are split into fields inside the
     generator's input, so each record is parsed once: a filter above cannot inline
     the parse again. When ``required`` is given, the job fails naming the missing
-    columns of any file lacking one, even a file with no data records.
+    columns of any file lacking one, even a file with no data records; with
+    ``skip_incomplete`` such a file gives no records instead.
     """
     described = describe_files(files, delimiter)
     delim = F.col("delimiter")
@@ -185,9 +187,11 @@ def file_records(
         message = F.concat(
             F.lit(f"{what} "), F.col("path"), F.lit(" missing columns: "), F.array_join(missing, ", ")
         )
-        data = F.when(F.size(missing) == 0, data).otherwise(
-            F.raise_error(message).cast("array<array<string>>")
+        otherwise = (
+            F.array().cast("array<array<string>>") if skip_incomplete
+            else F.raise_error(message).cast("array<array<string>>")
         )
+        data = F.when(F.size(missing) == 0, data).otherwise(otherwise)
     exploded = with_cols.select("path", "columns", F.posexplode(data).alias("pos", "fields"))
     return exploded.select(
         "path",

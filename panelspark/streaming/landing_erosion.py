@@ -98,8 +98,7 @@ def ingest_batch(tables: LandingErosionTables, files: DataFrame, batch_id: int)
     try:
         checked = landing.validate_files(fresh)
         tables.write("quarantine", checked.where(~F.col("ok")).select("path", "missing"), batch_id)
-        good = fresh.join(checked.where(F.col("ok")).select("path"), "path", "left_semi")
-        records = landing.file_records(good)
+        records = landing.file_records(fresh, required=rules.EROSION_REQUIRED, skip_incomplete=True)
         cells = landing.wide_cells(records, rules.EROSION_REQUIRED)
         rows = clean_erosion(cells, keep=["path"])
         tables.write("erosion", rows.select(*ROWS_SCHEMA.fieldNames()), batch_id)
