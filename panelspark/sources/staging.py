@@ -19,6 +19,7 @@ from __future__ import annotations
 import time
 import uuid
 from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -96,15 +97,23 @@ class StagedTables:
     def read(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(name))
 
+    def _write_one(self, name: str, df: DataFrame) -> int:
+        df.write.mode("overwrite").parquet(self.path(name))
+        return self.read(name).count()
+
     def write_all(self, frames: Mapping[str, DataFrame]) -> dict[str, int]:
-        """Overwrite every staged table, then mark the build committed; returns row counts."""
+        """Overwrite every staged table, then mark the build committed; returns row counts.
+
+        The tables are independent, so their jobs are submitted together and Spark
+        runs them side by side; the commit is written only after all of them finish.
+        """
         run_id = uuid.uuid4().hex
         seq = time.time_ns()
         self._append_log([(seq, run_id, "started", None, None)])
-        counts: dict[str, int] = {}
-        for name in self.tables:
-            frames[name].write.mode("overwrite").parquet(self.path(name))
-            counts[name] = self.read(name).count()
+        jobs = {name: frames[name] for name in self.tables}
+        with ThreadPoolExecutor(max_workers=len(jobs)) as pool:
+            futures = {name: pool.submit(self._write_one, name, df) for name, df in jobs.items()}
+            counts = {name: f.result() for name, f in futures.items()}
         self._append_log([
             (time.time_ns(), run_id, "committed", name, counts[name]) for name in self.tables
         ])
