@@ -4,6 +4,9 @@ Version ``v`` lives in ``<root>/version=<v>``. Writing version ``v`` always star
 from the latest version below ``v``, so a micro-batch replayed after a restart
 rewrites the same version with the same rows instead of applying its changes twice.
 Old versions stay readable (a history of the table).
+
+Each finished version is recorded in a small log (``<root>/_versions``), so finding
+the latest version reads one tiny row per version, never the versions' data.
 """
 
 from __future__ import annotations
@@ -27,19 +30,18 @@ class VersionedTable:
     def path(self, version: int) -> str:
         return f"{self.root}/version={version}"
 
-    def _all(self) -> DataFrame | None:
-        if not path_exists(self.spark, self.root):
-            return None
-        return self.spark.read.parquet(self.root)
+    @property
+    def log_path(self) -> str:
+        return f"{self.root}/_versions"
 
     def latest_version(self, below: int | None = None) -> int | None:
-        df = self._all()
-        if df is None:
+        """The greatest finished version (below ``below`` when given), or None."""
+        if not path_exists(self.spark, self.log_path):
             return None
+        df = self.spark.read.schema("version int").parquet(self.log_path)
         if below is not None:
             df = df.where(F.col("version") < below)
-        row = df.agg(F.max("version").alias("v")).collect()[0]
-        return row["v"]
+        return df.agg(F.max("version").alias("v")).collect()[0]["v"]
 
     def read(self, version: int | None = None) -> DataFrame:
         """The table at a version (the latest by default); empty before any write."""
@@ -73,3 +75,6 @@ class VersionedTable:
             merged.write.mode("overwrite").parquet(self.path(version))
         finally:
             updates.unpersist()
+        self.spark.createDataFrame([(version,)], "version int").write.mode("append").parquet(
+            self.log_path
+        )
