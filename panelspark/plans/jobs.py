@@ -25,7 +25,7 @@ from panelspark.functions import (
 )
 from panelspark.operators import quality
 from panelspark.operators.reshape import crop_columns
-from panelspark.plans import analysis, ingest, panel, pipeline, revisions
+from panelspark.plans import analysis, ingest, panel, pipeline, reports, revisions
 from panelspark.sources import landing
 from panelspark.sources.release import preferred_release_rows
 from panelspark.sources.tables import LANDING_TABLE, PESTICIDE_TABLE, RawTables, arrival_glob
@@ -388,3 +388,13 @@ def adoption_release_revisions(spark: SparkSession, source_dir: str) -> DataFram
 def erosion_release_spread(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per (year, state): how far the landing erosion files disagree on the rate."""
     return revisions.erosion_release_spread(_raw(spark, source_dir).landing())
+
+
+def state_intensity_ranking(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The five states with the highest pesticide use per hectare for each crop and year."""
+    return reports.state_intensity_ranking(_collapsed(spark, source_dir))
+
+
+def compound_units_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per compound and unit: the rows and amounts the pesticide totals add up unconverted."""
+    return reports.compound_units_report(_inputs(spark, source_dir)["pesticides_le"])

@@ -230,3 +230,36 @@ def test_erosion_spread_matches_per_file_ingests(spark, data_dir):
         row = spread[key]
         assert row["files"] == len({p for p, _ in values}) and row["rows"] == len(values)
         assert row["min_rate"] == min(rates) and row["max_rate"] == max(rates)
+
+
+def test_intensity_ranking_matches_a_sort_per_group(spark, inputs):
+    from collections import defaultdict
+
+    from panelspark.plans.reports import state_intensity_ranking
+
+    collapsed = pipeline.collapsed_from_staged(inputs)
+    got = state_intensity_ranking(collapsed, top=3).collect()
+    groups = defaultdict(list)
+    for r in collapsed.collect():
+        if 2000 <= r["year"] <= 2019 and r["pesticide_kg_per_ha"] is not None:
+            groups[(r["year"], r["crop"])].append(r)
+    expected = []
+    for (year, crop), rows in groups.items():
+        total = sum(r["pesticide_kg_total"] for r in rows if r["pesticide_kg_total"] is not None)
+        ordered = sorted(rows, key=lambda r: (-r["pesticide_kg_per_ha"], r["state"]))
+        for rank, r in enumerate(ordered[:3], start=1):
+            expected.append((year, crop, rank, r["state"], r["pesticide_kg_per_ha"],
+                             r["pesticide_kg_total"], r["pesticide_kg_total"] / total))
+    assert_same_rows([tuple(r) for r in got], expected)
+
+
+def test_units_report_adds_up_to_the_totals(spark, inputs):
+    from panelspark.plans.reports import compound_units_report
+
+    report = compound_units_report(inputs["pesticides_le"])
+    rows = report.agg(F.sum("rows"), F.sum("amount")).first()
+    staged = inputs["pesticides_le"].agg(F.count(F.lit(1)), F.sum("pesticide_kg")).first()
+    assert rows[0] == staged[0]
+    assert rows[1] == pytest.approx(staged[1], rel=1e-12)
+    units = {r["units"] for r in report.collect()}
+    assert "kg" in units and all(u is None or u == u.strip() for u in units)
