@@ -12,6 +12,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from panelspark.plans import analysis, ingest, panel
+from panelspark.sources.concurrent import run_together
 from panelspark.sources.delimited import export_tables
 from panelspark.sources.release import preferred_release_rows
 from panelspark.sources.staging import StagedTables, ensure_staged
@@ -69,18 +70,17 @@ def store(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
 
 
 def store_analysis(spark: SparkSession, collapsed: DataFrame, folder: str) -> dict[str, DataFrame]:
-    """Write the trend table, the two erosion tables and the correlation report."""
-    trend = store(spark, analysis.trend_by_crop(collapsed), f"{folder}/trend")
-    out = {
-        "trend": trend.orderBy("crop", "year"),
-        "erosion_by_year": store(spark, analysis.erosion_by_year(collapsed), f"{folder}/erosion_by_year"),
-        "corn_survey_trajectory": store(
-            spark, analysis.corn_survey_trajectory(collapsed), f"{folder}/corn_survey_trajectory"
-        ),
-        "correlation_report": store(
-            spark, analysis.correlation_report(collapsed), f"{folder}/correlation_report"
-        ),
+    """Write the trend table, the two erosion tables and the correlation report, side by side."""
+    tables = {
+        "trend": analysis.trend_by_crop(collapsed),
+        "erosion_by_year": analysis.erosion_by_year(collapsed),
+        "corn_survey_trajectory": analysis.corn_survey_trajectory(collapsed),
+        "correlation_report": analysis.correlation_report(collapsed),
     }
+    out = run_together({
+        name: (lambda n=name, df=df: store(spark, df, f"{folder}/{n}")) for name, df in tables.items()
+    })
+    out["trend"] = out["trend"].orderBy("crop", "year")
     return out
 
 

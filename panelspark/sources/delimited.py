@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from panelspark import rules
+from panelspark.sources.concurrent import run_together
 from panelspark.functions.text import na_to_null
 
 _CSV_WRITE = {
@@ -60,13 +61,15 @@ def export_tables(
     """Write every table as a CSV folder under ``folder``; one (table_name, row_count) each.
 
     The row count is taken from the files as written, read back with the same options.
+    The tables are written side by side.
     """
-    rows = []
-    for name, df in tables.items():
+    def export(name: str, df: DataFrame) -> int:
         path = f"{folder.rstrip('/')}/{name}"
         write_csv(df, path)
-        rows.append((name, read_csv(spark, path, df.schema).count()))
-    return spark.createDataFrame(rows, _EXPORT_SCHEMA)
+        return read_csv(spark, path, df.schema).count()
+
+    counts = run_together({name: (lambda n=name, d=df: export(n, d)) for name, df in tables.items()})
+    return spark.createDataFrame(list(counts.items()), _EXPORT_SCHEMA)
 
 
 def write_tsv(df: DataFrame, path: str) -> None:

@@ -19,13 +19,14 @@ from __future__ import annotations
 import time
 import uuid
 from collections.abc import Callable, Mapping
-from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
 
+from panelspark.sources.concurrent import run_together
+
 STAGED_TABLES = ("gmo_adoption", "pesticides_le", "acreage_yield", "erosion")
 
 _LOG_SCHEMA = StructType([
@@ -111,9 +112,9 @@ class StagedTables:
         seq = time.time_ns()
         self._append_log([(seq, run_id, "started", None, None)])
         jobs = {name: frames[name] for name in self.tables}
-        with ThreadPoolExecutor(max_workers=len(jobs)) as pool:
-            futures = {name: pool.submit(self._write_one, name, df) for name, df in jobs.items()}
-            counts = {name: f.result() for name, f in futures.items()}
+        counts = run_together({
+            name: (lambda name=name, df=df: self._write_one(name, df)) for name, df in jobs.items()
+        })
         self._append_log([
             (time.time_ns(), run_id, "committed", name, counts[name]) for name in self.tables
         ])
