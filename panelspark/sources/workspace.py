@@ -34,6 +34,12 @@ def source_tag(source_dir: str) -> str:
     return hashlib.sha1(source_dir.rstrip("/").encode("utf-8")).hexdigest()[:16]
 
 
+# Version of the stored layout (staged tables, logs, versioned tables, stream state);
+# changed whenever that layout changes, so state written in an older layout is never
+# read back as if it were current.
+STATE_LAYOUT = "layout-2"
+
+
 def work_dir(spark: SparkSession, purpose: str, source_dir: str) -> str:
     """Folder for one purpose (staging, exports, a stream) derived from one source folder."""
-    return f"{checkpoint_root(spark)}/panelspark/{purpose}/{source_tag(source_dir)}"
+    return f"{checkpoint_root(spark)}/panelspark/{STATE_LAYOUT}/{purpose}/{source_tag(source_dir)}"

@@ -35,10 +35,17 @@ class VersionedTable:
         return f"{self.root}/_versions"
 
     def latest_version(self, below: int | None = None) -> int | None:
-        """The greatest finished version (below ``below`` when given), or None."""
-        if not path_exists(self.spark, self.log_path):
+        """The greatest finished version (below ``below`` when given), or None.
+
+        Without a log (a table written before versions were logged), the version
+        folders themselves are listed.
+        """
+        if path_exists(self.spark, self.log_path):
+            df = self.spark.read.schema("version int").parquet(self.log_path)
+        elif path_exists(self.spark, self.root):
+            df = self.spark.read.parquet(self.root).select("version")
+        else:
             return None
-        df = self.spark.read.schema("version int").parquet(self.log_path)
         if below is not None:
             df = df.where(F.col("version") < below)
         return df.agg(F.max("version").alias("v")).collect()[0]["v"]
