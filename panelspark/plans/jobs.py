@@ -398,3 +398,8 @@ def state_intensity_ranking(spark: SparkSession, source_dir: str) -> DataFrame:
 def compound_units_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per compound and unit: the rows and amounts the pesticide totals add up unconverted."""
     return reports.compound_units_report(_inputs(spark, source_dir)["pesticides_le"])
+
+
+def survey_repeat_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per survey export and key: the census, forecast and repeated rows the acreage join pairs."""
+    return reports.survey_repeat_report(_raw(spark, source_dir).survey())

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelspark import rules
-from panelspark.functions import in_period
+from panelspark.functions import clean_state, coerce_year, in_period, na_to_null, strip_ws
 
 
 def state_intensity_ranking(collapsed: DataFrame, top: int = 5) -> DataFrame:
@@ -44,3 +44,31 @@ def compound_units_report(pesticides_le: DataFrame) -> DataFrame:
         F.min("year").alias("first_year"),
         F.max("year").alias("last_year"),
     )
+
+
+def survey_repeat_report(survey: DataFrame, exports=rules.SURVEY_EXPORTS) -> DataFrame:
+    """Per survey export and (year, state): rows, census rows, forecast rows and exact repeats.
+
+    These are the rows the acreage join pairs with each other, so a key's counts in the
+    area and yield exports explain how many acreage rows it gets. Keys are the cleaned
+    year and state; rows whose year or state does not clean are left out.
+    """
+    files = [f for f, _, _ in exports]
+    rows = survey.where(F.col("file_name").isin(files))
+    keyed = rows.select(
+        "file_name",
+        coerce_year("year").alias("key_year"),
+        clean_state(na_to_null("state")).alias("key_state"),
+        F.upper(strip_ws("program")).alias("program_label"),
+        F.upper(strip_ws("period")).alias("period_label"),
+        F.struct(*[F.col(c) for c in survey.columns]).alias("raw_row"),
+    ).where(F.col("key_year").isNotNull() & F.col("key_state").isNotNull() & (F.col("key_state") != ""))
+    return keyed.groupBy("file_name", "key_year", "key_state").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(F.col("program_label") == "CENSUS").alias("census_rows"),
+        F.count_if(F.col("period_label").contains("FORECAST")).alias("forecast_rows"),
+        (F.count(F.lit(1)) - F.count_distinct("raw_row")).alias("repeated_rows"),
+    ).select(
+        "file_name", F.col("key_year").alias("year"), F.col("key_state").alias("state"),
+        "rows", "census_rows", "forecast_rows", "repeated_rows",
+    )

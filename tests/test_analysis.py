@@ -263,3 +263,27 @@ def test_units_report_adds_up_to_the_totals(spark, inputs):
     assert rows[1] == pytest.approx(staged[1], rel=1e-12)
     units = {r["units"] for r in report.collect()}
     assert "kg" in units and all(u is None or u == u.strip() for u in units)
+
+
+def test_survey_repeat_report_matches_python_counts(spark, data_dir):
+    from collections import Counter, defaultdict
+
+    from panelspark.functions import clean_state, coerce_year, na_to_null
+    from panelspark.plans.reports import survey_repeat_report
+
+    survey = spark.read.parquet(f"{data_dir}/sf0.001/survey_rows.parquet")
+    got = {(r["file_name"], r["year"], r["state"]): tuple(r)[3:] for r in survey_repeat_report(survey).collect()}
+    keyed = survey.select(
+        "*", coerce_year("year").alias("k_year"), clean_state(na_to_null("state")).alias("k_state")
+    ).collect()
+    groups = defaultdict(list)
+    for r in keyed:
+        if r["file_name"].endswith("_state_2000_2019.csv") and r["k_year"] is not None and r["k_state"]:
+            groups[(r["file_name"], r["k_year"], r["k_state"])].append(r)
+    want = {}
+    for key, rows in groups.items():
+        raw = Counter(tuple(r)[:len(survey.columns)] for r in rows)
+        census = sum(1 for r in rows if (r["program"] or "").strip().upper() == "CENSUS")
+        forecast = sum(1 for r in rows if "FORECAST" in (r["period"] or "").strip().upper())
+        want[key] = (len(rows), census, forecast, len(rows) - len(raw))
+    assert got == want
