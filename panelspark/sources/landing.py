@@ -164,8 +164,9 @@ def file_records(
 ) -> DataFrame:
     """Per data record: path, record (1-based), columns (header names), fields (cells).
 
-    Cells are unquoted and untrimmed; empty cells and NA tokens are NULL. All records of a file, header included, come from its one row, so the header is
-    carried along with no join or shuffle. Records are split into fields inside the
+    Cells are unquoted and untrimmed; empty cells and NA tokens are NULL. All records
+    of a file, header included, come from its one row, so the header is carried
+    along with no join or shuffle. Records are split into fields inside the
     generator's input, so each record is parsed once: a filter above cannot inline
     the parse again. When ``required`` is given, the job fails naming the missing
     columns of any file lacking one, even a file with no data records; with
