@@ -271,6 +271,32 @@ def erosion_cells(files: DataFrame, what: str = "erosion export") -> DataFrame:
     return landing.wide_cells(records, rules.EROSION_REQUIRED)
 
 
+def _has_all(column: str, words: Sequence[str]) -> Column:
+    text = F.lower(strip_ws(column))
+    out = F.lit(True)
+    for w in words:
+        out = out & text.contains(w)
+    return out
+
+
+def is_erosion_rate() -> Column:
+    """Whether an erosion row is a sheet-and-rill total erosion rate, by keywords.
+
+    Each of the three label columns must hold all of its keywords, lower-cased; a
+    NULL label fails the test.
+    """
+    return (
+        _has_all("Erosion Type", rules.EROSION_TYPE_KEYWORDS)
+        & _has_all("Estimate Type", rules.ESTIMATE_TYPE_KEYWORDS)
+        & _has_all("Rate Category", rules.RATE_CATEGORY_KEYWORDS)
+    )
+
+
+def is_listed_state(state: Column, states=rules.US_STATES) -> Column:
+    """Whether the (already stripped) area is one of the state names, case-sensitively."""
+    return state.isin(list(states))
+
+
 def clean_erosion(
     cells: DataFrame,
     states=rules.US_STATES,
@@ -286,23 +312,12 @@ def clean_erosion(
     then parsed, then unpacked by a one-element generator, so the filter tests plain
     columns and never repeats the parsing.
     """
-    def has_all(column: str, words: Sequence[str]) -> Column:
-        text = F.lower(strip_ws(column))
-        out = F.lit(True)
-        for w in words:
-            out = out & text.contains(w)
-        return out
-
     texts = cells.select(
         *keep,
         strip_ws("Area").alias("state"),
         without_point_zero(strip_ws("Year")).alias("year_text"),
         strip_ws("Estimate").alias("estimate_text"),
-        (
-            has_all("Erosion Type", rules.EROSION_TYPE_KEYWORDS)
-            & has_all("Estimate Type", rules.ESTIMATE_TYPE_KEYWORDS)
-            & has_all("Rate Category", rules.RATE_CATEGORY_KEYWORDS)
-        ).alias("is_rate"),
+        is_erosion_rate().alias("is_rate"),
     )
     parsed = texts.select(*keep, F.inline(F.array(F.struct(
         F.col("state"),
@@ -311,7 +326,7 @@ def clean_erosion(
         F.col("is_rate"),
     ))))
     kept = parsed.where(
-        F.col("state").isin(list(states))
+        is_listed_state(F.col("state"), states)
         & F.col("year_number").between(year_min, year_max)
         & F.col("is_rate")
         & F.col("erosion_sheet_rill_ton_acre_yr").isNotNull()
@@ -328,3 +343,26 @@ def ingest_erosion(files: DataFrame, path: str = rules.EROSION_FILE) -> DataFram
     """The erosion export's state sheet-and-rill rates, sorted by year then state."""
     export = files.where(F.col("path") == path)
     return clean_erosion(erosion_cells(export)).orderBy("year", "state")
+
+
+def erosion_state_labels(cells: DataFrame, states=rules.US_STATES) -> DataFrame:
+    """Each distinct raw erosion area with its stripped form and whether it is a state.
+
+    Areas are only stripped, never re-cased, so ``IOWA`` and ``Puerto Rico`` are not kept.
+    """
+    areas = cells.select(F.col("Area").alias("area")).distinct()
+    stripped = areas.select("area", strip_ws("area").alias("state"))
+    return stripped.select(
+        "area", "state", F.coalesce(is_listed_state(F.col("state"), states), F.lit(False)).alias("kept")
+    )
+
+
+def erosion_rate_labels(cells: DataFrame) -> DataFrame:
+    """Each distinct (erosion type, estimate type, rate category) and whether it is a total rate."""
+    labels = cells.select("Erosion Type", "Estimate Type", "Rate Category").distinct()
+    return labels.select(
+        F.col("Erosion Type").alias("erosion_type"),
+        F.col("Estimate Type").alias("estimate_type"),
+        F.col("Rate Category").alias("rate_category"),
+        F.coalesce(is_erosion_rate(), F.lit(False)).alias("kept"),
+    )

@@ -245,6 +245,18 @@ def ingest_erosion(spark: SparkSession, source_dir: str) -> DataFrame:
     return ingest.ingest_erosion(_raw(spark, source_dir).landing())
 
 
+def filter_state_allowlist(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each distinct area label of the erosion export and whether the state allowlist keeps it."""
+    export = _raw(spark, source_dir).landing().where(F.col("path") == rules.EROSION_FILE)
+    return ingest.erosion_state_labels(ingest.erosion_cells(export))
+
+
+def filter_keywords(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each distinct label triple of the erosion export and whether the rate keywords keep it."""
+    export = _raw(spark, source_dir).landing().where(F.col("path") == rules.EROSION_FILE)
+    return ingest.erosion_rate_labels(ingest.erosion_cells(export))
+
+
 # --- staged tables, panels and analyses -------------------------------------------------
 
 def _staging_dir(spark: SparkSession, source_dir: str) -> str:

@@ -6,7 +6,12 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from panelspark.plans.ingest import clean_erosion, erosion_cells
+from panelspark.plans.ingest import (
+    clean_erosion,
+    erosion_cells,
+    erosion_rate_labels,
+    erosion_state_labels,
+)
 from panelspark.sources import landing
 from tests.fixtures import landing_frame
 
@@ -135,3 +140,52 @@ def test_erosion_rules(spark):
     got = sorted(tuple(r) for r in clean_erosion(erosion_cells(files)).collect())
     assert got == [(2002, "Iowa", 5.0), (2012, "Ohio", 2.0)]
 
+
+
+def test_erosion_state_labels(spark):
+    records = [
+        ["Iowa", "Sheet and Rill", "Erosion Rate", "Total", "2002", "1"],
+        ["Iowa", "Sheet and Rill", "Erosion Rate", "Total", "2007", "2"],
+        ["IOWA", "Sheet and Rill", "Erosion Rate", "Total", "2002", "3"],
+        [" Ohio ", "Sheet and Rill", "Erosion Rate", "Total", "2002", "4"],
+        ["New  York", "Sheet and Rill", "Erosion Rate", "Total", "2002", "5"],
+        ["Puerto Rico", "Sheet and Rill", "Erosion Rate", "Total", "2002", "6"],
+        ["NA", "Sheet and Rill", "Erosion Rate", "Total", "2002", "7"],
+    ]
+    files = landing_frame(spark, [("landing/nri/x.csv", render(HEADER, records, ",").encode())])
+    rows = erosion_state_labels(erosion_cells(files)).collect()
+    assert len(rows) == 6
+    got = {(r["area"], r["state"], r["kept"]) for r in rows}
+    assert got == {
+        ("Iowa", "Iowa", True),
+        ("IOWA", "IOWA", False),
+        (" Ohio ", "Ohio", True),
+        ("New  York", "New  York", False),
+        ("Puerto Rico", "Puerto Rico", False),
+        (None, None, False),
+    }
+
+
+def test_erosion_rate_labels(spark):
+    records = [
+        ["Iowa", "Sheet and Rill", "Erosion Rate", "Total", "2002", "1"],
+        ["Ohio", "Sheet and Rill", "Erosion Rate", "Total", "2002", "2"],
+        ["Iowa", "sheet & RILL", " erosion rate ", "Total cropland", "2002", "3"],
+        ["Iowa", "Wind", "Erosion Rate", "Total", "2002", "4"],
+        ["Iowa", "Sheet and Rill", "Margin of Error", "Total", "2002", "5"],
+        ["Iowa", "Sheet and Rill", "Erosion Rate", "Cultivated", "2002", "6"],
+        ["Iowa", "Sheet and Rill", "Erosion Rate", "NA", "2002", "7"],
+    ]
+    files = landing_frame(spark, [("landing/nri/x.csv", render(HEADER, records, "\t").encode())])
+    got = {
+        (r["erosion_type"], r["estimate_type"], r["rate_category"]): r["kept"]
+        for r in erosion_rate_labels(erosion_cells(files)).collect()
+    }
+    assert got == {
+        ("Sheet and Rill", "Erosion Rate", "Total"): True,
+        ("sheet & RILL", " erosion rate ", "Total cropland"): True,
+        ("Wind", "Erosion Rate", "Total"): False,
+        ("Sheet and Rill", "Margin of Error", "Total"): False,
+        ("Sheet and Rill", "Erosion Rate", "Cultivated"): False,
+        ("Sheet and Rill", "Erosion Rate", None): False,
+    }
