@@ -166,11 +166,12 @@ def file_records(
 
     Cells are unquoted and untrimmed; empty cells and NA tokens are NULL. All records
     of a file, header included, come from its one row, so the header is carried
-    along with no join or shuffle. Records are split into fields inside the
-    generator's input, so each record is parsed once: a filter above cannot inline
-    the parse again. When ``required`` is given, the job fails naming the missing
-    columns of any file lacking one, even a file with no data records; with
-    ``skip_incomplete`` such a file gives no records instead.
+    along with no join or shuffle. The file is cut into record lines first and each
+    line is split into fields on its own row, so only one record's fields are held at
+    a time; the split sits in a one-element generator, so a filter above cannot inline
+    it again. When ``required`` is given, the job fails naming the missing columns of
+    any file lacking one, even a file with no data records; with ``skip_incomplete``
+    such a file gives no records instead.
     """
     described = describe_files(files, delimiter)
     delim = F.col("delimiter")
@@ -179,26 +180,24 @@ def file_records(
         "path", "delimiter", "recs",
         split_fields(F.try_element_at(F.col("recs"), F.lit(1)), delim).alias("columns"),
     )
-    rest = F.slice(F.col("recs"), F.lit(2), F.greatest(F.size("recs") - 1, F.lit(0)))
-    data = F.transform(
-        rest, lambda line: F.transform(split_fields(line, delim), lambda v: na_to_null(v))
-    )
+    lines = F.slice(F.col("recs"), F.lit(2), F.greatest(F.size("recs") - 1, F.lit(0)))
     if required:
         missing = missing_required(F.col("columns"), required)
         message = F.concat(
             F.lit(f"{what} "), F.col("path"), F.lit(" missing columns: "), F.array_join(missing, ", ")
         )
         otherwise = (
-            F.array().cast("array<array<string>>") if skip_incomplete
-            else F.raise_error(message).cast("array<array<string>>")
+            F.array().cast("array<string>") if skip_incomplete
+            else F.raise_error(message).cast("array<string>")
         )
-        data = F.when(F.size(missing) == 0, data).otherwise(otherwise)
-    exploded = with_cols.select("path", "columns", F.posexplode(data).alias("pos", "fields"))
+        lines = F.when(F.size(missing) == 0, lines).otherwise(otherwise)
+    exploded = with_cols.select("path", "delimiter", "columns", F.posexplode(lines).alias("pos", "line"))
+    fields = F.transform(split_fields(F.col("line"), delim), lambda v: na_to_null(v))
     return exploded.select(
         "path",
         (F.col("pos") + 1).cast("bigint").alias("record"),
         "columns",
-        _checked_fields(F.col("columns"), F.col("fields")).alias("fields"),
+        F.inline(F.array(F.struct(_checked_fields(F.col("columns"), fields).alias("fields")))),
     )
 
 
