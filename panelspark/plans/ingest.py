@@ -235,6 +235,24 @@ def standardize_survey(
     )
 
 
+def survey_metric_rows(
+    survey: DataFrame,
+    metric: str,
+    exports: Sequence[tuple[str, str, str]] = rules.SURVEY_EXPORTS,
+    year_min: int = rules.YEAR_MIN,
+    year_max: int = rules.YEAR_MAX,
+) -> DataFrame:
+    """The standardized rows of every export of one metric, crops stacked by name, in the period."""
+    parts = [
+        standardize_survey(survey, crop, m, file_name=f)
+        for f, crop, m in exports if m == metric
+    ]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out.where(in_period(F.col("year"), year_min, year_max))
+
+
 def ingest_acreage_yield(
     survey: DataFrame,
     exports: Sequence[tuple[str, str, str]] = rules.SURVEY_EXPORTS,
@@ -246,17 +264,9 @@ def ingest_acreage_yield(
     Both crops are stacked first and joined once, since crop is part of the key.
     The year filter is on the join key, so Catalyst applies it to both sides.
     """
-    def stacked(metric: str) -> DataFrame:
-        parts = [
-            standardize_survey(survey, crop, m, file_name=f)
-            for f, crop, m in exports if m == metric
-        ]
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out.where(in_period(F.col("year"), year_min, year_max))
-
-    joined = stacked("area").join(stacked("yield"), list(rules.KEY), "inner")
+    area = survey_metric_rows(survey, "area", exports, year_min, year_max)
+    yields = survey_metric_rows(survey, "yield", exports, year_min, year_max)
+    joined = area.join(yields, list(rules.KEY), "inner")
     return joined.select(*ACREAGE_YIELD_COLUMNS)
 
 

@@ -166,7 +166,10 @@ def pesticide_intensity_trend(spark: SparkSession, source_dir: str) -> DataFrame
     """Mean pesticide use per hectare by (year, crop), straight from the raw exports."""
     t = _raw(spark, source_dir)
     totals = ingest.pesticide_totals(ingest.ingest_pesticides(t.pesticides()))
-    per_key = panel.pesticide_intensity_by_key(ingest.ingest_acreage_yield(t.survey()), totals)
+    survey = t.survey()
+    per_key = panel.pesticide_intensity_from_surveys(
+        ingest.survey_metric_rows(survey, "area"), ingest.survey_metric_rows(survey, "yield"), totals
+    )
     return analysis.intensity_trend(per_key)
 
 

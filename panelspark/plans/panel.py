@@ -114,3 +114,32 @@ def pesticide_intensity_by_key(
     return rows.groupBy(*rules.KEY).agg(
         F.avg(F.try_divide(F.col("pesticide_kg_total"), F.col("hectares"))).alias("pesticide_kg_per_ha")
     )
+
+
+def pesticide_intensity_from_surveys(
+    area: DataFrame,
+    yields: DataFrame,
+    totals: DataFrame,
+    year_min: int = rules.YEAR_MIN,
+    year_max: int = rules.YEAR_MAX,
+) -> DataFrame:
+    """Per key, the panel's mean pesticide intensity, without pairing area and yield rows.
+
+    The acreage table pairs every area row of a key with every yield row, so each area
+    row's ratio ``total / hectares`` appears once per yield row, and the mean over the
+    pairs is the mean over the key's area rows whenever the key has a yield row. That
+    mean is ``total * mean(1 / hectares)``: area rows shrink to one partial row per key
+    and task before any shuffle (a key holding most rows costs no more than any other),
+    and the quadratic set of pairs is never built. Zero hectares are skipped, as in the
+    panel's NULL intensity.
+    """
+    period = in_period(F.col("year"), year_min, year_max)
+    inverse = area.where(period).groupBy(*rules.KEY).agg(
+        F.avg(F.try_divide(F.lit(1.0), F.col("hectares"))).alias("inverse_hectares")
+    )
+    with_yield = yields.where(period).select(*rules.KEY).distinct()
+    keyed = inverse.join(with_yield, list(rules.KEY), "left_semi")
+    rows = keyed.join(totals.select(*rules.KEY, "pesticide_kg_total"), list(rules.KEY), "left")
+    return rows.select(
+        *rules.KEY, (F.col("pesticide_kg_total") * F.col("inverse_hectares")).alias("pesticide_kg_per_ha")
+    )

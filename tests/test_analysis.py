@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from panelspark import rules
 from panelspark.operators import quality
 from panelspark.operators.stats import correlation_tests, pearson_p
-from panelspark.plans import analysis, jobs, pipeline
+from panelspark.plans import analysis, jobs, panel, pipeline
 from panelspark.plans.panel import collapse_mean
 from panelspark.sources.tables import RawTables
 from tests.helpers import assert_same_rows
@@ -287,3 +287,40 @@ def test_survey_repeat_report_matches_python_counts(spark, data_dir):
         forecast = sum(1 for r in rows if "FORECAST" in (r["period"] or "").strip().upper())
         want[key] = (len(rows), census, forecast, len(rows) - len(raw))
     assert got == want
+
+
+def test_pair_free_intensity_equals_the_mean_over_all_pairs(spark):
+    # Made-up area, yield and totals rows: one hot key with many rows on both sides,
+    # a zero area, a key without pesticide totals, a key without yield rows and a
+    # key outside the study period.
+    key = "year int, state string, crop string"
+    area_rows = (
+        [(2005, "Iowa", "corn", float(h)) for h in range(1, 41)]
+        + [(2005, "Iowa", "soybeans", 0.0), (2005, "Iowa", "soybeans", 4.0)]
+        + [(2006, "Ohio", "corn", 2.0), (2007, "Utah", "corn", 3.0), (1999, "Iowa", "corn", 5.0)]
+        + [(2008, "Iowa", "corn", 0.0)]
+    )
+    yield_rows = (
+        [(2005, "Iowa", "corn", float(y)) for y in range(25)]
+        + [(2005, "Iowa", "soybeans", 1.0), (2006, "Ohio", "corn", 1.0), (1999, "Iowa", "corn", 1.0)]
+        + [(2008, "Iowa", "corn", 1.0)]
+    )
+    totals_rows = [
+        (2005, "Iowa", "corn", 120.0), (2005, "Iowa", "soybeans", 8.0), (2007, "Utah", "corn", 9.0),
+        (1999, "Iowa", "corn", 1.0), (2008, "Iowa", "corn", 3.0),
+    ]
+    area = spark.createDataFrame(area_rows, f"{key}, hectares double")
+    yields = spark.createDataFrame(yield_rows, f"{key}, yield_bu_per_ha double")
+    totals = spark.createDataFrame(totals_rows, f"{key}, pesticide_kg_total double")
+    pairs = area.join(yields, list(rules.KEY), "inner")
+    brute = panel.pesticide_intensity_by_key(pairs, totals)
+    fast = panel.pesticide_intensity_from_surveys(area, yields, totals)
+    assert fast.columns == brute.columns
+    assert_same_rows(rows_of(fast), rows_of(brute))
+    got = {(r["year"], r["state"], r["crop"]): r["pesticide_kg_per_ha"] for r in fast.collect()}
+    assert set(got) == {(2005, "Iowa", "corn"), (2005, "Iowa", "soybeans"), (2006, "Ohio", "corn"),
+                        (2008, "Iowa", "corn")}
+    assert math.isclose(got[(2005, "Iowa", "corn")], sum(120.0 / h for h in range(1, 41)) / 40)
+    assert got[(2005, "Iowa", "soybeans")] == 2.0
+    assert got[(2006, "Ohio", "corn")] is None
+    assert got[(2008, "Iowa", "corn")] is None
