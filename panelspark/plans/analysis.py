@@ -8,6 +8,8 @@ rows are not independent and the p-values overstate the evidence.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -105,3 +107,12 @@ def intensity_trend(intensity_by_key: DataFrame) -> DataFrame:
         .groupBy("year", "crop")
         .agg(F.avg("pesticide_kg_per_ha").alias("pesticide_kg_per_ha"))
     )
+
+
+def preview_rows(df: DataFrame, order: Sequence[str] = rules.KEY, n: int = 5) -> DataFrame:
+    """The first ``n`` rows in ascending ``order`` (NULLs last), for a quick look at a table.
+
+    A sort followed by a limit plans as a top-k: each task keeps its own first ``n``
+    rows and only those are merged, so the table is never fully sorted or gathered.
+    """
+    return df.orderBy(*[F.asc_nulls_last(c) for c in order]).limit(n)

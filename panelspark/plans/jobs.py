@@ -282,6 +282,11 @@ def _trend(spark: SparkSession, source_dir: str) -> DataFrame:
     return analysis.trend_by_crop(_collapsed(spark, source_dir))
 
 
+def preview_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The first five rows of the collapsed panel in (year, state, crop) order."""
+    return analysis.preview_rows(_collapsed(spark, source_dir))
+
+
 def ingest_all(spark: SparkSession, source_dir: str) -> DataFrame:
     """Run and store the four ingests as staged tables: (table_name, row_count)."""
     return pipeline.ingest_all(_raw(spark, source_dir), _staging_dir(spark, source_dir))

@@ -324,3 +324,20 @@ def test_pair_free_intensity_equals_the_mean_over_all_pairs(spark):
     assert got[(2005, "Iowa", "soybeans")] == 2.0
     assert got[(2006, "Ohio", "corn")] is None
     assert got[(2008, "Iowa", "corn")] is None
+
+
+def test_preview_rows_are_the_first_rows_of_a_full_sort(spark, inputs):
+    collapsed = pipeline.collapsed_from_staged(inputs)
+    head = analysis.preview_rows(collapsed)
+    assert head.columns == collapsed.columns
+    plan = head._jdf.queryExecution().executedPlan().toString()
+    assert "TakeOrderedAndProject" in plan
+    full = sorted(rows_of(collapsed), key=lambda r: r[:3])[:5]
+    assert rows_of(head) == full
+
+
+def test_preview_rows_put_nulls_last_and_keep_short_tables(spark):
+    # Made-up rows with a NULL key.
+    df = spark.createDataFrame([(2, "b"), (None, "a"), (1, "c")], "year int, state string")
+    assert rows_of(analysis.preview_rows(df, ["year"])) == [(1, "c"), (2, "b"), (None, "a")]
+    assert rows_of(analysis.preview_rows(df, ["year"], n=1)) == [(1, "c")]
