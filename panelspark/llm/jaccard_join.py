@@ -14,6 +14,7 @@ Large groups of copies so cost one comparison a member, and no pair is lost.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -74,9 +75,9 @@ def heads(texts: DataFrame, size: int, percent: int) -> DataFrame:
 
 
 def prefixes(sketches: DataFrame, percent: int) -> DataFrame:
-    """``row``, ``set``, ``n``, ``alone`` and ``prefix`` of the distinct sets that may have a similar one.
+    """``row``, ``set``, ``n``, ``rarity`` and ``prefix`` of the distinct sets that may have a similar one.
 
-    ``alone`` counts the hashes of the head that no other head has.
+    The more other sets have the hashes of a head, the lower its ``rarity``.
     """
     sets = sketches.where("n_shingles > 0").groupBy("set").agg(
         F.min("row").alias("row"), F.first("n_shingles").alias("n"), F.first("head").alias("head")
@@ -89,7 +90,7 @@ def prefixes(sketches: DataFrame, percent: int) -> DataFrame:
     needed = F.expr(f"1 + (n * {percent} + 99) div 100 div 20").cast("int")  # spare() at the smallest similar size
     return shared.where(F.size("shared") >= needed).select(
         "set", "row", "n",
-        (F.col("head_size") - F.size("shared")).alias("alone"),
+        (-F.aggregate("shared", F.lit(0).cast("long"), lambda total, x: total + x["count"]) / F.col("head_size")).alias("rarity"),
         F.slice("shared", F.lit(1), F.size("shared") - needed + 1)["hash"].alias("prefix"),
     )
 
@@ -108,42 +109,55 @@ def full_sets(texts: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
     return rows.mapInArrow(hashed, "set bigint, hashes array<bigint>").groupBy("set").agg(F.first("hashes").alias("hashes"))
 
 
+def lone_hashes(sets: DataFrame) -> DataFrame:
+    """``set`` and ``lone``: how many of its hashes no other set has."""
+    holders = sets.select("set", F.explode("hashes").alias("hash")).groupBy("hash")
+    single = holders.agg(F.count("*").alias("n"), F.min("set").alias("set")).where("n = 1")
+    return single.groupBy("set").agg(F.count("*").alias("lone"))
+
+
 def similar(a: Column, b: Column, percent: int) -> Column:
     """Whether two arrays of distinct hashes overlap enough; sizes are compared first."""
-    common = F.size(F.array_intersect(a, b))
     n, m = F.size(a), F.size(b)
     near = 100 * F.least(n, m) >= percent * F.greatest(n, m)
-    return near & (100 * common >= percent * (n + m - common))
+    # The same as 100 * common >= percent * (n + m - common), with the intersection made once.
+    return near & ((100 + percent) * F.size(F.array_intersect(a, b)) >= percent * (n + m))
 
 
 def links(texts: DataFrame, sketches: DataFrame, size: int, percent: int) -> DataFrame:
     """Pairs ``a``, ``b`` of similar sets; enough of them to connect all that similar pairs connect."""
     found = stored(prefixes(sketches, percent).withColumn("group", F.xxhash64("n", "prefix")), "prefixes")
     sets = stored(full_sets(texts, found, size), "shingle-sets")
+    # Hashes that only one set has are missing from every other set, which rules most of the rest out.
+    found = found.join(lone_hashes(sets), "set", "left").fillna(0, "lone")
+    found = stored(found.where(F.expr(f"100 * (n - lone) >= {percent} * n")), "close-prefixes")
 
     groups = found.groupBy("group").agg(
-        F.first("prefix").alias("prefix"), F.min(F.struct("alone", "set", "n")).alias("best")
-    )
-    postings = groups.select("group", "best", F.explode("prefix").alias("hash"))
-    centres = stored(postings.groupBy("hash").agg(F.min("best").alias("centre")), "centres")
-    meetings = postings.join(centres, "hash").select("group", F.col("centre.set").alias("centre")).distinct()
-    members = stored(
-        found.select("group", "set").join(meetings, "group").select("centre", "set").join(sets, "set"), "members"
+        F.first("prefix").alias("prefix"), F.first("n").alias("n"), F.min(F.struct(F.col("lone") / F.col("n"), "rarity", "set")).alias("best")
     )
+    # Similar sets are in the same class of sizes or in neighbouring ones, so each set also visits the next.
+    size_class = F.floor(F.log("n") / math.log(100 / percent) + 1e-9)
+    postings = groups.select("group", "best", size_class.alias("class"), F.explode("prefix").alias("hash"))
+    postings = postings.withColumn("class", F.explode(F.array("class", F.col("class") + 1)))
+    centres = stored(postings.groupBy("hash", "class").agg(F.min("best").alias("centre")), "centres")
+    meetings = postings.join(centres, ["hash", "class"]).select("group", F.col("centre.set").alias("centre")).distinct()
+    members = found.select("group", "set", "n", "lone").join(meetings, "group").select("centre", "set", "n", "lone").join(sets, "set")
     central = sets.select(F.col("set").alias("centre"), F.col("hashes").alias("central"))
-    judged = stored(
-        members.join(central, "centre").select(
-            "centre", "set", ((F.col("set") == F.col("centre")) | similar(F.col("hashes"), F.col("central"), percent)).alias("linked")
-        ),
-        "judged",
-    )
+    linked = (F.col("set") == F.col("centre")) | similar(F.col("hashes"), F.col("central"), percent)
+    judged = stored(members.join(central, "centre").select("centre", "set", "n", "lone", linked.alias("linked")), "judged")
     to_centre = judged.where("linked AND set != centre").select(F.col("set").alias("a"), F.col("centre").alias("b"))
-    left = members.join(judged.where("NOT linked").select("centre", "set"), ["centre", "set"], "left_semi")
-    left = left.select("centre", F.col("set").alias("a"), F.col("hashes").alias("left_hashes"))
-    rest = left.join(members, "centre").where(
-        (F.col("a") != F.col("set")) & similar(F.col("left_hashes"), F.col("hashes"), percent)
-    )
-    return to_centre.union(rest.select("a", F.col("set").alias("b")))
+
+    # Centres that are linked act as one hub; a member linked to any of them needs no more comparisons there.
+    hubs = judged.where("linked").join(judged.select("centre").distinct().withColumnRenamed("centre", "set"), "set")
+    hubs = hubs.groupBy(F.col("set").alias("centre")).agg(F.min("centre").alias("hub"))
+    attached = stored(judged.join(hubs, "centre").groupBy("hub", "set", "n", "lone").agg(F.max("linked").alias("linked")), "attached")
+    left = attached.where("NOT linked").select("hub", F.col("set").alias("a"), F.col("n").alias("m"), F.col("lone").alias("left_lone"))
+    others = attached.join(left.select("hub").distinct(), "hub").join(sets, "set")
+    left = left.join(sets.select(F.col("set").alias("a"), F.col("hashes").alias("left_hashes")), "a")
+    new = F.col("linked") | (F.col("a") < F.col("set"))
+    apart = F.expr(f"(lone + left_lone) * (100 + {percent}) <= (n + m) * (100 - {percent})")
+    rest = left.join(others, "hub").where(new & apart & similar(F.col("left_hashes"), F.col("hashes"), percent))
+    return to_centre.union(rest.select("a", F.when(F.col("linked"), F.col("hub")).otherwise(F.col("set")).alias("b")))
 
 
 def similar_documents(texts: DataFrame, size: int = 5, percent: int = 80, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
