@@ -14,7 +14,7 @@ import string
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelspark.llm.tables import documents, stored
+from panelspark.llm.tables import documents, small_side, stored
 from panelspark.sources.tables import read_table
 
 PHRASE_WORDS = 13
@@ -54,7 +54,7 @@ def find_phrases(texts: DataFrame, found: DataFrame, key: str, text_column: str
     found = found.dropDuplicates(["phrase"])
     terms = stored(found.select(F.explode("terms").alias("term")).distinct(), "phrase-terms")
     words = texts.select(key, item_words(F.col(text_column)).alias("words"))
-    counts = words.select(F.explode("words").alias("term")).join(terms, "term").groupBy("term").count()
+    counts = words.select(F.explode("words").alias("term")).join(small_side(terms), "term").groupBy("term").count()
     places = found.select("phrase", F.size("terms").alias("length"), F.posexplode("terms").alias("offset", "term"))
     # A phrase with a term that no text has cannot occur, so only phrases with all terms counted stay.
     rarest = (
@@ -76,7 +76,7 @@ def find_phrases(texts: DataFrame, found: DataFrame, key: str, text_column: str
         around = F.slice("words", first + 1, F.col("position") - first + F.col("length") + slop)
         matches = exact | (F.size(F.array_except("terms", around)) == 0)
     return (
-        postings.join(rarest, "term")
+        postings.join(small_side(rarest), "term")
         .where(matches)
         .select(key, "phrase", F.greatest(start, F.lit(0)).alias("start"), "length", exact.alias("exact"))
     )

@@ -5,11 +5,16 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from panelspark.sources.tables import read_table
 from panelspark.sources.workspace import checkpoint_root
 
 
+# A table of short rows is broadcast up to this length.
+BROADCAST_ROWS = 200_000
+
+
 def documents(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_table(spark, source_dir, "documents")
 
@@ -23,3 +28,8 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = f"{checkpoint_root(spark)}/corpus/{name}-{uuid.uuid4().hex}"
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def small_side(table: DataFrame) -> DataFrame:
+    """A stored table of short rows, marked for broadcast if it has few enough of them."""
+    return F.broadcast(table) if table.count() <= BROADCAST_ROWS else table
