@@ -19,6 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType
 
 from panelspark.llm import text_arrays
 from panelspark.llm.tables import documents, stored
@@ -39,7 +40,7 @@ def numbered_lines(texts: DataFrame, id_column: str, text_column: str) -> DataFr
 
 
 def variants(lines: DataFrame) -> DataFrame:
-    """The hash of each ``line`` with one word left out, and the word's place; place -1: the whole line."""
+    """The hash of each ``line`` with one ``word`` left out, by its place; -1: the whole line."""
 
     def left_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -51,10 +52,10 @@ def variants(lines: DataFrame) -> DataFrame:
                     sums = text_arrays.prefix_sums(found.hashes[first:last])
                     rest = (sums[-1] - sums[1:]) * np.uint64(text_arrays.INVERSE)
                     out.append(text_arrays.mix(np.concatenate((sums[-1:], sums[:-1] + rest))).view(np.int64))
-            yield pa.RecordBatch.from_arrays([batch["key"], pa.array(out, pa.list_(pa.int64()))], ["key", "variants"])
+            yield pa.RecordBatch.from_arrays([batch["no"], pa.array(out, pa.list_(pa.int64()))], ["no", "variants"])
 
-    each = lines.select("key", "line").mapInArrow(left_out, "key bigint, variants array<bigint>")
-    return each.select("key", F.posexplode("variants").alias("place", "variant")).withColumn("place", F.col("place") - 1)
+    each = lines.mapInArrow(left_out, "no bigint, variants array<bigint>")
+    return each.select("no", F.posexplode("variants").alias("word", "variant")).withColumn("word", F.col("word") - 1)
 
 
 def candidates(lines: DataFrame) -> DataFrame:
@@ -72,7 +73,7 @@ def candidates(lines: DataFrame) -> DataFrame:
     return first.join(near, "key", "left").select("key", "place", "copies", F.coalesce("near", F.lit(False)).alias("near"))
 
 
-@F.udf("boolean")
+@F.udf(BooleanType())
 def one_edit_apart(a: str, b: str) -> bool:
     """Whether one word replaced, inserted or left out, or none, turns one line into the other."""
     a, b = sorted(([w for w in x.split() if w] for x in (a, b)), key=len)
@@ -85,10 +86,11 @@ def near_earlier(first: DataFrame) -> DataFrame:
 
     ``first`` holds ``key``, ``place`` and ``line`` of different lines.
     """
-    first = stored(first, "near-lines")
-    each = variants(first).withColumnRenamed("place", "word").join(first.select("key", "place"), "key")
-    each = stored(each.select("variant", "word", F.struct("place", "key").alias("at")), "variants")
-    alike = each.groupBy("variant", "word").agg(F.min("at").alias("least"), F.count("*").alias("n"))
+    # Numbers that rise with the place are all that the variants need to carry.
+    numbered = first.orderBy("place").select("key", "line", F.monotonically_increasing_id().alias("no"))
+    numbered = stored(numbered, "near-lines")
+    each = variants(numbered.select("no", "line"))
+    alike = each.groupBy("variant", "word").agg(F.min("no").alias("least"), F.count("*").alias("n"))
     whole = F.col("word") == -1
     by_variant = alike.groupBy("variant").agg(
         F.sum("n").alias("n"), F.min(F.when(whole, F.col("least"))).alias("whole"), F.min(F.when(~whole, F.col("least"))).alias("part")
@@ -99,10 +101,10 @@ def near_earlier(first: DataFrame) -> DataFrame:
         ),
         "first-variants",
     )
-    pairs = each.join(firsts, ["variant", "word"]).where(F.col("least.place") < F.col("at.place"))
-    pairs = pairs.select(F.col("at.key").alias("key"), F.col("least.key").alias("other")).distinct()
-    other = first.select(F.col("key").alias("other"), F.col("line").alias("other_line"))
-    return pairs.join(first.select("key", "line"), "key").join(other, "other").where(one_edit_apart("line", "other_line")).select("key").distinct()
+    pairs = each.join(firsts, ["variant", "word"]).where("least < no").select("no", F.col("least").alias("other")).distinct()
+    other = numbered.select(F.col("no").alias("other"), F.col("line").alias("other_line"))
+    near = pairs.join(numbered, "no").join(other, "other").where(one_edit_apart("line", "other_line"))
+    return near.select("key").distinct()
 
 
 def dedup_lines(texts: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
