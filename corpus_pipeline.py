@@ -43,8 +43,7 @@ def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add each document's token ids and whether they decode to its text."""
-    encoded = bpe.encode(docs)
-    return bpe.decode(encoded, text_column="decoded").select(
+    return bpe.encode(docs, decoded_column="decoded").select(
         *docs.columns, "ids", (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("restored")
     )
 

@@ -18,7 +18,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
+from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
 from panelspark.llm.tables import documents
 from panelspark.llm.vocabulary import tokenizer, tokenizer_json
@@ -28,7 +28,7 @@ MAX_WORD_CHARS = 64
 # The split that byte-level BPE tokenizers of this family are defined with.
 WORD = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 # Rows of a batch that are worked on at a time.
-ROWS = 512
+ROWS = 256
 
 
 def byte_chars() -> dict[str, int]:
@@ -94,7 +94,7 @@ def word_table(texts: DataFrame, column: str, definition: str, size: int = TABLE
         for batch in batches:
             for text in batch[0]:
                 counts.update(codec.words(text.as_py() or ""))
-            if len(counts) > 4 * size:
+            if len(counts) > 2 * size:
                 yield counts_batch(counts)
                 counts = Counter()
         yield counts_batch(counts)
@@ -111,13 +111,17 @@ def word_table(texts: DataFrame, column: str, definition: str, size: int = TABLE
     return {w: e.ids for w, e in zip(words, encoded, strict=True)}
 
 
-def encode(texts: DataFrame, column: str = "text", ids_column: str = "ids", definition: str | None = None) -> DataFrame:
+def encode(texts: DataFrame, column: str = "text", ids_column: str = "ids", definition: str | None = None, decoded_column: str | None = None) -> DataFrame:
     """Add the token ids of each text, as the tokenizer itself gives them without a template.
 
+    With ``decoded_column``, also add what the ids decode to, without moving them once more.
+
     A null or empty text has no ids. Special tokens that a text spells out get their ids.
     """
     definition = definition or tokenizer_json()
-    texts = texts.drop(ids_column)
+    added = [StructField(ids_column, ArrayType(IntegerType()))]
+    added += [StructField(decoded_column, StringType())] if decoded_column else []
+    texts = texts.drop(*(f.name for f in added if f.name != column))
     known = texts.sparkSession.sparkContext.broadcast(word_table(texts, column, definition))
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -126,11 +130,14 @@ def encode(texts: DataFrame, column: str = "text", ids_column: str = "ids", defi
             for first in range(0, batch.num_rows, ROWS):
                 rows = batch.slice(first, ROWS)
                 split = [codec.words(x or "") for x in rows[column].to_pylist()]
-                ids = pa.array(list(codec.ids(split)), pa.list_(pa.int32()))
-                yield pa.RecordBatch.from_arrays([*rows.columns, ids], [*rows.schema.names, ids_column])
+                ids = list(codec.ids(split))
+                columns = [pa.array(ids, pa.list_(pa.int32()))]
+                if decoded_column:
+                    columns.append(pa.array(map(codec.text, ids), pa.string()))
+                yield pa.RecordBatch.from_arrays([*rows.columns, *columns], [*rows.schema.names, *(f.name for f in added)])
 
     # A map over batches rather than a column expression, which would run once for each use.
-    return texts.mapInArrow(encoded, StructType([*texts.schema.fields, StructField(ids_column, ArrayType(IntegerType()))]))
+    return texts.mapInArrow(encoded, StructType([*texts.schema.fields, *added]))
 
 
 def decode(encoded: DataFrame, ids_column: str = "ids", text_column: str = "text", definition: str | None = None) -> DataFrame:
@@ -148,10 +155,9 @@ def decode(encoded: DataFrame, ids_column: str = "ids", text_column: str = "text
 
 def document_tokens(spark: SparkSession, source_dir: str) -> DataFrame:
     """Number and digest of every document's token ids, and the digest of what they decode to."""
-    texts = encode(documents(spark, source_dir).select("doc_id", "text")).drop("text")
-    return decode(texts).select(
+    return encode(documents(spark, source_dir).select("doc_id", "text"), decoded_column="decoded").select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2("text", 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
