@@ -272,12 +272,14 @@ def ingest_acreage_yield(
 
 # --- erosion --------------------------------------------------------------------------
 
-def erosion_cells(files: DataFrame, what: str = "erosion export") -> DataFrame:
+def erosion_cells(files: DataFrame, what: str = "erosion export", skip_incomplete: bool = False) -> DataFrame:
     """The erosion columns of every given landing file, matched by header name.
 
-    Fails naming the missing columns when a file lacks one of them.
+    Fails naming the missing columns when a file lacks one of them, or skips that file.
     """
-    records = landing.file_records(files, required=rules.EROSION_REQUIRED, what=what)
+    records = landing.file_records(
+        files, required=rules.EROSION_REQUIRED, what=what, skip_incomplete=skip_incomplete
+    )
     return landing.wide_cells(records, rules.EROSION_REQUIRED)
 
 

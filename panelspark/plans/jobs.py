@@ -8,6 +8,8 @@ sources never share staged tables.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,13 +30,17 @@ from panelspark.operators.reshape import crop_columns
 from panelspark.plans import analysis, ingest, panel, pipeline, reports, revisions
 from panelspark.sources import landing
 from panelspark.sources.release import preferred_release_rows
-from panelspark.sources.tables import LANDING_TABLE, PESTICIDE_TABLE, RawTables, arrival_glob
+from panelspark.sources.tables import LANDING_TABLE, PESTICIDE_TABLE, RawTables, arrival_glob, require_files
 from panelspark.sources.workspace import work_dir
 from panelspark.streaming.adoption_releases import merge_releases
 from panelspark.streaming.landing_erosion import run_landing_erosion_stream
 from panelspark.streaming.pesticide_totals import run_pesticide_totals_stream
 
 
+# Files of a backlog that a stream takes at a time, so that a stopped run loses one batch at most.
+FILES_PER_BATCH = 64
+
+
 def _raw(spark: SparkSession, source_dir: str) -> RawTables:
     return RawTables(spark, source_dir)
 
@@ -127,6 +133,13 @@ def filter_national_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     return states.select("state", is_national("state").alias("national"))
 
 
+def _kept(spark: SparkSession, source_dir: str, name: str, table: DataFrame) -> DataFrame:
+    """Store an ingested table in a new folder of its own and return it as stored."""
+    path = f"{work_dir(spark, 'ingested', source_dir)}/{name}/{uuid.uuid4().hex}"
+    table.write.parquet(path)
+    return spark.read.schema(table.schema).parquet(path)
+
+
 # --- ingests ------------------------------------------------------------------------------
 
 def scan_preferred_release(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -136,12 +149,14 @@ def scan_preferred_release(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def ingest_adoption(spark: SparkSession, source_dir: str) -> DataFrame:
     """National HT and IR shares per (year, crop) from the chosen release."""
-    return ingest.ingest_adoption(preferred_release_rows(_raw(spark, source_dir).adoption()))
+    rows = preferred_release_rows(_raw(spark, source_dir).adoption())
+    return _kept(spark, source_dir, "adoption", ingest.ingest_adoption(rows))
 
 
 def ingest_pesticides(spark: SparkSession, source_dir: str) -> DataFrame:
     """Typed pesticide use per state, compound, year and panel crop."""
-    return ingest.ingest_pesticides(_raw(spark, source_dir).pesticides())
+    rows = ingest.ingest_pesticides(_raw(spark, source_dir).pesticides())
+    return _kept(spark, source_dir, "pesticides", rows)
 
 
 def pesticide_totals(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -159,7 +174,9 @@ def standardize_survey(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def ingest_acreage_yield(spark: SparkSession, source_dir: str) -> DataFrame:
     """Area and yield exports joined into one acreage and yield table."""
-    return ingest.ingest_acreage_yield(_raw(spark, source_dir).survey())
+    survey = _raw(spark, source_dir).survey()
+    require_files(survey, "file_name", [name for name, _, _ in rules.SURVEY_EXPORTS])
+    return _kept(spark, source_dir, "acreage_yield", ingest.ingest_acreage_yield(survey))
 
 
 def pesticide_intensity_trend(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -217,7 +234,7 @@ def scan_mixed_delimiter(spark: SparkSession, source_dir: str) -> DataFrame:
 def scan_csv(spark: SparkSession, source_dir: str) -> DataFrame:
     """Comma-separated survey files as (path, record, field, value) text cells."""
     files = _landing(spark, source_dir, rules.SURVEY_PREFIX)
-    return landing.long_cells(landing.file_records(files, delimiter=","))
+    return landing.long_cells(landing.file_records(files, delimiter=",", encoding_of=landing.survey_encoding))
 
 
 def scan_landing_records(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -245,19 +262,21 @@ def resolve_column_aliases(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def ingest_erosion(spark: SparkSession, source_dir: str) -> DataFrame:
     """State sheet-and-rill erosion rates per year from the erosion export."""
-    return ingest.ingest_erosion(_raw(spark, source_dir).landing())
+    files = _raw(spark, source_dir).landing()
+    require_files(files, "path", [rules.EROSION_FILE])
+    return _kept(spark, source_dir, "erosion", ingest.ingest_erosion(files))
 
 
 def filter_state_allowlist(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Each distinct area label of the erosion export and whether the state allowlist keeps it."""
-    export = _raw(spark, source_dir).landing().where(F.col("path") == rules.EROSION_FILE)
-    return ingest.erosion_state_labels(ingest.erosion_cells(export))
+    """Each distinct area label of the erosion files and whether the state allowlist keeps it."""
+    files = _landing(spark, source_dir, rules.EROSION_PREFIX)
+    return ingest.erosion_state_labels(ingest.erosion_cells(files, skip_incomplete=True))
 
 
 def filter_keywords(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Each distinct label triple of the erosion export and whether the rate keywords keep it."""
-    export = _raw(spark, source_dir).landing().where(F.col("path") == rules.EROSION_FILE)
-    return ingest.erosion_rate_labels(ingest.erosion_cells(export))
+    """Each distinct label triple of the erosion files and whether the rate keywords keep it."""
+    files = _landing(spark, source_dir, rules.EROSION_PREFIX)
+    return ingest.erosion_rate_labels(ingest.erosion_cells(files, skip_incomplete=True))
 
 
 # --- staged tables, panels and analyses -------------------------------------------------
@@ -380,7 +399,8 @@ def pesticide_totals_stream(spark: SparkSession, source_dir: str) -> DataFrame:
     """Pesticide totals kept up to date as pesticide rows arrive; resumes after a restart."""
     folder = work_dir(spark, "pesticide_totals_stream", source_dir)
     return run_pesticide_totals_stream(
-        spark, arrival_glob(source_dir, PESTICIDE_TABLE), f"{folder}/totals", f"{folder}/checkpoint"
+        spark, arrival_glob(source_dir, PESTICIDE_TABLE), f"{folder}/totals", f"{folder}/checkpoint",
+        max_files_per_trigger=FILES_PER_BATCH,
     )
 
 
@@ -388,7 +408,8 @@ def landing_erosion_stream(spark: SparkSession, source_dir: str) -> DataFrame:
     """Erosion rows of landing files ingested as they arrive, failing files quarantined."""
     folder = work_dir(spark, "landing_erosion_stream", source_dir)
     return run_landing_erosion_stream(
-        spark, arrival_glob(source_dir, LANDING_TABLE), f"{folder}/tables", f"{folder}/checkpoint"
+        spark, arrival_glob(source_dir, LANDING_TABLE), f"{folder}/tables", f"{folder}/checkpoint",
+        max_files_per_trigger=FILES_PER_BATCH,
     )
 
 

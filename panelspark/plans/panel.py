@@ -91,7 +91,11 @@ def collapsed_panel(
         ay.join(_adoption_side(adoption), ["year", "crop"], "left")
         .join(totals.select(*rules.KEY, "pesticide_kg_total"), list(rules.KEY), "left")
     )
-    per_key = collapse_mean(rows, rules.KEY)
+    # Shares and totals are the same in all rows of a key; an average could be off by rounding.
+    shares, sums = _adoption_side(adoption), totals.select(*rules.KEY, "pesticide_kg_total")
+    same = [c for c in (*shares.columns, "pesticide_kg_total") if c not in rules.KEY]
+    per_key = collapse_mean(rows, rules.KEY).drop(*same)
+    per_key = per_key.join(shares, ["year", "crop"], "left").join(sums, list(rules.KEY), "left")
     erosion_mean = (
         erosion.where(F.col("year").isNotNull() & F.col("state").isNotNull())
         .groupBy("year", "state")

@@ -21,7 +21,7 @@ Spark's 2 GB binary limit; parallelism comes from the number of files.
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -61,6 +61,16 @@ def detect_encoding(content: Column) -> Column:
     )
 
 
+def survey_encoding(content: Column) -> Column:
+    """UTF-8 if the bytes are valid, else UTF-16 by its byte-order mark; anything else is an error."""
+    return (
+        F.when(F.substring(content, 1, 3) == F.lit(_BOM_UTF8), F.lit(ENCODING_UTF8_BOM))
+        .when(F.is_valid_utf8(content.cast("string")), F.lit(ENCODING_UTF8))
+        .when(F.substring(content, 1, 2).isin([F.lit(b) for b in _BOM_UTF16]), F.lit(ENCODING_UTF16))
+        .otherwise(F.raise_error(F.lit("a survey file is neither UTF-8 nor UTF-16")).cast("string"))
+    )
+
+
 def decode_text(content: Column, encoding: Column) -> Column:
     """The file's text in its encoding, without any byte-order mark."""
     return (
@@ -105,7 +115,7 @@ def _record_pattern(delimiter: str) -> str:
 
 
 def _split_pattern(delimiter: str) -> str:
-    return rf"(?:^|{re.escape(delimiter)})({_field_pattern(delimiter)})"
+    return rf"{re.escape(delimiter)}({_field_pattern(delimiter)})"
 
 
 def _by_delimiter(delimiter: Column, build) -> Column:
@@ -128,18 +138,24 @@ def unquote(field: Column) -> Column:
 
 
 def split_fields(record: Column, delimiter: Column) -> Column:
-    """The record's fields, unquoted, untrimmed."""
-    raw = _by_delimiter(delimiter, lambda d: F.regexp_extract_all(record, F.lit(_split_pattern(d)), 1))
+    """The record's fields, unquoted, untrimmed.
+
+    A delimiter is put in front, so that every field, an empty first one too, follows one.
+    """
+    led = F.concat(delimiter, record)
+    raw = _by_delimiter(delimiter, lambda d: F.regexp_extract_all(led, F.lit(_split_pattern(d)), 1))
     return F.transform(raw, unquote)
 
 
-def describe_files(files: DataFrame, delimiter: str | None = None) -> DataFrame:
+def describe_files(
+    files: DataFrame, delimiter: str | None = None, encoding_of: Callable[[Column], Column] = detect_encoding
+) -> DataFrame:
     """Per file: path, encoding, text, header line, delimiter and header column names.
 
     The decoded text comes out of a one-element generator, so a later filter on any
     derived column (a missing column, the encoding) tests it without decoding again.
     """
-    enc = files.select("path", "content", detect_encoding(F.col("content")).alias("encoding"))
+    enc = files.select("path", "content", encoding_of(F.col("content")).alias("encoding"))
     text = enc.select("path", F.inline(F.array(F.struct(
         F.col("encoding"), decode_text(F.col("content"), F.col("encoding")).alias("text"),
     ))))
@@ -161,6 +177,7 @@ def file_records(
     required: Sequence[str] = (),
     what: str = "landing file",
     skip_incomplete: bool = False,
+    encoding_of: Callable[[Column], Column] = detect_encoding,
 ) -> DataFrame:
     """Per data record: path, record (1-based), columns (header names), fields (cells).
 
@@ -173,7 +190,7 @@ def file_records(
     any file lacking one, even a file with no data records; with ``skip_incomplete``
     such a file gives no records instead.
     """
-    described = describe_files(files, delimiter)
+    described = describe_files(files, delimiter, encoding_of)
     delim = F.col("delimiter")
     with_recs = described.select("path", "delimiter", split_records(F.col("text"), delim).alias("recs"))
     with_cols = with_recs.select(

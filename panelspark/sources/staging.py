@@ -66,8 +66,9 @@ class StagedTables:
         self.root = root.rstrip("/")
         self.tables = tuple(tables)
 
-    def path(self, name: str) -> str:
-        return f"{self.root}/{name}"
+    def path(self, name: str, run_id: str) -> str:
+        """Folder of one table of one build; a later build leaves it in place for its readers."""
+        return f"{self.root}/{name}/{run_id}"
 
     @property
     def log_path(self) -> str:
@@ -80,30 +81,38 @@ class StagedTables:
 
     def committed_counts(self) -> dict[str, int] | None:
         """Row counts of the latest build if it committed and all its tables are complete."""
+        run = self._committed()
+        return run and run[1]
+
+    def _committed(self) -> tuple[str, dict[str, int]] | None:
         if not path_exists(self.spark, self.log_path):
             return None
         log = self.spark.read.schema(_LOG_SCHEMA).parquet(self.log_path)
         latest = log.agg(F.max_by("run_id", "seq").alias("run_id"), F.max("seq").alias("seq"))
-        last = log.join(latest, ["run_id", "seq"]).select("state").collect()
+        last = log.join(latest, ["run_id", "seq"]).select("state", "run_id").collect()
         if not last or last[0]["state"] != "committed":
             return None
         rows = log.join(latest.select("run_id"), "run_id").where(F.col("state") == "committed")
         counts = {r["table_name"]: r["row_count"] for r in rows.collect()}
         if set(counts) != set(self.tables):
             return None
-        if not all(written_completely(self.spark, self.path(t)) for t in self.tables):
+        if not all(written_completely(self.spark, self.path(t, last[0]["run_id"])) for t in self.tables):
             return None
-        return counts
+        return last[0]["run_id"], counts
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name))
+        """The table as the latest committed build stored it."""
+        run = self._committed()
+        if run is None:
+            raise FileNotFoundError(f"no committed build in {self.root}")
+        return self.spark.read.parquet(self.path(name, run[0]))
 
-    def _write_one(self, name: str, df: DataFrame) -> int:
-        df.write.mode("overwrite").parquet(self.path(name))
-        return self.read(name).count()
+    def _write_one(self, name: str, df: DataFrame, run_id: str) -> int:
+        df.write.parquet(self.path(name, run_id))
+        return self.spark.read.parquet(self.path(name, run_id)).count()
 
     def write_all(self, frames: Mapping[str, DataFrame]) -> dict[str, int]:
-        """Overwrite every staged table, then mark the build committed; returns row counts.
+        """Write every staged table anew, then mark the build committed; returns row counts.
 
         The tables are independent, so their jobs are submitted together and Spark
         runs them side by side; the commit is written only after all of them finish.
@@ -113,7 +122,7 @@ class StagedTables:
         self._append_log([(seq, run_id, "started", None, None)])
         jobs = {name: frames[name] for name in self.tables}
         counts = run_together({
-            name: (lambda name=name, df=df: self._write_one(name, df)) for name, df in jobs.items()
+            name: (lambda name=name, df=df: self._write_one(name, df, run_id)) for name, df in jobs.items()
         })
         self._append_log([
             (time.time_ns(), run_id, "committed", name, counts[name]) for name in self.tables

@@ -37,7 +37,7 @@ def source_tag(source_dir: str) -> str:
 # Version of the stored layout (staged tables, logs, versioned tables, stream state);
 # changed whenever that layout changes, so state written in an older layout is never
 # read back as if it were current.
-STATE_LAYOUT = "layout-2"
+STATE_LAYOUT = "layout-3"
 
 
 def work_dir(spark: SparkSession, purpose: str, source_dir: str) -> str:

@@ -94,21 +94,17 @@ class LandingErosionTables:
 def ingest_batch(tables: LandingErosionTables, files: DataFrame, batch_id: int) -> None:
     """Apply one micro-batch of landing files to the three tables."""
     done = tables.processed(before_batch=batch_id).select("path")
-    fresh = files.join(done, "path", "left_anti").persist()
-    try:
-        checked = landing.validate_files(fresh)
-        tables.write("quarantine", checked.where(~F.col("ok")).select("path", "missing"), batch_id)
-        records = landing.file_records(fresh, required=rules.EROSION_REQUIRED, skip_incomplete=True)
-        cells = landing.wide_cells(records, rules.EROSION_REQUIRED)
-        rows = clean_erosion(cells, keep=["path"])
-        tables.write("erosion", rows.select(*ROWS_SCHEMA.fieldNames()), batch_id)
-        tables.write(
-            "processed",
-            checked.select("path", "ok", F.lit(batch_id).cast("bigint").alias("batch_id")),
-            batch_id,
-        )
-    finally:
-        fresh.unpersist()
+    # A file delivered more than once counts once, as first modified.
+    row = F.struct(*[F.col(c) for c in files.columns])
+    first = files.groupBy("path").agg(F.min_by(row, F.struct("modified", "length")).alias("file")).select("file.*")
+    fresh = first.join(done, "path", "left_anti")
+    checked = landing.validate_files(fresh)
+    tables.write("quarantine", checked.where(~F.col("ok")).select("path", "missing"), batch_id)
+    valid = fresh.join(checked.where("ok").select("path"), "path", "left_semi")
+    records = landing.file_records(valid, required=rules.EROSION_REQUIRED, skip_incomplete=True)
+    rows = clean_erosion(landing.wide_cells(records, rules.EROSION_REQUIRED), keep=["path"])
+    tables.write("erosion", rows.select(*ROWS_SCHEMA.fieldNames()), batch_id)
+    tables.write("processed", checked.select("path", "ok", F.lit(batch_id).cast("bigint").alias("batch_id")), batch_id)
 
 
 def run_landing_erosion_stream(

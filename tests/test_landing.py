@@ -189,3 +189,21 @@ def test_erosion_rate_labels(spark):
         ("Sheet and Rill", "Erosion Rate", "Cultivated"): False,
         ("Sheet and Rill", "Erosion Rate", None): False,
     }
+
+
+@pytest.mark.parametrize("delimiter", [",", "\t", ";", "|"])
+def test_an_empty_first_field_keeps_its_place(spark, delimiter):
+    records = [("", "2", "3"), ("a", "", "c"), ("", "", "")]
+    table = spark.createDataFrame([(delimiter.join(r), delimiter) for r in records], "record string, delimiter string")
+    got = table.select(landing.split_fields(F.col("record"), F.col("delimiter")).alias("f")).collect()
+    assert sorted(tuple(r.f) for r in got) == sorted(records)
+
+
+def test_survey_files_are_utf8_or_utf16(spark):
+    files = [("a", "é".encode()), ("b", "é".encode("utf-16"))]
+    table = spark.createDataFrame(files, "path string, content binary")
+    names = {r.path: r.e for r in table.select("path", landing.survey_encoding(F.col("content")).alias("e")).collect()}
+    assert names == {"a": landing.ENCODING_UTF8, "b": landing.ENCODING_UTF16}
+    with pytest.raises(Exception, match="neither UTF-8 nor UTF-16"):
+        latin = spark.createDataFrame([("c", "é".encode("latin-1"))], "path string, content binary")
+        latin.select(landing.survey_encoding(F.col("content"))).collect()
