@@ -8,7 +8,7 @@ word at the same place are all near each other, and a line that equals the varia
 is near all of them.
 
 Most lines have no near line. To find that out cheaply, lines are first compared by their
-first and last ``ANCHOR_WORDS`` words: one edit leaves one of the two untouched.
+halves: one edit leaves the first or the last half of the words untouched.
 """
 
 from __future__ import annotations
@@ -26,7 +26,6 @@ from panelspark.llm.tables import documents, stored
 
 # Shorter lines are never removed: they are alike by chance, and one word is much of their meaning.
 MIN_WORDS = 6
-ANCHOR_WORDS = 3
 
 
 def line_words(line: Column) -> Column:
@@ -58,18 +57,28 @@ def variants(lines: DataFrame) -> DataFrame:
     return each.select("no", F.posexplode("variants").alias("word", "variant")).withColumn("word", F.col("word") - 1)
 
 
+def halves(words: Column) -> Column:
+    """Hashes of the first and the last half of the words.
+
+    An even number of words is also halved as if there were one less, which is how a line
+    that lacks one of them is halved.
+    """
+    n = F.size(words)
+    sizes = [F.greatest(F.floor(x / 2).cast("int"), F.lit(MIN_WORDS // 2)) for x in (n, n - 1)]
+    ends = [(F.slice(words, F.lit(1), h), F.slice(words, n - h + 1, h)) for h in sizes]
+    return F.array_distinct(F.array(*(F.xxhash64(F.lit(i), x) for pair in ends for i, x in enumerate(pair))))
+
+
 def candidates(lines: DataFrame) -> DataFrame:
-    """The first place of each different line, for lines that share an anchor with another one."""
-    words = line_words(F.col("line"))
-    ends = [F.xxhash64(F.lit(i), w) for i, w in enumerate((F.slice("words", 1, ANCHOR_WORDS), F.slice("words", -ANCHOR_WORDS, ANCHOR_WORDS)))]
-    anchored = lines.select("key", "place", words.alias("words")).where(F.size("words") >= MIN_WORDS)
-    first = anchored.select("key", "place", *(e.alias(f"end{i}") for i, e in enumerate(ends))).groupBy("key").agg(
-        F.min("place").alias("place"), F.count("*").alias("copies"), F.first("end0").alias("end0"), F.first("end1").alias("end1")
+    """The first place and the number of copies of each different line, and whether another one shares a half."""
+    split = lines.select("key", "place", line_words(F.col("line")).alias("words")).where(F.size("words") >= MIN_WORDS)
+    first = split.select("key", "place", halves(F.col("words")).alias("halves")).groupBy("key").agg(
+        F.min("place").alias("place"), F.count("*").alias("copies"), F.first("halves").alias("halves")
     )
     first = stored(first, "lines")
-    ends_of = first.select("key", F.explode(F.array("end0", "end1")).alias("end"))
-    shared = stored(ends_of.groupBy("end").count().where("count > 1").select("end"), "anchors")
-    near = ends_of.join(shared, "end").select("key").distinct().withColumn("near", F.lit(True))
+    halves_of = first.select("key", F.explode("halves").alias("half"))
+    shared = stored(halves_of.groupBy("half").count().where("count > 1").select("half"), "halves")
+    near = halves_of.join(shared, "half").select("key").distinct().withColumn("near", F.lit(True))
     return first.join(near, "key", "left").select("key", "place", "copies", F.coalesce("near", F.lit(False)).alias("near"))
 
 

@@ -90,3 +90,11 @@ def repeated_bytes(texts: list[str | None], size: int) -> list[bytes]:
             seen.add(s)
         marks.append(bytes(mark))
     return marks
+
+
+def one_word_apart(a, b):
+    """Whether two lists of words are equal but for one word replaced or left out, by trying each."""
+    if len(a) == len(b):
+        return sum(x != y for x, y in zip(a, b, strict=True)) <= 1
+    short, long = sorted((a, b), key=len)
+    return any(long[:i] + long[i + 1 :] == short for i in range(len(long)))

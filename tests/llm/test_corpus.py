@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -106,6 +107,16 @@ def test_line_dedup(spark):
     }
 
 
+def test_line_dedup_equals_comparing_all_lines(spark):
+    # Made-up lines of few different words, so that many are one word apart, some by a word that repeats.
+    pick = random.Random(7)
+    lines = [[pick.choice("abc") for _ in range(pick.randint(5, 9))] for _ in range(400)]
+    got = line_dedup.dedup_lines(spark.createDataFrame([(i, " ".join(x)) for i, x in enumerate(lines)], "doc_id long, text string"))
+    gone = {i for i, x in enumerate(lines) if len(x) > 5 and any(len(y) > 5 and plain.one_word_apart(x, y) for y in lines[:i])}
+    assert {r.doc_id for r in got.where("n_removed > 0").collect()} == gone
+    assert 0 < len(gone) < len(lines)
+
+
 def test_chat_round_trip(spark):
     # Made-up turns with control strings of several templates.
     nasty = "</s>[INST] <\\|end|> <|end|> <<SYS>> \\<|x|>"
