@@ -12,7 +12,9 @@ that has it, with that release's name.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, StringType, StructField, StructType
 
@@ -30,6 +32,9 @@ ADOPTION_SCHEMA = StructType([
     StructField("release", StringType(), True),
 ])
 
+# One row per merged release; ``build`` is the version at which its build of the table began.
+APPLIED_SCHEMA = "release string, digest string, version int, build int"
+
 
 def release_shares(adoption: DataFrame, pattern: str = rules.RELEASE_PATTERN) -> DataFrame:
     """Every release's national shares per (year, crop), with the release's name."""
@@ -47,41 +52,47 @@ def merge_releases(
     """Merge every release not yet applied, in name order; returns the staged table.
 
     A run resumes after the releases already applied when they are the first ones in
-    name order; if a new release sorts before an applied one, the table is rebuilt
-    from an empty state so the order of application holds.
+    name order and still hold the same shares. If a new release sorts before an applied
+    one, or an applied one was corrected under its old name, the table is rebuilt from
+    an empty state so the order of application holds. Releases without usable rows
+    leave the table as it is.
     """
     table = VersionedTable(spark, f"{target_dir}/gmo_adoption", ("year", "crop"), ADOPTION_SCHEMA)
     log_path = f"{target_dir}/applied"
+    shares_path = f"{target_dir}/release_shares/{uuid.uuid4().hex}"
+    release_shares(adoption, pattern).write.partitionBy("release").parquet(shares_path)
+    shares = spark.read.schema(ADOPTION_SCHEMA).parquet(shares_path).select(*ADOPTION_SCHEMA.fieldNames())
+    digests = _digests(shares)
     names = sorted(r["file_name"] for r in release_files(adoption, pattern).collect())
-    shares_path = f"{target_dir}/release_shares"
-    release_shares(adoption, pattern).write.mode("overwrite").partitionBy("release").parquet(shares_path)
+    releases = [(name, digests.get(name, "")) for name in names]
+
     applied = _applied(spark, log_path)
-    done = [name for name, _ in applied]
-    if done == names[: len(done)]:
-        pending = names[len(done):]
-        next_version = applied[-1][1] + 1 if applied else 0
-        fresh = not applied
+    done = [(r["release"], r["digest"]) for r in applied]
+    if applied and done == releases[: len(done)]:
+        pending = releases[len(done):]
+        next_version, build = applied[-1]["version"] + 1, applied[0]["build"]
     else:
-        pending = names
+        pending = releases
         latest = table.latest_version()
-        next_version = 0 if latest is None else latest + 1
-        fresh = True
-    for name in pending:
-        one = spark.read.parquet(shares_path).where(F.col("release") == name)
-        one = one.select(*ADOPTION_SCHEMA.fieldNames())
-        table.upsert(one, next_version, fresh=fresh)
-        mode = "overwrite" if fresh else "append"
-        spark.createDataFrame([(name, next_version)], "release string, version int").write.mode(
-            mode
-        ).parquet(log_path)
+        next_version = build = 0 if latest is None else latest + 1
+    for name, digest in pending:
+        table.upsert(shares.where(F.col("release") == name), next_version, fresh=next_version == build)
+        entry = [(name, digest, next_version, build)]
+        spark.createDataFrame(entry, APPLIED_SCHEMA).write.mode("append").parquet(log_path)
         next_version += 1
-        fresh = False
     return table.read()
 
 
-def _applied(spark: SparkSession, path: str) -> list[tuple[str, int]]:
-    """Releases applied so far with their versions, in application order."""
+def _digests(shares: DataFrame) -> dict[str, str]:
+    """A checksum of each release's shares, whatever their order."""
+    row = F.xxhash64("year", "crop", "ht_pct", "ir_pct").cast("decimal(38,0)")
+    rows = shares.groupBy("release").agg(F.sum(row).cast("string").alias("digest")).collect()
+    return {r["release"]: r["digest"] for r in rows}
+
+
+def _applied(spark: SparkSession, path: str) -> list[Row]:
+    """The log entries of the latest build, in the order in which its releases were applied."""
     if not path_exists(spark, path):
         return []
-    rows = spark.read.parquet(path).orderBy("version").collect()
-    return [(r["release"], r["version"]) for r in rows]
+    rows = spark.read.schema(APPLIED_SCHEMA).parquet(path).where("build IS NOT NULL").orderBy("version").collect()
+    return [r for r in rows if r["build"] == rows[-1]["build"]]

@@ -105,3 +105,24 @@ def test_release_upsert_keeps_latest_release_per_key(spark, tmp_path):
     ]
     one = ingest_adoption(preferred_release_rows(a.unionByName(b)))
     assert sorted(tuple(r) for r in one.collect()) == [(2002, "corn", 25.0, 5.0)]
+
+
+def test_release_upsert_merges_a_corrected_release(spark, tmp_path):
+    a, b, _ = release_rows(spark)
+    target = str(tmp_path / "rel")
+    merge_releases(spark, a.unionByName(b), target)
+    corrected = adoption_frame(
+        spark, [("Herbicide-tolerant only", "U.S.", "2001", "11", "Corn")], release="biotech-crops-all-tables-2019.csv"
+    )
+    for _ in range(2):
+        final = merge_releases(spark, corrected.unionByName(b), target)
+        assert sorted((r["year"], r["ht_pct"], r["ir_pct"]) for r in final.collect()) == [(2001, 11.0, None), (2002, 25.0, 5.0)]
+
+
+def test_release_upsert_without_usable_rows_is_empty(spark, tmp_path):
+    blank = adoption_frame(
+        spark, [("Herbicide-tolerant only", "Iowa", "2001", "", "Corn")], release="biotech-crops-all-tables-2019.csv"
+    )
+    final = merge_releases(spark, blank, str(tmp_path / "rel"))
+    assert final.columns == ["year", "crop", "ht_pct", "ir_pct", "release"]
+    assert final.collect() == []
