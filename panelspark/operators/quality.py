@@ -43,12 +43,15 @@ def distinct_rows(columns: Sequence[str]):
 def duplicate_counts(df: DataFrame, key: Sequence[str]) -> DataFrame:
     """One row: rows beyond the first per key, and per whole row; NULLs compare equal.
 
-    Both distinct counts share one scan and one shuffle; each is deduplicated
-    map-side first, so the repeats of a hot key never travel.
+    Whole rows are grouped first, and what is left of them by key, so each row is
+    shuffled once at most and the repeats of a hot key are merged before they travel.
     """
-    return df.agg(
-        (F.count(F.lit(1)) - distinct_rows(key)).cast("bigint").alias("duplicates"),
-        (F.count(F.lit(1)) - distinct_rows(df.columns)).cast("bigint").alias("exact_duplicates"),
+    per_row = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__rows"))
+    per_key = per_row.groupBy(*key).agg(F.sum("__rows").alias("__rows"), F.count(F.lit(1)).alias("__distinct"))
+    total = F.coalesce(F.sum("__rows"), F.lit(0))
+    return per_key.agg(
+        (total - F.count(F.lit(1))).cast("bigint").alias("duplicates"),
+        (total - F.coalesce(F.sum("__distinct"), F.lit(0))).cast("bigint").alias("exact_duplicates"),
     )
 
 

@@ -7,6 +7,7 @@ a lost executor only recomputes from there.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -64,9 +65,13 @@ def collapsed_from_staged(inputs: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def store(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
-    """Overwrite ``path`` with the frame as Parquet and return the stored table."""
-    df.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    """Store the frame as Parquet in a new folder below ``path`` and return the stored table.
+
+    Earlier runs' folders stay, so frames that read them keep working.
+    """
+    run = f"{path}/{uuid.uuid4().hex}"
+    df.write.parquet(run)
+    return spark.read.parquet(run)
 
 
 def store_analysis(spark: SparkSession, collapsed: DataFrame, folder: str) -> dict[str, DataFrame]:

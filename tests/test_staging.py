@@ -109,3 +109,10 @@ def test_typed_csv_round_trip_of_acreage(spark, golden_raw, tmp_path):
     back = read_csv(spark, str(tmp_path / "ay"), ay.schema)
     assert sorted(map(tuple, back.collect())) == sorted(map(tuple, ay.collect()))
     assert back.where(F.col("hectares").isNull()).count() == 0
+
+
+def test_a_stored_table_stays_readable_after_the_next_run(spark, tmp_path):
+    path = str(tmp_path / "table")
+    first = pipeline.store(spark, spark.range(3), path)
+    second = pipeline.store(spark, spark.range(5), path)
+    assert (first.count(), second.count()) == (3, 5)
