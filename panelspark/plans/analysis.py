@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from panelspark import rules
 from panelspark.functions import in_period
 from panelspark.operators.stats import correlation_tests
+from panelspark.plans.effects import effects_within_states
 
 EROSION = "erosion_sheet_rill_ton_acre_yr"
 SERIES_MEASURES = ("ht_pct", "pesticide_kg_per_ha", "yield_bu_per_acre")
@@ -90,14 +91,23 @@ def adoption_intensity_pairs(trend: DataFrame) -> DataFrame:
     ).select("crop", "year", "ht_pct", "pesticide_kg_per_ha")
 
 
-def correlation_report(collapsed: DataFrame) -> DataFrame:
-    """The nine adoption tests against erosion, pesticide intensity and yield."""
-    tests = [
+def adoption_tests() -> list[tuple[str, str, str, str]]:
+    """Name, crop, x and y of the nine adoption tests."""
+    return [
         (f"{prefix} vs {yname}", crop, x, y)
         for prefix, crop, x in rules.CORRELATION_SERIES
         for yname, y in rules.CORRELATION_TARGETS
     ]
-    return correlation_tests(_period(collapsed), tests)
+
+
+def correlation_report(collapsed: DataFrame) -> DataFrame:
+    """The nine adoption tests against erosion, pesticide intensity and yield."""
+    return correlation_tests(_period(collapsed), adoption_tests())
+
+
+def adoption_effects_within_states(collapsed: DataFrame) -> DataFrame:
+    """The effects behind the nine adoption tests, estimated within states."""
+    return effects_within_states(_period(collapsed), adoption_tests())
 
 
 def intensity_trend(intensity_by_key: DataFrame) -> DataFrame:

@@ -27,10 +27,10 @@ from panelspark.functions import (
 )
 from panelspark.operators import quality
 from panelspark.operators.reshape import crop_columns
-from panelspark.plans import analysis, ingest, panel, pipeline, reports, revisions
+from panelspark.plans import analysis, audit, coverage, effects, ingest, panel, pipeline, reports, revisions
 from panelspark.sources import landing
-from panelspark.sources.release import preferred_release_rows
-from panelspark.sources.tables import LANDING_TABLE, PESTICIDE_TABLE, RawTables, arrival_glob, require_files
+from panelspark.sources.release import preferred_release_rows, release_files
+from panelspark.sources.tables import LANDING_TABLE, PESTICIDE_TABLE, RawTables, arrival_glob, missing_files, require_files
 from panelspark.sources.workspace import work_dir
 from panelspark.streaming.adoption_releases import merge_releases
 from panelspark.streaming.landing_erosion import run_landing_erosion_stream
@@ -444,3 +444,66 @@ def compound_units_report(spark: SparkSession, source_dir: str) -> DataFrame:
 def survey_repeat_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per survey export and key: the census, forecast and repeated rows the acreage join pairs."""
     return reports.survey_repeat_report(_raw(spark, source_dir).survey())
+
+
+# --- audits and effects -------------------------------------------------------------------
+
+def source_record_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per ingest, source and outcome: the raw records kept or rejected; rejected ones are stored.
+
+    Fails naming every source file that is absent.
+    """
+    t = _raw(spark, source_dir)
+    release = [] if release_files(t.adoption()).head(1) else [rules.PREFERRED_RELEASE]
+    absent = release + missing_files(t.survey(), "file_name", [name for name, _, _ in rules.SURVEY_EXPORTS])
+    absent += missing_files(t.landing(), "path", [rules.EROSION_FILE])
+    if absent:
+        raise FileNotFoundError(f"input files missing: {absent}")
+    records = audit.judged_records(preferred_release_rows(t.adoption()), t.pesticides(), t.survey(), t.landing())
+    _kept(spark, source_dir, "rejected_records", records.where("outcome != 'kept'"))
+    return audit.outcome_counts(records)
+
+
+def ingest_survey_files(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Typed year, state and value rows of every survey file; incomplete files are quarantined."""
+    files = _landing(spark, source_dir, rules.SURVEY_PREFIX)
+    quarantined = _kept(spark, source_dir, "survey_quarantine", audit.incomplete_survey_files(files))
+    return audit.survey_file_rows(files.join(quarantined, "path", "left_anti"))
+
+
+def panel_coverage_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per year, state and crop: the sources that cover it, and its pesticide use."""
+    t = _raw(spark, source_dir)
+    require_files(t.survey(), "file_name", [name for name, _, _ in rules.SURVEY_EXPORTS])
+    require_files(t.landing(), "path", [rules.EROSION_FILE])
+    return coverage.coverage(
+        ingest.survey_metric_rows(t.survey(), "area"),
+        ingest.survey_metric_rows(t.survey(), "yield"),
+        ingest.pesticide_totals(ingest.ingest_pesticides(t.pesticides())),
+        ingest.ingest_adoption(preferred_release_rows(t.adoption())),
+        ingest.ingest_erosion(t.landing()),
+    )
+
+
+def panel_latest_erosion(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every key of the collapsed panel with the latest erosion survey known by its year."""
+    inputs = _inputs(spark, source_dir)
+    return coverage.latest_erosion(pipeline.collapsed_from_staged(inputs), inputs["erosion"])
+
+
+def pesticide_restatements(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pesticide figures delivered more than once, and how far their values disagree."""
+    return coverage.restatements(ingest.ingest_pesticides(_raw(spark, source_dir).pesticides()))
+
+
+def adoption_effects_within_states(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Effects of trait adoption on erosion, pesticide intensity and yield within states."""
+    return analysis.adoption_effects_within_states(_collapsed(spark, source_dir))
+
+
+def compound_adoption_response(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Correlation of each compound's yearly use with the adoption of each trait of its crop."""
+    t = _raw(spark, source_dir)
+    return effects.compound_response(
+        ingest.ingest_pesticides(t.pesticides()), ingest.ingest_adoption(preferred_release_rows(t.adoption()))
+    )

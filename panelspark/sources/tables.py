@@ -41,10 +41,15 @@ def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(source_dir, name))
 
 
-def require_files(df: DataFrame, column: str, names: Sequence[str]) -> None:
-    """Raise naming the files that ``column`` doesn't mention; reads that column alone."""
+def missing_files(df: DataFrame, column: str, names: Sequence[str]) -> list[str]:
+    """The files that ``column`` doesn't mention; reads that column alone."""
     present = {r[0] for r in df.where(df[column].isin(list(names))).select(column).distinct().collect()}
-    if missing := [n for n in names if n not in present]:
+    return [n for n in names if n not in present]
+
+
+def require_files(df: DataFrame, column: str, names: Sequence[str]) -> None:
+    """Raise naming the files that ``column`` doesn't mention."""
+    if missing := missing_files(df, column, names):
         raise FileNotFoundError(f"input files missing: {missing}")
 
 
