@@ -24,7 +24,7 @@ from pyspark.sql.types import BooleanType
 from panelspark.llm import text_arrays
 from panelspark.llm.tables import documents, stored
 
-# Shorter lines are never removed: they are alike by chance, and one word is much of their meaning.
+# Of shorter lines only exact copies are removed: one word is much of their meaning.
 MIN_WORDS = 6
 
 
@@ -71,8 +71,9 @@ def halves(words: Column) -> Column:
 
 def candidates(lines: DataFrame) -> DataFrame:
     """The first place and the number of copies of each different line, and whether another one shares a half."""
-    split = lines.select("key", "place", line_words(F.col("line")).alias("words")).where(F.size("words") >= MIN_WORDS)
-    first = split.select("key", "place", halves(F.col("words")).alias("halves")).groupBy("key").agg(
+    split = lines.select("key", "place", line_words(F.col("line")).alias("words")).where(F.size("words") > 0)
+    compared = F.when(F.size("words") >= MIN_WORDS, halves(F.col("words")))
+    first = split.select("key", "place", compared.alias("halves")).groupBy("key").agg(
         F.min("place").alias("place"), F.count("*").alias("copies"), F.first("halves").alias("halves")
     )
     first = stored(first, "lines")
@@ -120,8 +121,8 @@ def dedup_lines(texts: DataFrame, id_column: str = "doc_id", text_column: str =
     """Remove each line that repeats an earlier one, but for at most one word.
 
     Earlier is a smaller id, or the same document and a smaller line number. Lines are judged
-    as they stand in the input. Lines of fewer than ``MIN_WORDS`` words stay. Adds ``n_lines`` and
-    ``n_removed``. A null text stays null and has no lines; repeated rows of one id and text are
+    as they stand in the input. Of lines of fewer than ``MIN_WORDS`` words only exact copies are
+    removed; lines without words stay. Adds ``n_lines`` and ``n_removed``. A null text stays null and has no lines; repeated rows of one id and text are
     treated alike. Every row and every other column stays.
     """
     lines = numbered_lines(texts, id_column, text_column).select(

@@ -8,6 +8,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from panelspark.llm import bpe, contamination, html_text, jaccard_join, line_dedup, quality, repeated_text, sharding, toxicity
 from panelspark.llm.chat_format import escape, format_turns, read_back, unescape
 from panelspark.llm.vocabulary import tokenizer, tokenizer_json
@@ -103,16 +104,23 @@ def test_line_dedup(spark):
     ]
     got = by_id(line_dedup.dedup_lines(spark.createDataFrame(rows, "doc_id long, text string")), "text", "n_lines", "n_removed")
     assert got == {
-        1: (rows[0][1], 2, 0), 2: ("kept", 2, 1), 3: (f"{line} eight nine\nshort line\nshort line", 4, 1), 4: ("", 1, 1), 5: (None, 0, 0), 6: ("", 1, 0),
+        1: (rows[0][1], 2, 0), 2: ("kept", 2, 1), 3: (f"{line} eight nine\nshort line", 4, 2), 4: ("", 1, 1), 5: (None, 0, 0), 6: ("", 1, 0),
     }
 
 
+def test_copied_documents_leave_no_short_lines(spark):
+    # Made-up documents: a heading over a long line, lines without spaces, and blank lines between them.
+    text = "A heading\n\none two three four five six seven\n\n没有空格的一行文字"
+    docs = spark.createDataFrame([(1, text), (2, text), (3, f"{text}\nown")], "doc_id long, text string").withColumn("n_chars", F.length("text"))
+    assert by_id(corpus_pipeline.remove_repeated_lines(spark, docs, ""), "text") == {1: (text,), 3: ("\n\nown",)}
+
+
 def test_line_dedup_equals_comparing_all_lines(spark):
     # Made-up lines of few different words, so that many are one word apart, some by a word that repeats.
     pick = random.Random(7)
     lines = [[pick.choice("abc") for _ in range(pick.randint(5, 9))] for _ in range(400)]
     got = line_dedup.dedup_lines(spark.createDataFrame([(i, " ".join(x)) for i, x in enumerate(lines)], "doc_id long, text string"))
-    gone = {i for i, x in enumerate(lines) if len(x) > 5 and any(len(y) > 5 and plain.one_word_apart(x, y) for y in lines[:i])}
+    gone = {i for i, x in enumerate(lines) if any(x == y or min(len(x), len(y)) > 5 and plain.one_word_apart(x, y) for y in lines[:i])}
     assert {r.doc_id for r in got.where("n_removed > 0").collect()} == gone
     assert 0 < len(gone) < len(lines)
 
