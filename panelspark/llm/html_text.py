@@ -30,12 +30,19 @@ VOID_TAGS = frozenset("area base br col embed hr img input link meta param sourc
 RAW_TAGS = frozenset("script style noscript template textarea title iframe svg".split())
 BOILERPLATE_TAGS = frozenset("nav header footer aside form menu select button dialog head".split())
 MAIN_TAGS = frozenset(("article", "main"))
-# Words in class or id attributes that mark menus, notices, adverts and comments.
+# Elements that hold the page or its text; their names say how it is laid out, not what it is.
+WHOLE_TAGS = frozenset(("html", "body", *MAIN_TAGS))
+# Names in class, id or role attributes that mark menus, notices, adverts and comments.
 BOILERPLATE_NAMES = frozenset(
     "ad ads advert advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies footer "
     "header menu nav navbar navigation newsletter notice popup promo related share sharing sidebar social "
     "sponsor sponsored subscribe widget".split()
 )
+# Words that such a name may have besides: site-footer is a footer, but has-sidebar is no sidebar.
+PLACE_NAMES = frozenset(
+    "area bar block body bottom box container content group inner item left link links list main outer page panel post primary "
+    "right secondary section site text title top wrap wrapper".split()
+)
 STOP_WORDS = frozenset(
     "a an and are as at be but by for from has have he in is it not of on or she that the their they this to was "
     "were which will with you au aux ce dans de des du elle en est et il la le les ne pas pour que qui se sur un une "
@@ -65,6 +72,15 @@ class TextBlock(NamedTuple):
     section: int  # number of the article or main element around the block; 0: none
 
 
+def names_boilerplate(attributes: str) -> bool:
+    """Whether a whole class, id or role among the attributes of an element marks boilerplate."""
+    for name in " ".join(x.strip("\"'") for x in NAMES.findall(attributes)).lower().split():
+        parts = set(re.findall(r"[^\W\d_]+", name))
+        if not BOILERPLATE_NAMES.isdisjoint(parts) and parts <= BOILERPLATE_NAMES | PLACE_NAMES:
+            return True
+    return False
+
+
 def text_blocks(page: str) -> Iterator[TextBlock]:
     """Blocks of a page that hold text, with decoded character references and single spaces."""
     stack: list[tuple[str, bool, int]] = []  # open elements: tag, boilerplate, section
@@ -121,12 +137,13 @@ def text_blocks(page: str) -> Iterator[TextBlock]:
             if tag in ("p", "li", "dt", "dd", "tr", "td", "th", "option") and stack and stack[-1][0] == tag:
                 stack.pop()  # its end tag was left out
             _, boilerplate, section = stack[-1] if stack else ("", False, 0)
-            names = re.findall(r"[a-z]+", " ".join(NAMES.findall(mark["rest"])).lower()) if named else ()
             if tag in MAIN_TAGS and not boilerplate:
                 sections += 1
                 section = sections
             inside_main = section and tag == "header"  # an article's own heading
-            boilerplate |= (tag in BOILERPLATE_TAGS and not inside_main) or not BOILERPLATE_NAMES.isdisjoint(names)
+            boilerplate |= (tag in BOILERPLATE_TAGS and not inside_main) or (
+                bool(named) and tag not in WHOLE_TAGS and names_boilerplate(mark["rest"])
+            )
             stack.append((tag, boilerplate, section))
     yield from block()
 

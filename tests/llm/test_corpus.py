@@ -147,6 +147,15 @@ def test_main_text():
     assert html_text.main_text(None) == html_text.main_text("") == ""
 
 
+def test_layout_names_do_not_hide_the_text():
+    # Made-up pages whose class names mention a sidebar or comments that the elements are not.
+    text = "The first of the lines, and it is long enough to be told by its words."
+    for tag, name in (("body", "has-sidebar"), ("body", "sidebar"), ("article", "no-comments"), ("main", "header"), ("div", "page with-sidebar")):
+        assert html_text.main_text(f'<{tag} class="{name}"><p>{text}</p></{tag}>') == text
+    for name in ("ad", "wide site-footer", "cookie-notice", "comment-12"):
+        assert html_text.main_text(f'<body><p>{text}</p><div class="{name}"><p>{text}</p></div></body>') == text
+
+
 def test_toxicity_learns_words_but_not_groups(spark):
     # Made-up sentences: an insult makes them toxic; one group is named more often in toxic ones.
     rows = [(i, f"{'women' if i % 5 else 'men'} say word{i % 17} {'zorg' if i % 3 == 0 else 'fine'}", int(i % 3 == 0)) for i in range(600)]
