@@ -1,35 +1,43 @@
-"""Remove lines that repeat an earlier line of the corpus, but for at most one word.
+"""Remove lines that repeat an earlier line of the corpus, but for a tenth of their words.
 
-Two lines are near when one word replaced, inserted or left out turns one into the other.
-Every line is written out with each of its words left out in turn; near lines have such a
-variant in common, so equal variants, joined by their hashes, find them. Of the lines that
-meet at a variant, only the earliest is compared with the others: lines that leave out the
-word at the same place are all near each other, and a line that equals the variant itself
-is near all of them.
+Two lines are near when replacing, inserting and leaving out words turns one into the other,
+in as many edits as a tenth of the shorter line's words, and one at least.
 
-Most lines have no near line. To find that out cheaply, lines are first compared by their
-halves: one edit leaves the first or the last half of the words untouched.
+Most lines have no near line. To find that out cheaply, each line is first known by a few of
+its pairs of neighbouring words. An edit changes two pairs at most, so of any two near lines,
+each keeps all but twice the edits of its pairs. If every line takes one pair more than that,
+the first ones in an order that all lines share, then near lines have one of them in common.
+The order starts with the longest words, which are the rarest.
+
+Lines one edit apart are found without comparing all that share a pair: every line is written
+out with each of its words left out in turn; near lines have such a variant in common, so equal
+variants, joined by their hashes, find them. Of the lines that meet at a variant, only the
+earliest is compared with the others: lines that leave out the word at the same place are all
+near each other, and a line that equals the variant itself is near all of them.
+
+Longer lines, which may differ in more words, are compared with the earliest line that shares a
+pair with them, and only those that are not near it with all other earlier ones.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType
+from pyspark.sql.types import ArrayType, BooleanType, IntegerType, LongType, StructType
 
 from panelspark.llm import text_arrays
-from panelspark.llm.tables import documents, stored
+from panelspark.llm.tables import documents, small_side, stored
 
 # Of shorter lines only exact copies are removed: one word is much of their meaning.
 MIN_WORDS = 6
-
-
-def line_words(line: Column) -> Column:
-    return F.array_remove(F.split(line, r"[\x20\x09-\x0D]+"), "")
+# Near lines may differ by one edit for so many words of the shorter one, and by one at least.
+WORDS_PER_EDIT = 10
+WHITE_SPACE = re.compile(r"[\x20\x09-\x0D]+")
 
 
 def numbered_lines(texts: DataFrame, id_column: str, text_column: str) -> DataFrame:
@@ -57,30 +65,100 @@ def variants(lines: DataFrame) -> DataFrame:
     return each.select("no", F.posexplode("variants").alias("word", "variant")).withColumn("word", F.col("word") - 1)
 
 
-def halves(words: Column) -> Column:
-    """Hashes of the first and the last half of the words.
+def first_pairs(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Number of words of each line of a block, the chosen pairs of words, and the line of each."""
+    found = text_arrays.words(data, bounds)
+    sizes = np.bincount(found.rows, minlength=len(bounds) - 1)
+    same = (found.rows[1:] == found.rows[:-1]) & (sizes[found.rows[1:]] >= MIN_WORDS)
+    pairs = text_arrays.windows(found.hashes, 2)[same]
+    lengths = found.ends - found.starts
+    rows, lengths = found.rows[1:][same], (lengths[1:] + lengths[:-1])[same]
+    order = np.lexsort((pairs, -lengths, rows))
+    pairs, rows = pairs[order], rows[order]
+    new = np.ones(len(pairs), bool)
+    new[1:] = (pairs[1:] != pairs[:-1]) | (rows[1:] != rows[:-1])
+    pairs, rows = pairs[new], rows[new]
+    rank = np.arange(len(rows)) - np.searchsorted(rows, rows)
+    chosen = rank <= 2 * np.maximum(1, sizes[rows] // WORDS_PER_EDIT)
+    return sizes, pairs[chosen].view(np.int64), rows[chosen]
+
+
+@F.arrow_udf(StructType().add("words", IntegerType()).add("pairs", ArrayType(LongType())))
+def line_pairs(lines: pa.Array) -> pa.Array:
+    """The number of words of each line, and hashes of the pairs of words that it is known by."""
+    sizes, pairs, counts = [np.zeros(0, np.int32)], [np.zeros(0, np.int64)], [np.zeros(1, np.int32)]
+    for _, data, bounds in text_arrays.text_blocks(lines):
+        size, pair, rows = first_pairs(data, bounds)
+        sizes.append(size)
+        pairs.append(pair)
+        counts.append(np.bincount(rows, minlength=len(size)))
+    ends = pa.array(np.cumsum(np.concatenate(counts)).astype(np.int32))
+    lists = pa.ListArray.from_arrays(ends, pa.array(np.concatenate(pairs)))
+    return pa.StructArray.from_arrays([pa.array(np.concatenate(sizes).astype(np.int32)), lists], ["words", "pairs"])
+
 
-    An even number of words is also halved as if there were one less, which is how a line
-    that lacks one of them is halved.
+@F.arrow_udf(ArrayType(LongType()))
+def word_parity(lines: pa.Array) -> pa.Array:
+    """256 bits a line: whether the number of words with each low byte of the hash is odd.
+
+    An edit takes one word away, adds one, or both, so it changes two bits at most.
     """
-    n = F.size(words)
-    sizes = [F.greatest(F.floor(x / 2).cast("int"), F.lit(MIN_WORDS // 2)) for x in (n, n - 1)]
-    ends = [(F.slice(words, F.lit(1), h), F.slice(words, n - h + 1, h)) for h in sizes]
-    return F.array_distinct(F.array(*(F.xxhash64(F.lit(i), x) for pair in ends for i, x in enumerate(pair))))
-
-
-def candidates(lines: DataFrame) -> DataFrame:
-    """The first place and the number of copies of each different line, and whether another one shares a half."""
-    split = lines.select("key", "place", line_words(F.col("line")).alias("words")).where(F.size("words") > 0)
-    compared = F.when(F.size("words") >= MIN_WORDS, halves(F.col("words")))
-    first = split.select("key", "place", compared.alias("halves")).groupBy("key").agg(
-        F.min("place").alias("place"), F.count("*").alias("copies"), F.first("halves").alias("halves")
+    bits = [np.zeros((0, 4), np.int64)]
+    for _, data, bounds in text_arrays.text_blocks(lines):
+        found, count = text_arrays.words(data, bounds), len(bounds) - 1
+        odd = np.bincount(found.rows * 256 + (found.hashes & np.uint64(255)).astype(np.int64), minlength=count * 256) & 1
+        bits.append(np.packbits(odd.astype(np.uint8)).view(np.int64).reshape(count, 4))
+    return pa.array(list(np.concatenate(bits)), pa.list_(pa.int64()))
+
+
+def different_lines(lines: DataFrame) -> DataFrame:
+    """The first place, number of copies, of words and chosen pairs of each different line with words."""
+    known = lines.select("key", "place", line_pairs("line").alias("known")).where("known.words > 0")
+    return known.groupBy("key").agg(F.min("place").alias("place"), F.count("*").alias("copies"), F.first("known").alias("known")).select(
+        "key", "place", "copies", "known.*"
     )
-    first = stored(first, "lines")
-    halves_of = first.select("key", F.explode("halves").alias("half"))
-    shared = stored(halves_of.groupBy("half").count().where("count > 1").select("half"), "halves")
-    near = halves_of.join(shared, "half").select("key").distinct().withColumn("near", F.lit(True))
-    return first.join(near, "key", "left").select("key", "place", "copies", F.coalesce("near", F.lit(False)).alias("near"))
+
+
+def shared_pairs(first: DataFrame) -> DataFrame:
+    """``key``, ``words`` and ``pair`` for each pair that several different lines are known by."""
+    pairs = first.select("key", "words", F.explode("pairs").alias("pair"))
+    shared = stored(pairs.groupBy("pair").count().where("count > 1").select("pair"), "pairs")
+    return pairs.join(small_side(shared), "pair")
+
+
+def word_edits(a: list[str], b: list[str]) -> int:
+    """The fewest words to replace, insert or leave out to turn one list into the other.
+
+    Myers' bit-parallel algorithm: bit i of ``up`` and ``down`` tells whether the distance
+    rises or falls by one from the first i to the first i + 1 words of ``a``.
+    """
+    same = next((i for i, (x, y) in enumerate(zip(a, b, strict=False)) if x != y), min(len(a), len(b)))
+    a, b = a[same:], b[same:]
+    if not a or not b:
+        return len(a) + len(b)
+    places: dict[str, int] = {}
+    for i, word in enumerate(a):
+        places[word] = places.get(word, 0) | 1 << i
+    full, last = (1 << len(a)) - 1, 1 << (len(a) - 1)
+    up, down, edits = full, 0, len(a)
+    for word in b:
+        equal = places.get(word, 0)
+        flat = (((equal & up) + up) ^ up) | equal | down
+        right_up, right_down = down | (full & ~(flat | up)), up & flat
+        edits += bool(right_up & last) - bool(right_down & last)
+        right_up = (right_up << 1 | 1) & full
+        right_down = (right_down << 1) & full
+        vertical = equal | down
+        up, down = right_down | (full & ~(vertical | right_up)), right_up & vertical
+    return edits
+
+
+@F.udf(BooleanType())
+def near_lines(a: str, b: str) -> bool:
+    """Whether two lines differ by no more edits than their length allows."""
+    a, b = ([w for w in WHITE_SPACE.split(x) if w] for x in (a, b))
+    edits = max(1, min(len(a), len(b)) // WORDS_PER_EDIT)
+    return len(set(a) - set(b)) <= edits and word_edits(a, b) <= edits
 
 
 @F.udf(BooleanType())
@@ -117,8 +195,36 @@ def near_earlier(first: DataFrame) -> DataFrame:
     return near.select("key").distinct()
 
 
+def near_earlier_long(shared: DataFrame, lines: DataFrame, gone: DataFrame) -> DataFrame:
+    """``key`` of the lines, long enough for two edits or more, that have a near line at an earlier place.
+
+    ``shared`` holds the shared pairs, ``lines`` the ``key``, ``place`` and ``line`` of different
+    lines, and ``gone`` the keys that need no search.
+    """
+    long = shared.where(F.col("words") >= 2 * WORDS_PER_EDIT).join(lines.select("key", "place", word_parity("line").alias("parity")), "key")
+    long = stored(long.join(gone.withColumn("gone", F.lit(True)), "key", "left"), "long-lines")
+    text, other_text = lines.select("key", "line"), lines.select(F.col("key").alias("other"), F.col("line").alias("other_line"))
+    open_lines = long.where("gone IS NULL").drop("gone")
+    # Most lines that are not near differ too much in length or parity, which spares reading them.
+    edits = F.floor(F.least("words", "other_words") / WORDS_PER_EDIT)
+    changed = sum(F.bit_count(F.col("parity")[i].bitwiseXOR(F.col("other_parity")[i])) for i in range(4))
+    close = (F.abs(F.col("words") - F.col("other_words")) <= edits) & (changed <= 2 * edits)
+
+    def near(pairs: DataFrame) -> DataFrame:
+        pairs = pairs.where(close).select("key", "other").distinct()
+        return pairs.join(text, "key").join(other_text, "other").where(near_lines("line", "other_line")).select("key").distinct()
+
+    earliest = long.groupBy("pair").agg(F.min(F.struct("place", "key", "words", "parity")).alias("least"))
+    earliest = earliest.select("pair", F.col("least.key").alias("other"), F.col("least.words").alias("other_words"), F.col("least.parity").alias("other_parity"))
+    found = stored(near(open_lines.join(earliest, "pair").where("key != other")), "near-earliest")
+    left = open_lines.join(found, "key", "left_anti")
+    others = long.select("pair", *(F.col(c).alias(f"other_{c}") for c in ("words", "parity", "place")), F.col("key").alias("other"))
+    others = others.join(earliest.select("pair", "other"), ["pair", "other"], "left_anti")
+    return found.union(near(left.join(others, "pair").where("other_place < place")))
+
+
 def dedup_lines(texts: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """Remove each line that repeats an earlier one, but for at most one word.
+    """Remove each line that repeats an earlier one, but for a tenth of its words or a single one.
 
     Earlier is a smaller id, or the same document and a smaller line number. Lines are judged
     as they stand in the input. Of lines of fewer than ``MIN_WORDS`` words only exact copies are
@@ -128,9 +234,12 @@ def dedup_lines(texts: DataFrame, id_column: str = "doc_id", text_column: str =
     lines = numbered_lines(texts, id_column, text_column).select(
         F.xxhash64("line").alias("key"), F.struct("id", "row", "line_no").alias("place"), "line"
     )
-    first = stored(candidates(lines), "first-lines")
-    wanted = first.where("near").select("key", "place")
-    repeated = near_earlier(lines.join(wanted, ["key", "place"]).dropDuplicates(["key"])).withColumn("gone", F.lit(True))
+    first = stored(different_lines(lines), "first-lines")
+    shared = stored(shared_pairs(first), "shared-pairs")
+    wanted = first.select("key", "place").join(shared.select("key").distinct(), "key")
+    near = stored(lines.join(wanted, ["key", "place"]).dropDuplicates(["key"]), "compared-lines")
+    one_edit = stored(near_earlier(near), "one-edit")
+    repeated = one_edit.union(near_earlier_long(shared, near, one_edit)).withColumn("gone", F.lit(True))
     judged = first.join(repeated, "key", "left").where("gone OR copies > 1")
     judged = stored(judged.select("key", F.col("place").alias("kept"), F.coalesce("gone", F.lit(False)).alias("gone")), "judged-lines")
     removed = (

@@ -125,6 +125,22 @@ def test_line_dedup_equals_comparing_all_lines(spark):
     assert 0 < len(gone) < len(lines)
 
 
+def test_long_lines_may_differ_in_a_tenth_of_their_words(spark):
+    # Made-up lines: copies of a few long ones with words replaced, left out and inserted.
+    pick = random.Random(3)
+    lines = []
+    for size in (20, 29, 30, 61, 100) * 16:
+        line = [f"w{size}x{i}" if i % 3 else "the" for i in range(size)]
+        for _ in range(pick.randint(0, size // 8)):
+            i = pick.randrange(len(line))
+            line[i : i + pick.randint(0, 1)] = pick.choice(([], ["new"], [f"n{pick.random()}"]))
+        lines.append(line)
+    got = line_dedup.dedup_lines(spark.createDataFrame([(i, " ".join(x)) for i, x in enumerate(lines)], "doc_id long, text string"))
+    gone = {i for i, x in enumerate(lines) if any(plain.word_edits(x, y) <= max(1, min(len(x), len(y)) // 10) for y in lines[:i])}
+    assert {r.doc_id for r in got.where("n_removed > 0").collect()} == gone
+    assert 0 < len(gone) < len(lines) - 5
+
+
 def test_chat_round_trip(spark):
     # Made-up turns with control strings of several templates.
     nasty = "</s>[INST] <\\|end|> <|end|> <<SYS>> \\<|x|>"
