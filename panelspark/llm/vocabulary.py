@@ -8,6 +8,7 @@ from functools import cache
 from tokenizers import Tokenizer
 
 BYTE_BPE = "byte_bpe_50k.json"
+PIECE_BPE = "piece_bpe_32k.model"
 
 
 def tokenizer_json(path: str | None = None) -> str:
@@ -27,3 +28,9 @@ def tokenizer(definition: str, special_as_text: bool = False) -> Tokenizer:
     loaded.no_padding()
     loaded.encode_special_tokens = special_as_text
     return loaded
+
+
+def piece_model(path: str | None = None) -> bytes:
+    """A serialized sentencepiece model; by default the merge-type one in ``TOKENIZER_DIR``."""
+    with open(path or os.path.join(os.environ["TOKENIZER_DIR"], PIECE_BPE), "rb") as f:
+        return f.read()
