@@ -108,3 +108,28 @@ def word_edits(a, b):
         for j, y in enumerate(b, 1):
             before, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, before + (x != y))
     return row[-1]
+
+
+def merkle(rows, fanout=16):
+    """By source and place: subroot, root and the digests of each leaf's proof; ``rows`` has (source, doc_id, leaf)."""
+
+    def climb(level):
+        """The root of a list of digests, and for each of them its siblings on every level."""
+        near = [[] for _ in level]
+        place = list(range(len(level)))
+        while len(level) > 1:
+            for i, p in enumerate(place):
+                start = p - p % fanout
+                near[i] += level[start:p] + level[p + 1 : start + fanout]
+                place[i] = p // fanout
+            level = [sha("".join(level[i : i + fanout])) for i in range(0, len(level), fanout)]
+        return level[0], near
+
+    sources = sorted({s for s, _, _ in rows}, key=lambda s: (s is not None, (s or "").encode()))
+    leaves = {s: sorted((i, leaf) for t, i, leaf in rows if t == s) for s in sources}
+    trees = {s: climb([leaf for _, leaf in leaves[s]]) for s in sources}
+    root, above = climb([trees[s][0] for s in sources])
+    return sorted(
+        (i, leaf, trees[s][0], root, sha("".join(near + above[k])))
+        for k, s in enumerate(sources) for (i, leaf), near in zip(leaves[s], trees[s][1], strict=True)
+    )
