@@ -9,7 +9,6 @@ where they occur, once in each block of rows. Decoding looks ids up in the table
 
 from __future__ import annotations
 
-import hashlib
 from collections import Counter
 from collections.abc import Iterator
 from itertools import chain
@@ -21,23 +20,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
 from panelspark.llm.tables import documents
-from panelspark.llm.vocabulary import tokenizer, tokenizer_json
+from panelspark.llm.vocabulary import BYTE_BPE_WORD, byte_chars, tokenizer, tokenizer_json
 
 TABLE_WORDS = 50_000
 MAX_WORD_CHARS = 64
-# The split that byte-level BPE tokenizers of this family are defined with.
-WORD = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
+WORD = regex.compile(BYTE_BPE_WORD)
 # Rows of a batch that are worked on at a time.
 ROWS = 256
 
 
-def byte_chars() -> dict[str, int]:
-    """The printable character that stands for each byte in the vocabulary, to the byte."""
-    shown = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-    hidden = [b for b in range(256) if b not in set(shown)]
-    return {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(hidden)}
-
-
 class Codec:
     """Encodes and decodes with one tokenizer definition and a table of known words."""
 

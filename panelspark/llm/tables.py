@@ -33,3 +33,18 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 def small_side(table: DataFrame) -> DataFrame:
     """A stored table of short rows, marked for broadcast if it has few enough of them."""
     return F.broadcast(table) if table.count() <= BROADCAST_ROWS else table
+
+
+def frequent_from(counts: DataFrame, column: str = "n", rows: int = BROADCAST_ROWS) -> int:
+    """The least value of ``column`` from which on ``counts`` has at most ``rows`` rows.
+
+    Found from a histogram of a few hundred classes, so the rows themselves are never gathered.
+    """
+    classes = counts.groupBy(F.floor(16 * F.log2(column)).alias("class")).agg(F.count("*").alias("size"), F.min(column).alias("least"))
+    total, least = 0, 1 << 62
+    for size, value in classes.orderBy(F.desc("class")).select("size", "least").collect():
+        total += size
+        if total > rows:
+            break
+        least = value
+    return least

@@ -133,3 +133,31 @@ def merkle(rows, fanout=16):
         (i, leaf, trees[s][0], root, sha("".join(near + above[k])))
         for k, s in enumerate(sources) for (i, leaf), near in zip(leaves[s], trees[s][1], strict=True)
     )
+
+
+def alignment(tokens):
+    """By text: the counts, groups, links that are the best of their second id, and sum of counts.
+
+    ``tokens`` has, for each text, two lists of (id, bytes), or None.
+    """
+    overlaps, groups = [], []
+    for both in tokens:
+        spans = []
+        for side in both or ([], []):
+            ends = [sum(len(x) for _, x in side[: i + 1]) for i in range(len(side))]
+            spans.append([(i, end - len(x), end) for (i, x), end in zip(side, ends, strict=True)])
+        a, b = spans
+        overlaps.append([(i, j) for i, s, e in a for j, u, v in b if s < v and u < e])
+        start, text = 0, []
+        for end in sorted({e for *_, e in a} & {e for *_, e in b}):
+            text.append("|".join(",".join(str(i) for i, s, _ in side if start <= s < end) for side in spans))
+            start = end
+        groups.append(text)
+    counts = Counter(x for links in overlaps for x in links)
+    most = defaultdict(int)
+    for (_, j), n in counts.items():
+        most[j] = max(most[j], n)
+    return [
+        (*map(len, both or ((), ())), len(text), len(links), sum(counts[x] == most[x[1]] for x in links), sum(counts[x] for x in links), ";".join(text))
+        for both, text, links in zip(tokens, groups, overlaps, strict=True)
+    ]
