@@ -9,7 +9,7 @@ Python in the loop:
    (UTF-16LE without a mark), valid UTF-8, else Latin-1 (which decodes any bytes);
 2. text via ``decode`` and the header line;
 3. delimiter from the header: a tab when it holds three or more, a comma when it
-   holds any, else the most frequent of semicolon, pipe and tab;
+   separates fields, else the most frequent of semicolon, pipe and tab;
 4. records and fields with quote-aware regular expressions: a double-quoted field may
    hold delimiters, line breaks and doubled quotes; blank lines are skipped.
 
@@ -90,12 +90,12 @@ def first_line(text: Column) -> Column:
 def detect_delimiter(header: Column) -> Column:
     """Field separator decided from the header line."""
     tabs = F.regexp_count(header, F.lit("\t"))
-    commas = F.regexp_count(header, F.lit(","))
+    comma_fields = F.regexp_count(F.concat(F.lit(","), header), F.lit(_split_pattern(",")))
     semis = F.regexp_count(header, F.lit(";"))
     pipes = F.regexp_count(header, F.lit(r"\|"))
     return (
         F.when(tabs >= 3, F.lit("\t"))
-        .when(commas > 0, F.lit(","))
+        .when(comma_fields > 1, F.lit(","))
         .when((semis > 0) & (semis >= pipes) & (semis >= tabs), F.lit(";"))
         .when((pipes > 0) & (pipes >= tabs), F.lit("|"))
         .when(tabs > 0, F.lit("\t"))
@@ -104,9 +104,8 @@ def detect_delimiter(header: Column) -> Column:
 
 
 def _field_pattern(delimiter: str) -> str:
-    d = re.escape(delimiter)
-    quoted = r'"(?:[^"]|"")*+"'
-    return rf"(?:{quoted}(?={d}|\r|\n|$)|[^{d}\r\n]*+)"
+    rest = rf"[^{re.escape(delimiter)}\r\n]*+"
+    return rf'(?:"(?:[^"]|"")*+"{rest}|{rest})'
 
 
 def _record_pattern(delimiter: str) -> str:
@@ -132,9 +131,10 @@ def split_records(text: Column, delimiter: Column) -> Column:
 
 
 def unquote(field: Column) -> Column:
-    """Remove surrounding double quotes and undouble inner quotes."""
-    inner = F.regexp_replace(F.regexp_extract(field, r'(?s)^"(.*)"$', 1), '""', '"')
-    return F.when(field.rlike(r'(?s)^".*"$'), inner).otherwise(field)
+    """Remove the double quotes around a field's text, undouble those in it, and keep what follows."""
+    quoted = r'(?s)^"((?:[^"]|"")*+)"(.*)$'
+    inner = F.regexp_replace(F.regexp_extract(field, quoted, 1), '""', '"')
+    return F.when(field.rlike(quoted), F.concat(inner, F.regexp_extract(field, quoted, 2))).otherwise(field)
 
 
 def split_fields(record: Column, delimiter: Column) -> Column:

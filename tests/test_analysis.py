@@ -60,6 +60,28 @@ def test_undefined_cases(spark):
     assert constant["label"] == "t: r=nan, p=nan, n=3"
 
 
+def test_values_that_differ_by_rounding_are_constant(spark):
+    # The mean of three times 0.1 is not 0.1 itself.
+    mean = (0.1 + 0.1 + 0.1) / 3
+    assert mean != 0.1
+    for pairs in ([(1, 0.1), (2, mean), (4, 0.1)], [(0.1, 1), (mean, 2), (0.1, 4)]):
+        row = run_tests(spark, pairs)
+        assert (row["r"], row["p"], row["n"]) == (None, None, 3)
+    # Only rows with both values tell whether one is constant.
+    assert run_tests(spark, [(1, 1), (1, 2), (5, None)])["r"] is None
+
+
+def test_erosion_tables_of_a_worked_example(spark):
+    # Made-up panel rows: two states with erosion in 2002, one of them with both crops, and one row without.
+    rows = [
+        (2002, "Iowa", "corn", 30.0, 5.0), (2002, "Iowa", "soybeans", 9.0, 5.0), (2002, "Ohio", "corn", 30.0, 2.0),
+        (2003, "Iowa", "corn", 40.0, None), (2007, "Ohio", "soybeans", 1.0, 3.0), (2007, "Ohio", "corn", None, 3.0), (1999, "Ohio", "corn", 7.0, 9.0),
+    ]
+    table = spark.createDataFrame(rows, f"year int, state string, crop string, ir_pct double, {analysis.EROSION} double")
+    assert rows_of(analysis.erosion_by_year(table)) == [(2002, 4.0), (2007, 3.0)]
+    assert rows_of(analysis.corn_survey_trajectory(table)) == [(2002, 30.0, 3.5), (2007, None, 3.0)]
+
+
 def test_r_is_symmetric_and_p_in_range(spark):
     pairs = [(i, (i * 7919) % 13) for i in range(30)]
     a = run_tests(spark, pairs)
@@ -102,6 +124,11 @@ def test_eager_collapse_equals_collapse_of_the_panel(spark, inputs):
     assert_same_rows(rows_of(eager), rows_of(direct))
 
 
+def test_the_collapsed_panel_never_reads_the_paired_table(spark, inputs):
+    files = pipeline.collapsed_from_staged(inputs).inputFiles()
+    assert files and not any("/acreage_yield/" in f for f in files)
+
+
 def test_collapse_is_idempotent_and_keys_are_unique(spark, inputs):
     once = pipeline.collapsed_from_staged(inputs)
     assert once.count() == once.select(*rules.KEY).distinct().count()

@@ -6,6 +6,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from panelspark.plans import jobs
 from panelspark.plans.ingest import (
     clean_erosion,
     erosion_cells,
@@ -207,3 +208,21 @@ def test_survey_files_are_utf8_or_utf16(spark):
     with pytest.raises(Exception, match="neither UTF-8 nor UTF-16"):
         latin = spark.createDataFrame([("c", "é".encode("latin-1"))], "path string, content binary")
         latin.select(landing.survey_encoding(F.col("content"))).collect()
+
+
+def test_a_quoted_name_does_not_decide_the_delimiter(spark, tmp_path):
+    headers = {
+        '"Value, total";Year;State': (";", ["Value, total", "Year", "State"]),
+        'Year,"Value, total"': (",", ["Year", "Value, total"]),
+        '"a ""b"""|c, d': (",", ['a "b"|c', " d"]),
+        '"a, b"|"c"': ("|", ["a, b", "c"]),
+        "Year": (",", ["Year"]),
+    }
+    files = landing_frame(spark, [(f"landing/nass/{i}.csv", f"{h}\n1\n".encode()) for i, h in enumerate(headers)])
+    files.write.parquet(str(tmp_path / "export_files.parquet"))
+    found = jobs.scan_mixed_delimiter(spark, str(tmp_path)).orderBy("path").collect()
+    assert [(r["delimiter"], r["columns"]) for r in found] == list(headers.values())
+    aliases = {r["path"]: r for r in jobs.resolve_column_aliases(spark, str(tmp_path)).collect()}
+    assert (aliases["landing/nass/0.csv"]["year_column"], aliases["landing/nass/0.csv"]["state_column"]) == ("Year", "State")
+    missing = {r["path"]: r["missing"] for r in jobs.validate_inputs(spark, str(tmp_path)).collect()}
+    assert missing["landing/nass/0.csv"] == ["Value"] and len(missing["landing/nass/4.csv"]) == 2
