@@ -24,12 +24,11 @@ from panelspark.functions.text import (
     normalize_label,
     strip_ws,
     title_case,
-    with_na_as_null,
 )
 
 __all__ = [
     "clean_state", "coerce_number", "collapse_ws", "parse_grammar", "reported_digits", "whole_int", "coerce_year", "crop_from_column_name",
     "crop_from_keywords", "erosion_year", "erosion_year_number", "in_period",
     "is_national", "na_to_null", "normalize_label", "parse_reported_number",
-    "strip_ws", "title_case", "trait_bucket", "with_na_as_null",
+    "strip_ws", "title_case", "trait_bucket",
 ]

@@ -79,11 +79,3 @@ def na_to_null(c: Column | str, tokens: Iterable[str] = rules.NA_TOKENS) -> Colu
     """NULL for an empty cell or an exact missing-value token, else the cell unchanged."""
     col = _col(c)
     return F.when(~col.isin(list(tokens)) & (col != ""), col)
-
-
-def with_na_as_null(df, columns: Iterable[str] | None = None, tokens: Iterable[str] = rules.NA_TOKENS):
-    """Apply :func:`na_to_null` to the given string columns (all by default)."""
-    names = list(columns) if columns is not None else [
-        f.name for f in df.schema.fields if f.dataType.simpleString() == "string"
-    ]
-    return df.withColumns({n: na_to_null(n, tokens) for n in names})

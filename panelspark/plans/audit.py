@@ -31,7 +31,7 @@ from panelspark.functions.numbers import without_point_zero
 from panelspark.plans import ingest
 from panelspark.sources import landing
 
-SUPPRESSED = ("(D)", "(Z)", "D", "Z")
+SUPPRESSED = tuple(code for code in rules.SUPPRESSION_CODES if code)
 
 
 def _judged(

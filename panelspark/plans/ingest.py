@@ -193,7 +193,7 @@ def survey_columns(columns: Sequence[str], what: str = "survey export") -> tuple
 
 def standardize_survey(
     survey: DataFrame,
-    crop: str,
+    crop: str | Column,
     metric: str,
     file_name: str | None = None,
     factor: float = rules.ACRES_TO_HECTARES,
@@ -201,7 +201,8 @@ def standardize_survey(
     """One survey export to typed (year, state, crop, measure, converted measure) rows.
 
     ``metric`` 'area' gives acres_harvested and hectares; 'yield' gives
-    yield_bu_per_acre and yield_bu_per_ha. No year filter and no deduplication.
+    yield_bu_per_acre and yield_bu_per_ha. ``crop`` is a name, or a column of the export that
+    tells it. No year filter and no deduplication.
     """
     if metric not in ("area", "yield"):
         raise ValueError("metric must be 'area' or 'yield'")
@@ -211,15 +212,17 @@ def standardize_survey(
         strip_ws(year_col).alias("year_text"),
         collapse_ws(na_to_null(state_col)).alias("state_text"),
         reported_digits(na_to_null(value_col)).alias("value_text"),
+        F.lit(crop).alias("crop"),
     )
     parsed = texts.select(
         parse_grammar(F.col("year_text")).alias("year_number"),
         title_case(F.col("state_text")).alias("state"),
         parse_grammar(F.col("value_text")).alias("value"),
+        "crop",
     )
     # A one-element generator keeps the filter on plain columns (see ingest_pesticides).
     typed = parsed.select(F.inline(F.array(F.struct(
-        whole_int("year_number").alias("year"), F.col("state"), F.lit(crop).alias("crop"), F.col("value"),
+        whole_int("year_number").alias("year"), F.col("state"), F.col("crop"), F.col("value"),
     )))).where(
         F.col("year").isNotNull() & F.col("value").isNotNull()
         & F.col("state").isNotNull() & (F.col("state") != "")
@@ -242,15 +245,16 @@ def survey_metric_rows(
     year_min: int = rules.YEAR_MIN,
     year_max: int = rules.YEAR_MAX,
 ) -> DataFrame:
-    """The standardized rows of every export of one metric, crops stacked by name, in the period."""
-    parts = [
-        standardize_survey(survey, crop, m, file_name=f)
-        for f, crop, m in exports if m == metric
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.where(in_period(F.col("year"), year_min, year_max))
+    """The standardized rows of every export of one metric in the period, in one scan.
+
+    The export that a row comes from tells its crop.
+    """
+    crops = {name: crop for name, crop, of in exports if of == metric}
+    crop = F.lit(None).cast("string")
+    for name, found in crops.items():
+        crop = F.when(F.col("file_name") == name, F.lit(found)).otherwise(crop)
+    rows = standardize_survey(survey.where(F.col("file_name").isin(list(crops))), crop, metric)
+    return rows.where(in_period(F.col("year"), year_min, year_max))
 
 
 def ingest_acreage_yield(
@@ -261,7 +265,7 @@ def ingest_acreage_yield(
 ) -> DataFrame:
     """Area and yield exports joined on (year, state, crop): every pairing of a key's rows.
 
-    Both crops are stacked first and joined once, since crop is part of the key.
+    Each side holds both crops and is read once, since crop is part of the key.
     The year filter is on the join key, so Catalyst applies it to both sides.
     """
     area = survey_metric_rows(survey, "area", exports, year_min, year_max)

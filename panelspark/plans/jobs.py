@@ -8,8 +8,6 @@ sources never share staged tables.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,9 +28,9 @@ from panelspark.operators.reshape import crop_columns
 from panelspark.plans import analysis, audit, coverage, effects, ingest, panel, pipeline, reports, revisions
 from panelspark.sources import landing
 from panelspark.sources.release import preferred_release_rows, release_files
+from panelspark.sources.staging import StagedTables
 from panelspark.sources.tables import LANDING_TABLE, PESTICIDE_TABLE, RawTables, arrival_glob, missing_files, require_files
 from panelspark.sources.workspace import work_dir
-from panelspark.streaming.adoption_releases import merge_releases
 from panelspark.streaming.landing_erosion import run_landing_erosion_stream
 from panelspark.streaming.pesticide_totals import run_pesticide_totals_stream
 
@@ -133,11 +131,22 @@ def filter_national_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     return states.select("state", is_national("state").alias("national"))
 
 
-def _kept(spark: SparkSession, source_dir: str, name: str, table: DataFrame) -> DataFrame:
-    """Store an ingested table in a new folder of its own and return it as stored."""
-    path = f"{work_dir(spark, 'ingested', source_dir)}/{name}/{uuid.uuid4().hex}"
-    table.write.parquet(path)
-    return spark.read.schema(table.schema).parquet(path)
+def _ingested(spark: SparkSession, source_dir: str, name: str, job: str = "ingested") -> StagedTables:
+    return StagedTables(spark, f"{work_dir(spark, job, source_dir)}/{name}", [name])
+
+
+def _kept(spark: SparkSession, source_dir: str, name: str, table: DataFrame, job: str = "ingested") -> DataFrame:
+    """Store a job's table under its name and return it as stored; earlier ones stay for their readers."""
+    build = _ingested(spark, source_dir, name, job).write_all({name: table})
+    return spark.read.schema(table.schema).parquet(build.paths[name])
+
+
+def ingested_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
+    """The table ``name`` (``gmo_adoption``, ``pesticides_le``, ...) as its own ingest last stored it."""
+    build = _ingested(spark, source_dir, name).committed()
+    if build is None:
+        raise FileNotFoundError(f"{name} has not been ingested from {source_dir}")
+    return build.read(spark)[name]
 
 
 # --- ingests ------------------------------------------------------------------------------
@@ -150,13 +159,13 @@ def scan_preferred_release(spark: SparkSession, source_dir: str) -> DataFrame:
 def ingest_adoption(spark: SparkSession, source_dir: str) -> DataFrame:
     """National HT and IR shares per (year, crop) from the chosen release."""
     rows = preferred_release_rows(_raw(spark, source_dir).adoption())
-    return _kept(spark, source_dir, "adoption", ingest.ingest_adoption(rows))
+    return _kept(spark, source_dir, "gmo_adoption", ingest.ingest_adoption(rows))
 
 
 def ingest_pesticides(spark: SparkSession, source_dir: str) -> DataFrame:
     """Typed pesticide use per state, compound, year and panel crop."""
     rows = ingest.ingest_pesticides(_raw(spark, source_dir).pesticides())
-    return _kept(spark, source_dir, "pesticides", rows)
+    return _kept(spark, source_dir, "pesticides_le", rows)
 
 
 def pesticide_totals(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -311,9 +320,9 @@ def ingest_all(spark: SparkSession, source_dir: str) -> DataFrame:
     return pipeline.ingest_all(_raw(spark, source_dir), _staging_dir(spark, source_dir))
 
 
-def reuse_staged_tables(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Reuse the staged tables when all four are complete, else rebuild all four."""
-    return pipeline.reuse_staged_tables(_raw(spark, source_dir), _staging_dir(spark, source_dir))
+def reuse_staged_tables(spark: SparkSession, source_dir: str, refresh: bool = False) -> DataFrame:
+    """Reuse the staged tables when all four are complete, else, or to ``refresh``, rebuild all four."""
+    return pipeline.reuse_staged_tables(_raw(spark, source_dir), _staging_dir(spark, source_dir), refresh)
 
 
 def build_panel(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -384,12 +393,15 @@ def adoption_intensity_pairs(spark: SparkSession, source_dir: str) -> DataFrame:
     return analysis.adoption_intensity_pairs(_trend(spark, source_dir))
 
 
-def sink_csv(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Export the staged tables and both panels as CSV folders: (table_name, row_count)."""
+def sink_csv(spark: SparkSession, source_dir: str, folder: str | None = None) -> DataFrame:
+    """Export the staged tables and both panels as CSV folders: (table_name, row_count).
+
+    They go to ``folder``, by default one below the session's checkpoint folder.
+    """
     inputs = _inputs(spark, source_dir)
     return pipeline.export_all(
         spark, inputs, pipeline.panel_from_staged(inputs), pipeline.collapsed_from_staged(inputs),
-        work_dir(spark, "exports", source_dir),
+        folder or work_dir(spark, "exports", source_dir),
     )
 
 
@@ -414,9 +426,9 @@ def landing_erosion_stream(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def adoption_release_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Adoption shares merged release by release; each key keeps its latest release."""
-    folder = work_dir(spark, "adoption_releases", source_dir)
-    return merge_releases(spark, _raw(spark, source_dir).adoption(), folder)
+    """Adoption shares of all releases merged in name order; each key keeps its latest release."""
+    merged = revisions.latest_releases(_raw(spark, source_dir).adoption())
+    return _kept(spark, source_dir, "gmo_adoption", merged, job="adoption_releases")
 
 
 # --- revisions between sources ------------------------------------------------------------

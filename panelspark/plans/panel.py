@@ -2,10 +2,9 @@
 
 ``build_panel`` keeps the panel's defining rule exactly: a key with ``a`` area rows,
 ``y`` yield rows and ``e`` erosion rows has ``a*y*max(e, 1)`` rows. That product can
-grow without bound, so ``collapsed_panel`` computes the collapse without it, by
-aggregating before the erosion join (eager aggregation): each panel measure depends
-on the acreage row or on the erosion row alone, and the erosion fan-out repeats every
-acreage row the same number of times, so the means are unchanged.
+grow without bound, so ``collapsed_panel`` computes the collapse without it: each measure
+depends on the rows of one source alone, and the joins repeat each of them the same number
+of times, so every source is averaged by itself and only one row a key is joined.
 """
 
 from __future__ import annotations
@@ -73,35 +72,33 @@ def collapse_mean(df: DataFrame, key: Sequence[str] = rules.KEY) -> DataFrame:
 
 
 def collapsed_panel(
-    acreage_yield: DataFrame,
+    area: DataFrame,
+    yields: DataFrame,
     adoption: DataFrame,
     erosion: DataFrame,
     totals: DataFrame,
     year_min: int = rules.YEAR_MIN,
     year_max: int = rules.YEAR_MAX,
 ) -> DataFrame:
-    """One row per key, equal to ``collapse_mean(build_panel(...))`` without the fan-out.
+    """One row per key, equal to ``collapse_mean(build_panel(...))`` without pairing any rows.
 
-    Acreage rows get their key's adoption and pesticide total (both unique per key),
-    then are averaged per key; erosion is averaged per (year, state) and joined one
-    to one. Ratios are taken per acreage row before averaging, as in the panel.
+    ``area`` and ``yields`` are the two sides of the acreage table. The mean of the ratios
+    ``total / hectares`` is ``total * mean(1 / hectares)``, with zero hectares skipped, since
+    all rows of a key have the same total. Every average combines before its rows are moved, so
+    a key that holds most rows costs no more than any other.
     """
-    ay = acreage_yield.where(in_period(F.col("year"), year_min, year_max))
-    rows = _derived(
-        ay.join(_adoption_side(adoption), ["year", "crop"], "left")
+    period = in_period(F.col("year"), year_min, year_max)
+    inverse = F.try_divide(F.lit(1.0), F.col("hectares"))
+    per_area = collapse_mean(area.where(period).withColumn("inverse_hectares", inverse))
+    per_yield = collapse_mean(yields.where(period))
+    rows = (
+        per_area.join(per_yield, list(rules.KEY))
+        .join(_adoption_side(adoption), ["year", "crop"], "left")
+        .join(collapse_mean(erosion.select("year", "state", EROSION_MEASURE), ["year", "state"]), ["year", "state"], "left")
         .join(totals.select(*rules.KEY, "pesticide_kg_total"), list(rules.KEY), "left")
     )
-    # Shares and totals are the same in all rows of a key; an average could be off by rounding.
-    shares, sums = _adoption_side(adoption), totals.select(*rules.KEY, "pesticide_kg_total")
-    same = [c for c in (*shares.columns, "pesticide_kg_total") if c not in rules.KEY]
-    per_key = collapse_mean(rows, rules.KEY).drop(*same)
-    per_key = per_key.join(shares, ["year", "crop"], "left").join(sums, list(rules.KEY), "left")
-    erosion_mean = (
-        erosion.where(F.col("year").isNotNull() & F.col("state").isNotNull())
-        .groupBy("year", "state")
-        .agg(F.avg(EROSION_MEASURE).alias(EROSION_MEASURE))
-    )
-    return per_key.join(erosion_mean, ["year", "state"], "left").select(*PANEL_COLUMNS)
+    intensity = F.col("pesticide_kg_total") * F.col("inverse_hectares")
+    return _derived(rows).withColumn("pesticide_kg_per_ha", intensity).select(*PANEL_COLUMNS)
 
 
 def pesticide_intensity_by_key(

@@ -16,25 +16,28 @@ from panelspark.plans import analysis, ingest, panel
 from panelspark.sources.concurrent import run_together
 from panelspark.sources.delimited import export_tables
 from panelspark.sources.release import preferred_release_rows
-from panelspark.sources.staging import StagedTables, ensure_staged
+from panelspark.sources.staging import STAGED_TABLES, StagedTables, ensure_staged, staged_build
 from panelspark.sources.tables import RawTables
 
 
 def staged_frames(raw: RawTables) -> dict[str, DataFrame]:
-    """The four ingests as lazy DataFrames, keyed by staged table name."""
+    """The four ingests and the two sides of the acreage join, as lazy DataFrames by staged name."""
+    survey = raw.survey()
     return {
         "gmo_adoption": ingest.ingest_adoption(preferred_release_rows(raw.adoption())),
         "pesticides_le": ingest.ingest_pesticides(raw.pesticides()),
-        "acreage_yield": ingest.ingest_acreage_yield(raw.survey()),
+        "acreage_yield": ingest.ingest_acreage_yield(survey),
         "erosion": ingest.ingest_erosion(raw.landing()),
+        "survey_area": ingest.survey_metric_rows(survey, "area"),
+        "survey_yield": ingest.survey_metric_rows(survey, "yield"),
     }
 
 
 def ingest_all(raw: RawTables, staging_dir: str) -> DataFrame:
     """Run the four ingests and store them, replacing earlier ones: (table_name, row_count)."""
     staged = StagedTables(raw.spark, staging_dir)
-    counts = staged.write_all(staged_frames(raw))
-    rows = [(t, int(counts[t])) for t in staged.tables]
+    counts = staged.write_all(staged_frames(raw)).counts
+    rows = [(t, int(counts[t])) for t in STAGED_TABLES]
     return raw.spark.createDataFrame(rows, "table_name string, row_count bigint")
 
 
@@ -46,22 +49,20 @@ def reuse_staged_tables(raw: RawTables, staging_dir: str, refresh: bool = False)
 
 def staged_inputs(raw: RawTables, staging_dir: str) -> dict[str, DataFrame]:
     """The staged tables as stored, building them first when any is absent."""
-    staged = StagedTables(raw.spark, staging_dir)
-    ensure_staged(staged, lambda: staged_frames(raw))
-    return {t: staged.read(t) for t in staged.tables}
+    build, _ = staged_build(StagedTables(raw.spark, staging_dir), lambda: staged_frames(raw))
+    return build.read(raw.spark)
 
 
-def _panel_parts(inputs: Mapping[str, DataFrame]) -> tuple[DataFrame, ...]:
-    totals = ingest.pesticide_totals(inputs["pesticides_le"])
-    return inputs["acreage_yield"], inputs["gmo_adoption"], inputs["erosion"], totals
+def _joined_parts(inputs: Mapping[str, DataFrame]) -> tuple[DataFrame, ...]:
+    return inputs["gmo_adoption"], inputs["erosion"], ingest.pesticide_totals(inputs["pesticides_le"])
 
 
 def panel_from_staged(inputs: Mapping[str, DataFrame]) -> DataFrame:
-    return panel.build_panel(*_panel_parts(inputs))
+    return panel.build_panel(inputs["acreage_yield"], *_joined_parts(inputs))
 
 
 def collapsed_from_staged(inputs: Mapping[str, DataFrame]) -> DataFrame:
-    return panel.collapsed_panel(*_panel_parts(inputs))
+    return panel.collapsed_panel(inputs["survey_area"], inputs["survey_yield"], *_joined_parts(inputs))
 
 
 def store(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
@@ -94,7 +95,7 @@ def export_all(
     collapsed: DataFrame, folder: str,
 ) -> DataFrame:
     """Export the staged tables and both panels as CSV folders: (table_name, row_count)."""
-    tables = dict(inputs)
+    tables = {t: inputs[t] for t in STAGED_TABLES}
     tables["panel"] = panel_df
     tables["panel_collapsed"] = collapsed
     return export_tables(spark, tables, folder)

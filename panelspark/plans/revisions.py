@@ -11,9 +11,25 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelspark import rules
-from panelspark.plans.ingest import clean_erosion
+from panelspark.plans.ingest import clean_erosion, ingest_adoption
 from panelspark.sources import landing
-from panelspark.streaming.adoption_releases import release_shares
+
+
+def release_shares(adoption: DataFrame, pattern: str = rules.RELEASE_PATTERN) -> DataFrame:
+    """Every release's national shares per (year, crop), with the release's name."""
+    shares = ingest_adoption(adoption.where(F.col("file_name").rlike(pattern)), per=["file_name"])
+    return shares.select("year", "crop", "ht_pct", "ir_pct", F.col("file_name").alias("release"))
+
+
+def latest_releases(adoption: DataFrame) -> DataFrame:
+    """Per (year, crop), the shares of the last release in name order that has the key, and its name.
+
+    This is what merging one release after another leaves. A release that comes late or is
+    corrected under its old name takes its place in that order.
+    """
+    row = F.struct("ht_pct", "ir_pct", "release")
+    latest = release_shares(adoption).groupBy("year", "crop").agg(F.max_by(row, "release").alias("last"))
+    return latest.select("year", "crop", "last.*")
 
 
 def adoption_release_revisions(adoption: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Running independent Spark actions side by side from one driver."""
+"""Running independent Spark actions side by side from one driver, and counting what they write."""
 
 from __future__ import annotations
 
@@ -6,6 +6,9 @@ from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
+
 T = TypeVar("T")
 
 
@@ -20,3 +23,10 @@ def run_together(tasks: Mapping[str, Callable[[], T]]) -> dict[str, T]:
     with ThreadPoolExecutor(max_workers=len(tasks)) as pool:
         futures = {name: pool.submit(task) for name, task in tasks.items()}
         return {name: future.result() for name, future in futures.items()}
+
+
+def counted_write(df: DataFrame, write: Callable[[DataFrame], None]) -> int:
+    """Pass the frame to ``write``, which must write it once, and return the number of rows written."""
+    seen = Observation()
+    write(df.observe(seen, F.count(F.lit(1)).alias("rows")))
+    return seen.get["rows"]

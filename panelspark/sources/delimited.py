@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from panelspark import rules
-from panelspark.sources.concurrent import run_together
+from panelspark.sources.concurrent import counted_write, run_together
 from panelspark.functions.text import na_to_null
 
 _CSV_WRITE = {
@@ -60,13 +60,11 @@ def export_tables(
 ) -> DataFrame:
     """Write every table as a CSV folder under ``folder``; one (table_name, row_count) each.
 
-    The row count is taken from the files as written, read back with the same options.
-    The tables are written side by side.
+    The rows are counted while they are written, so no export is read again. The tables are
+    written side by side.
     """
     def export(name: str, df: DataFrame) -> int:
-        path = f"{folder.rstrip('/')}/{name}"
-        write_csv(df, path)
-        return read_csv(spark, path, df.schema).count()
+        return counted_write(df, lambda rows: write_csv(rows, f"{folder.rstrip('/')}/{name}"))
 
     counts = run_together({name: (lambda n=name, d=df: export(n, d)) for name, df in tables.items()})
     return spark.createDataFrame(list(counts.items()), _EXPORT_SCHEMA)

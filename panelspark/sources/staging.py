@@ -1,17 +1,18 @@
-"""Staged tables: the four ingest results stored as Parquet, with a completion log.
+"""Staged tables: ingest results stored as Parquet, with a log of completed builds.
 
 Layout under a staging folder::
 
-    <table>/        Parquet, overwritten by every build
+    <table>/<run>/  Parquet, one folder for each build
     commit_log/     append-only Parquet: one 'started' row per build, then one
-                    'committed' row per table once all four are written
-
-A build first appends 'started', then overwrites the four tables, then appends
-the 'committed' rows with their row counts. The staged set counts as present only
-when the latest log entry is a commit and every table folder carries Spark's
-``_SUCCESS`` marker, which the file committer writes last. A build that stops or
-fails part-way therefore leaves every table absent, and the next run rebuilds all
-four, so a half-written table is never read.
+                    'committed' row per table once all of them are written
+
+The staged set counts as present only when the latest log entries are the commit of all
+its tables and every table folder carries Spark's ``_SUCCESS`` marker, which the file
+committer writes last. A build that stops or fails part-way therefore leaves every table
+absent, and the next run rebuilds all of them, so a half-written table is never read.
+
+A job looks the committed build up once and reads all tables from that build, so they
+belong together even if another build is committed meanwhile.
 """
 
 from __future__ import annotations
@@ -19,15 +20,18 @@ from __future__ import annotations
 import time
 import uuid
 from collections.abc import Callable, Mapping
+from typing import NamedTuple
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
 
-from panelspark.sources.concurrent import run_together
+from panelspark.sources.concurrent import counted_write, run_together
 
 STAGED_TABLES = ("gmo_adoption", "pesticides_le", "acreage_yield", "erosion")
+# The two sides of acreage_yield, kept for jobs that need no pairs of their rows.
+SURVEY_SIDES = ("survey_area", "survey_yield")
 
 _LOG_SCHEMA = StructType([
     StructField("seq", LongType(), False),
@@ -44,24 +48,29 @@ _REPORT_SCHEMA = StructType([
 ])
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a file or folder exists, through Spark's own file-system layer."""
+def path_exists(spark: SparkSession, *paths: str) -> bool:
+    """Whether all files or folders exist, through Spark's own file-system layer."""
     try:
-        spark.read.format("text").load(path)
+        spark.read.format("text").load(list(paths))
         return True
     except AnalysisException:
         return False
 
 
-def written_completely(spark: SparkSession, path: str) -> bool:
-    """Whether a Spark write to ``path`` finished (its ``_SUCCESS`` marker exists)."""
-    return path_exists(spark, f"{path.rstrip('/')}/_SUCCESS")
+class Build(NamedTuple):
+    """One committed build: the folder and the row count of each of its tables."""
+
+    paths: dict[str, str]
+    counts: dict[str, int]
+
+    def read(self, spark: SparkSession) -> dict[str, DataFrame]:
+        return {name: spark.read.parquet(path) for name, path in self.paths.items()}
 
 
 class StagedTables:
     """The staged tables of one staging folder."""
 
-    def __init__(self, spark: SparkSession, root: str, tables=STAGED_TABLES):
+    def __init__(self, spark: SparkSession, root: str, tables=STAGED_TABLES + SURVEY_SIDES):
         self.spark = spark
         self.root = root.rstrip("/")
         self.tables = tuple(tables)
@@ -80,54 +89,50 @@ class StagedTables:
         )
 
     def committed_counts(self) -> dict[str, int] | None:
-        """Row counts of the latest build if it committed and all its tables are complete."""
-        run = self._committed()
-        return run and run[1]
-
-    def _committed(self) -> tuple[str, dict[str, int]] | None:
-        if not path_exists(self.spark, self.log_path):
+        """Row counts of the ingested tables of the latest build, if it committed and all its tables are complete."""
+        build = self.committed()
+        return build and {t: n for t, n in build.counts.items() if t not in SURVEY_SIDES}
+
+    def committed(self) -> Build | None:
+        """The latest build if it committed and all its tables are complete."""
+        try:
+            log = self.spark.read.schema(_LOG_SCHEMA).parquet(self.log_path)
+        except AnalysisException:
             return None
-        log = self.spark.read.schema(_LOG_SCHEMA).parquet(self.log_path)
-        latest = log.agg(F.max_by("run_id", "seq").alias("run_id"), F.max("seq").alias("seq"))
-        last = log.join(latest, ["run_id", "seq"]).select("state", "run_id").collect()
-        if not last or last[0]["state"] != "committed":
+        last = log.orderBy(F.desc("seq")).limit(len(self.tables)).collect()
+        if {(r["run_id"], r["state"]) for r in last} != {(last[0]["run_id"], "committed")}:
             return None
-        rows = log.join(latest.select("run_id"), "run_id").where(F.col("state") == "committed")
-        counts = {r["table_name"]: r["row_count"] for r in rows.collect()}
-        if set(counts) != set(self.tables):
-            return None
-        if not all(written_completely(self.spark, self.path(t, last[0]["run_id"])) for t in self.tables):
-            return None
-        return last[0]["run_id"], counts
-
-    def read(self, name: str) -> DataFrame:
-        """The table as the latest committed build stored it."""
-        run = self._committed()
-        if run is None:
-            raise FileNotFoundError(f"no committed build in {self.root}")
-        return self.spark.read.parquet(self.path(name, run[0]))
+        build = self._build(last[0]["run_id"], {r["table_name"]: r["row_count"] for r in last})
+        complete = set(build.counts) == set(self.tables) and path_exists(self.spark, *(f"{p}/_SUCCESS" for p in build.paths.values()))
+        return build if complete else None
 
-    def _write_one(self, name: str, df: DataFrame, run_id: str) -> int:
-        df.write.parquet(self.path(name, run_id))
-        return self.spark.read.parquet(self.path(name, run_id)).count()
+    def _build(self, run_id: str, counts: dict[str, int]) -> Build:
+        return Build({t: self.path(t, run_id) for t in self.tables}, counts)
 
-    def write_all(self, frames: Mapping[str, DataFrame]) -> dict[str, int]:
-        """Write every staged table anew, then mark the build committed; returns row counts.
+    def write_all(self, frames: Mapping[str, DataFrame]) -> Build:
+        """Write every staged table anew, then mark the build committed.
 
         The tables are independent, so their jobs are submitted together and Spark
         runs them side by side; the commit is written only after all of them finish.
         """
         run_id = uuid.uuid4().hex
-        seq = time.time_ns()
-        self._append_log([(seq, run_id, "started", None, None)])
+        self._append_log([(time.time_ns(), run_id, "started", None, None)])
         jobs = {name: frames[name] for name in self.tables}
         counts = run_together({
-            name: (lambda name=name, df=df: self._write_one(name, df, run_id)) for name, df in jobs.items()
+            name: (lambda path=self.path(name, run_id), df=df: counted_write(df, lambda rows: rows.write.parquet(path)))
+            for name, df in jobs.items()
         })
-        self._append_log([
-            (time.time_ns(), run_id, "committed", name, counts[name]) for name in self.tables
-        ])
-        return counts
+        now = time.time_ns()
+        self._append_log([(now, run_id, "committed", name, counts[name]) for name in self.tables])
+        return self._build(run_id, counts)
+
+
+def staged_build(
+    staged: StagedTables, build: Callable[[], Mapping[str, DataFrame]], refresh: bool = False
+) -> tuple[Build, bool]:
+    """The committed build, or a new one when any table is absent; and whether it is new."""
+    found = None if refresh else staged.committed()
+    return (found, False) if found else (staged.write_all(build()), True)
 
 
 def ensure_staged(
@@ -137,12 +142,9 @@ def ensure_staged(
 ) -> DataFrame:
     """Reuse the staged tables when all are present, else rebuild all of them.
 
-    Returns one row per table: (table_name, rebuilt, row_count), the row count being
-    that of the table as now stored.
+    Returns one row for each of the four ingests: (table_name, rebuilt, row_count), the row
+    count being that of the table as now stored.
     """
-    counts = None if refresh else staged.committed_counts()
-    rebuilt = counts is None
-    if rebuilt:
-        counts = staged.write_all(build())
-    rows = [(t, rebuilt, int(counts[t])) for t in staged.tables]
+    found, rebuilt = staged_build(staged, build, refresh)
+    rows = [(t, rebuilt, int(found.counts[t])) for t in staged.tables if t not in SURVEY_SIDES]
     return staged.spark.createDataFrame(rows, _REPORT_SCHEMA)

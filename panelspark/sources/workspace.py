@@ -34,10 +34,10 @@ def source_tag(source_dir: str) -> str:
     return hashlib.sha1(source_dir.rstrip("/").encode("utf-8")).hexdigest()[:16]
 
 
-# Version of the stored layout (staged tables, logs, versioned tables, stream state);
+# Version of the stored layout (staged tables, logs, stream state);
 # changed whenever that layout changes, so state written in an older layout is never
 # read back as if it were current.
-STATE_LAYOUT = "layout-3"
+STATE_LAYOUT = "layout-4"
 
 
 def work_dir(spark: SparkSession, purpose: str, source_dir: str) -> str:

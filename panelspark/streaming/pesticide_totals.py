@@ -3,10 +3,10 @@
 The stream is Spark's stateful aggregation: each micro-batch's rows are cleaned as
 in the batch ingest and added to the per-key sums held in the state store, which is
 saved in the checkpoint. In update mode each batch emits only the keys it changed,
-with their new totals, and those are upserted into a keyed table versioned by
-batch id. A restart resumes from the checkpoint's last committed batch: a replayed
-batch rewrites its own version with the same totals, so no row is counted twice or
-lost, and the final totals do not depend on how rows were split into batches.
+with their new totals, which are written to a folder of that batch; a key's total is
+the one of its latest batch. A restart resumes from the checkpoint's last committed
+batch: a replayed batch rewrites its own folder with the same totals, so no row is
+counted twice or lost, and the totals do not depend on how rows were split into batches.
 
 No watermark is set: rows for any year may arrive late and still update their key.
 The state holds one partial sum per key, bounded by years x states x crops.
@@ -15,22 +15,21 @@ The state holds one partial sum per key, bounded by years x states x crops.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import DoubleType, IntegerType, StringType, StructField, StructType
+from pyspark.sql import functions as F
 
 from panelspark import rules
 from panelspark.plans.ingest import ingest_pesticides, pesticide_totals
-from panelspark.streaming.versioned import VersionedTable
+from panelspark.sources.staging import path_exists
 
-TOTALS_SCHEMA = StructType([
-    StructField("year", IntegerType(), True),
-    StructField("state", StringType(), True),
-    StructField("crop", StringType(), True),
-    StructField("pesticide_kg_total", DoubleType(), True),
-])
+TOTALS_SCHEMA = "year int, state string, crop string, pesticide_kg_total double"
 
 
-def totals_table(spark: SparkSession, target_dir: str) -> VersionedTable:
-    return VersionedTable(spark, target_dir, rules.KEY, TOTALS_SCHEMA)
+def current_totals(spark: SparkSession, target_dir: str) -> DataFrame:
+    """Every key's total as of the latest batch that changed it; no rows before the first batch."""
+    if not path_exists(spark, target_dir):
+        return spark.createDataFrame([], TOTALS_SCHEMA)
+    changes = spark.read.schema(f"{TOTALS_SCHEMA}, batch long").parquet(target_dir)
+    return changes.groupBy(*rules.KEY).agg(F.max_by("pesticide_kg_total", "batch").alias("pesticide_kg_total"))
 
 
 def run_pesticide_totals_stream(
@@ -42,7 +41,7 @@ def run_pesticide_totals_stream(
 ) -> DataFrame:
     """Process every pesticide file available under ``source_path``, then stop.
 
-    Returns the totals table as it stands after the run.
+    Returns the totals as they stand after the run.
     """
     schema = spark.read.parquet(source_path).schema
     reader = spark.readStream.schema(schema)
@@ -50,17 +49,16 @@ def run_pesticide_totals_stream(
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     rows = reader.parquet(source_path)
     totals = pesticide_totals(ingest_pesticides(rows))
-    table = totals_table(spark, target_dir)
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        table.upsert(batch, batch_id)
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{target_dir}/batch={batch_id}")
 
     query = (
         totals.writeStream.outputMode("update")
-        .foreachBatch(upsert)
+        .foreachBatch(write)
         .option("checkpointLocation", checkpoint_dir)
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
-    return table.read()
+    return current_totals(spark, target_dir)

@@ -60,7 +60,8 @@ def test_zero_hectares_give_null_intensity(spark):
     ))
     panel = build_panel(ay, adoption, erosion, totals)
     assert sorted((r["hectares"], r["pesticide_kg_per_ha"]) for r in panel.collect()) == [(0.0, None), (40.0, 2.0)]
-    row = collapsed_panel(ay, adoption, erosion, totals).first()
+    area = ay.drop("yield_bu_per_acre", "yield_bu_per_ha")
+    row = collapsed_panel(area, ay.drop("acres_harvested", "hectares").limit(1), adoption, erosion, totals).first()
     assert row["pesticide_kg_per_ha"] == 2.0 and row["hectares"] == 20.0
     assert row["ht_pct"] is None and row["erosion_sheet_rill_ton_acre_yr"] is None
     assert panel.where(F.isnan("pesticide_kg_per_ha")).count() == 0

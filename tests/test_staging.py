@@ -7,7 +7,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from panelspark.plans import pipeline
+from panelspark.plans import jobs, pipeline
 from panelspark.sources.delimited import export_tables, read_csv, read_tsv, write_csv, write_tsv
 from panelspark.sources.staging import StagedTables, ensure_staged
 from panelspark.sources.tables import RawTables
@@ -111,6 +111,24 @@ def test_typed_csv_round_trip_of_acreage(spark, golden_raw, tmp_path):
     assert back.where(F.col("hectares").isNull()).count() == 0
 
 
+def test_single_ingests_are_found_under_their_names(spark, tmp_path):
+    folder = golden_tables(spark, str(tmp_path / "raw"))
+    with pytest.raises(FileNotFoundError):
+        jobs.ingested_table(spark, folder, "gmo_adoption")
+    for name, job in (("gmo_adoption", jobs.ingest_adoption), ("pesticides_le", jobs.ingest_pesticides)):
+        stored = job(spark, folder)
+        assert sorted(jobs.ingested_table(spark, folder, name).collect()) == sorted(stored.collect())
+
+
+def test_jobs_rebuild_and_export_where_they_are_told(spark, tmp_path):
+    folder = golden_tables(spark, str(tmp_path / "raw"))
+    jobs.reuse_staged_tables(spark, folder)
+    assert all(rebuilt for rebuilt, _ in report(jobs.reuse_staged_tables(spark, folder, refresh=True)).values())
+    counts = {r["table_name"]: r["row_count"] for r in jobs.sink_csv(spark, folder, str(tmp_path / "out")).collect()}
+    assert counts == {"gmo_adoption": 2, "pesticides_le": 3, "acreage_yield": 6, "erosion": 1, "panel": 6, "panel_collapsed": 3}
+    assert spark.read.csv(str(tmp_path / "out" / "panel"), header=True).count() == 6
+
+
 def test_a_stored_table_stays_readable_after_the_next_run(spark, tmp_path):
     path = str(tmp_path / "table")
     first = pipeline.store(spark, spark.range(3), path)

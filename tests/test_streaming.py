@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
+from panelspark.plans import jobs
 from panelspark.plans.ingest import ingest_adoption, ingest_pesticides, pesticide_totals
 from panelspark.sources.release import preferred_release_rows
-from panelspark.streaming.adoption_releases import merge_releases
 from panelspark.streaming.landing_erosion import LandingErosionTables, run_landing_erosion_stream
 from panelspark.streaming.pesticide_totals import run_pesticide_totals_stream
 from tests.fixtures import adoption_frame, landing_frame, pesticide_frame
@@ -91,12 +91,17 @@ def release_rows(spark):
     return a, b, c
 
 
+def merged(spark, folder, adoption):
+    """The releases merged by the job, from a folder with these raw rows."""
+    adoption.write.mode("overwrite").parquet(f"{folder}/adoption_rows.parquet")
+    return jobs.adoption_release_upsert(spark, str(folder))
+
+
 def test_release_upsert_keeps_latest_release_per_key(spark, tmp_path):
     a, b, c = release_rows(spark)
-    target = str(tmp_path / "rel")
-    merge_releases(spark, a.unionByName(c), target)
-    # A release that sorts between applied ones forces a rebuild in name order.
-    final = merge_releases(spark, a.unionByName(b).unionByName(c), target)
+    merged(spark, tmp_path, a.unionByName(c))
+    # A release that sorts between applied ones takes its place in name order.
+    final = merged(spark, tmp_path, a.unionByName(b).unionByName(c))
     got = sorted(tuple(r) for r in final.collect())
     assert got == [
         (2001, "corn", 10.0, None, "biotech-crops-all-tables-2019.csv"),
@@ -109,13 +114,12 @@ def test_release_upsert_keeps_latest_release_per_key(spark, tmp_path):
 
 def test_release_upsert_merges_a_corrected_release(spark, tmp_path):
     a, b, _ = release_rows(spark)
-    target = str(tmp_path / "rel")
-    merge_releases(spark, a.unionByName(b), target)
+    merged(spark, tmp_path, a.unionByName(b))
     corrected = adoption_frame(
         spark, [("Herbicide-tolerant only", "U.S.", "2001", "11", "Corn")], release="biotech-crops-all-tables-2019.csv"
     )
     for _ in range(2):
-        final = merge_releases(spark, corrected.unionByName(b), target)
+        final = merged(spark, tmp_path, corrected.unionByName(b))
         assert sorted((r["year"], r["ht_pct"], r["ir_pct"]) for r in final.collect()) == [(2001, 11.0, None), (2002, 25.0, 5.0)]
 
 
@@ -123,6 +127,6 @@ def test_release_upsert_without_usable_rows_is_empty(spark, tmp_path):
     blank = adoption_frame(
         spark, [("Herbicide-tolerant only", "Iowa", "2001", "", "Corn")], release="biotech-crops-all-tables-2019.csv"
     )
-    final = merge_releases(spark, blank, str(tmp_path / "rel"))
+    final = merged(spark, tmp_path, blank)
     assert final.columns == ["year", "crop", "ht_pct", "ir_pct", "release"]
     assert final.collect() == []
