@@ -1,16 +1,19 @@
 """Byte-level BPE over a corpus, with a table of its distinct words.
 
-Texts are split into the words that BPE merges within. The frequent words are encoded
-once, into a table of words and ids that is sent to all tasks; each text then takes its
-ids from that table by position. Its size is bounded by ``TABLE_WORDS``. Rarer words,
-which would need the whole corpus shuffled word by word to save a few merges, are encoded
-where they occur, once in each block of rows. Decoding looks ids up in the table of pieces.
+Texts are split into words with the white space before them; BPE merges nothing beyond these.
+The frequent words are encoded once, into a table of words and ids that is sent to all tasks;
+each text then takes its ids from that table by position. Its size is bounded by
+``TABLE_WORDS``. Rarer words, which would need the whole corpus shuffled word by word to save a
+few merges, are encoded where they occur, once in each Python worker as long as it remembers
+them. Decoding looks ids up in the table of pieces.
 """
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import chain
 
 import pyarrow as pa
@@ -19,72 +22,77 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
-from panelspark.llm.tables import documents
-from panelspark.llm.vocabulary import BYTE_BPE_WORD, byte_chars, tokenizer, tokenizer_json
+from panelspark.llm.tables import documents, frequent_from, stored
+from panelspark.llm.vocabulary import BYTE_BPE_WORD, byte_bpe, tokenizer, tokenizer_json
 
 TABLE_WORDS = 50_000
 MAX_WORD_CHARS = 64
+# White space as Python and as the tokenizer see it differs in these characters alone.
+SPACED_WORD, DOUBTFUL = re.compile(r"\s*\S+|\s+"), re.compile("[\x1c-\x1f]")
 WORD = regex.compile(BYTE_BPE_WORD)
+# Words that a Python worker remembers besides the table.
+REMEMBERED_WORDS = 500_000
 # Rows of a batch that are worked on at a time.
 ROWS = 256
 
 
 class Codec:
-    """Encodes and decodes with one tokenizer definition and a table of known words."""
+    """Encodes and decodes with one tokenizer definition, and remembers words."""
 
-    def __init__(self, definition: str, known: dict[str, list[int]]):
-        self.encoder = tokenizer(definition, special_as_text=True)
-        self.known = known
-        self.special = {t.content: i for i, t in self.encoder.get_added_tokens_decoder().items()}
+    def __init__(self, definition: str):
+        self.encoder, self.pieces = byte_bpe(definition)
+        self.special = {t.content: i for i, t in tokenizer(definition).get_added_tokens_decoder().items()}
         self.special_split = regex.compile("|".join(map(regex.escape, self.special)) or r"(?!)")
-        as_byte = byte_chars()
-        self.pieces = {
-            i: piece.encode() if piece in self.special else bytes(as_byte[c] for c in piece)
-            for piece, i in self.encoder.get_vocab(with_added_tokens=True).items()
-        }
+        self.pieces |= {i: s.encode() for s, i in self.special.items()}
+        self.known: dict[str, tuple[int, ...]] = {}
 
     def words(self, text: str) -> list[str]:
         """The words of a text in order; special tokens are words of their own."""
+        split = WORD.findall if DOUBTFUL.search(text) else SPACED_WORD.findall
         if not any(s in text for s in self.special):
-            return WORD.findall(text)
+            return split(text)
         out, at = [], 0
         for found in self.special_split.finditer(text):
-            out += [*WORD.findall(text[at : found.start()]), found[0]]
+            out += [*split(text[at : found.start()]), found[0]]
             at = found.end()
-        return out + WORD.findall(text[at:])
-
-    def ids(self, split: list[list[str]]) -> Iterator[list[int]]:
-        """Ids of each list of words; a word without an entry is encoded once for all lists."""
-        missing = [w for w in set(chain.from_iterable(split)) if w not in self.known]
-        here = dict(zip(missing, (x.ids for x in self.encoder.encode_batch(missing, add_special_tokens=False)), strict=True))
-        here |= {s: [i] for s, i in self.special.items()}
-        table = ChainedTable(here, self.known)
-        for found in split:
-            yield list(chain.from_iterable(map(table.__getitem__, found)))
+        return out + split(text[at:])
+
+    def encoded(self, words: list[str]) -> dict[str, tuple[int, ...]]:
+        """The ids of each word."""
+        encode = self.encoder.encode_ordinary
+        return {w: (self.special[w],) if w in self.special else tuple(encode(w)) for w in words}
+
+    def ids(self, texts: list[str | None], table: dict[str, tuple[int, ...]]) -> list[list[int]]:
+        """Ids of each text; words that neither the table nor the worker's memory has are encoded once."""
+        if not self.known or len(self.known) > REMEMBERED_WORDS + len(table):
+            self.known = dict(table)
+        split = [self.words(t or "") for t in texts]
+        new = [w for w in set(chain.from_iterable(split)) if w not in self.known]
+        self.known.update(self.encoded(new))
+        out = [list(chain.from_iterable(map(self.known.__getitem__, found))) for found in split]
+        for word in new:
+            if len(word) > MAX_WORD_CHARS:
+                del self.known[word]
+        return out
 
     def text(self, ids: list[int]) -> str:
         return b"".join(map(self.pieces.__getitem__, ids)).decode("utf-8", "replace")
 
 
-class ChainedTable(dict):
-    """A dictionary that looks keys it lacks up in another one."""
-
-    def __init__(self, own: dict, rest: dict):
-        super().__init__(own)
-        self.rest = rest
-
-    def __missing__(self, key: str) -> list[int]:
-        return self.rest[key]
+@lru_cache(maxsize=1)
+def codec(definition: str) -> Codec:
+    """The codec of a definition, which keeps the words it has met for the later tasks of a Python worker."""
+    return Codec(definition)
 
 
-def word_table(texts: DataFrame, column: str, definition: str, size: int = TABLE_WORDS) -> dict[str, list[int]]:
-    """Ids of the ``size`` most frequent words of all texts, each encoded once."""
+def word_table(texts: DataFrame, column: str, definition: str, size: int = TABLE_WORDS) -> dict[str, tuple[int, ...]]:
+    """Ids of at most ``size`` words, the most frequent ones of all texts, each encoded once."""
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec, counts = Codec(definition, {}), Counter()
+        splitter, counts = codec(definition), Counter()
         for batch in batches:
             for text in batch[0]:
-                counts.update(codec.words(text.as_py() or ""))
+                counts.update(splitter.words(text.as_py() or ""))
             if len(counts) > 2 * size:
                 yield counts_batch(counts)
                 counts = Counter()
@@ -97,9 +105,9 @@ def word_table(texts: DataFrame, column: str, definition: str, size: int = TABLE
         )
 
     counts = texts.select(column).mapInArrow(counted, "word string, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
-    words = [r.word for r in counts.orderBy(F.desc("n"), "word").limit(size).select("word").collect()]
-    encoded = tokenizer(definition, special_as_text=True).encode_batch(words, add_special_tokens=False)
-    return {w: e.ids for w, e in zip(words, encoded, strict=True)}
+    counts = stored(counts, "word-counts")
+    words = [r.word for r in counts.where(F.col("n") >= frequent_from(counts, rows=size)).select("word").collect()]
+    return Codec(definition).encoded(words)
 
 
 def encode(texts: DataFrame, column: str = "text", ids_column: str = "ids", definition: str | None = None, decoded_column: str | None = None) -> DataFrame:
@@ -116,15 +124,14 @@ def encode(texts: DataFrame, column: str = "text", ids_column: str = "ids", defi
     known = texts.sparkSession.sparkContext.broadcast(word_table(texts, column, definition))
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = Codec(definition, known.value)
+        coder = codec(definition)
         for batch in batches:
             for first in range(0, batch.num_rows, ROWS):
                 rows = batch.slice(first, ROWS)
-                split = [codec.words(x or "") for x in rows[column].to_pylist()]
-                ids = list(codec.ids(split))
+                ids = coder.ids(rows[column].to_pylist(), known.value)
                 columns = [pa.array(ids, pa.list_(pa.int32()))]
                 if decoded_column:
-                    columns.append(pa.array(map(codec.text, ids), pa.string()))
+                    columns.append(pa.array(map(coder.text, ids), pa.string()))
                 yield pa.RecordBatch.from_arrays([*rows.columns, *columns], [*rows.schema.names, *(f.name for f in added)])
 
     # A map over batches rather than a column expression, which would run once for each use.
@@ -137,9 +144,9 @@ def decode(encoded: DataFrame, ids_column: str = "ids", text_column: str = "text
 
     @F.arrow_udf("string")
     def decoded(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        codec = Codec(definition, {})
+        coder = codec(definition)
         for rows in columns:
-            yield pa.array((codec.text(x.values.to_numpy().tolist() if x.is_valid else []) for x in rows), pa.string())
+            yield pa.array((coder.text(x.values.to_numpy().tolist() if x.is_valid else []) for x in rows), pa.string())
 
     return encoded.withColumn(text_column, decoded(F.col(ids_column)))
 
