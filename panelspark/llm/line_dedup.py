@@ -9,26 +9,29 @@ each keeps all but twice the edits of its pairs. If every line takes one pair mo
 the first ones in an order that all lines share, then near lines have one of them in common.
 The order starts with the longest words, which are the rarest.
 
-Lines one edit apart are found without comparing all that share a pair: every line is written
+Lines too short for two edits are found without comparing all that share a pair: each is written
 out with each of its words left out in turn; near lines have such a variant in common, so equal
 variants, joined by their hashes, find them. Of the lines that meet at a variant, only the
 earliest is compared with the others: lines that leave out the word at the same place are all
 near each other, and a line that equals the variant itself is near all of them.
 
-Longer lines, which may differ in more words, are compared with the earliest line that shares a
-pair with them, and only those that are not near it with all other earlier ones.
+Longer lines, which may differ in more words, are compared with lines of about their length that
+share a pair with them: with the earliest ones first, and only those that are not near these with
+all other earlier ones.
 """
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, IntegerType, LongType, StructType
+from pyspark.sql.window import Window
 
 from panelspark.llm import text_arrays
 from panelspark.llm.tables import documents, small_side, stored
@@ -37,13 +40,16 @@ from panelspark.llm.tables import documents, small_side, stored
 MIN_WORDS = 6
 # Near lines may differ by one edit for so many words of the shorter one, and by one at least.
 WORDS_PER_EDIT = 10
+# A line is compared with so many of the earliest candidates first, since most lines that repeat one are near these.
+FIRST_COMPARED = (1,)
 WHITE_SPACE = re.compile(r"[\x20\x09-\x0D]+")
 
 
 def numbered_lines(texts: DataFrame, id_column: str, text_column: str) -> DataFrame:
     """``id``, ``row``, ``line_no`` from 0 and ``line`` for every line of every text."""
-    lines = F.posexplode(F.split(F.coalesce(text_column, F.lit("")), "\n"))
-    return texts.select(F.col(id_column).alias("id"), F.xxhash64(id_column, text_column).alias("row"), lines.alias("line_no", "line"))
+    # The row is hashed before its lines are taken apart, so that no line carries the whole text.
+    rows = texts.select(F.col(id_column).alias("id"), F.xxhash64(id_column, text_column).alias("row"), F.split(F.coalesce(text_column, F.lit("")), "\n").alias("lines"))
+    return rows.select("id", "row", F.posexplode("lines").alias("line_no", "line"))
 
 
 def variants(lines: DataFrame) -> DataFrame:
@@ -101,19 +107,27 @@ def line_pairs(lines: pa.Array) -> pa.Array:
 def word_parity(lines: pa.Array) -> pa.Array:
     """256 bits a line: whether the number of words with each low byte of the hash is odd.
 
-    An edit takes one word away, adds one, or both, so it changes two bits at most.
+    The first, second, ... copy of a word each has a hash of its own. An edit takes the last copy
+    of one word away, adds one of another, or both, so it changes two bits at most.
     """
     bits = [np.zeros((0, 4), np.int64)]
     for _, data, bounds in text_arrays.text_blocks(lines):
         found, count = text_arrays.words(data, bounds), len(bounds) - 1
-        odd = np.bincount(found.rows * 256 + (found.hashes & np.uint64(255)).astype(np.int64), minlength=count * 256) & 1
+        order = np.lexsort((found.hashes, found.rows))
+        hashes, rows = found.hashes[order], found.rows[order]
+        new = np.ones(len(hashes), bool)
+        new[1:] = (hashes[1:] != hashes[:-1]) | (rows[1:] != rows[:-1])
+        starts = np.flatnonzero(new)
+        copy = np.arange(len(hashes)) - np.repeat(starts, np.diff(np.append(starts, len(hashes))))
+        low = text_arrays.mix(hashes + copy.astype(np.uint64)) & np.uint64(255)
+        odd = np.bincount(rows * 256 + low.astype(np.int64), minlength=count * 256) & 1
         bits.append(np.packbits(odd.astype(np.uint8)).view(np.int64).reshape(count, 4))
     return pa.array(list(np.concatenate(bits)), pa.list_(pa.int64()))
 
 
 def different_lines(lines: DataFrame) -> DataFrame:
     """The first place, number of copies, of words and chosen pairs of each different line with words."""
-    known = lines.select("key", "place", line_pairs("line").alias("known")).where("known.words > 0")
+    known = lines.where(F.col("line").rlike(r"[^\x20\x09-\x0D]")).select("key", "place", line_pairs("line").alias("known"))
     return known.groupBy("key").agg(F.min("place").alias("place"), F.count("*").alias("copies"), F.first("known").alias("known")).select(
         "key", "place", "copies", "known.*"
     )
@@ -201,7 +215,8 @@ def near_earlier_long(shared: DataFrame, lines: DataFrame, gone: DataFrame) -> D
     ``shared`` holds the shared pairs, ``lines`` the ``key``, ``place`` and ``line`` of different
     lines, and ``gone`` the keys that need no search.
     """
-    long = shared.where(F.col("words") >= 2 * WORDS_PER_EDIT).join(lines.select("key", "place", word_parity("line").alias("parity")), "key")
+    long = lines.where(F.col("words") >= 2 * WORDS_PER_EDIT).select("key", "place", word_parity("line").alias("parity"))
+    long = shared.join(long, "key")
     long = stored(long.join(gone.withColumn("gone", F.lit(True)), "key", "left"), "long-lines")
     text, other_text = lines.select("key", "line"), lines.select(F.col("key").alias("other"), F.col("line").alias("other_line"))
     open_lines = long.where("gone IS NULL").drop("gone")
@@ -214,13 +229,24 @@ def near_earlier_long(shared: DataFrame, lines: DataFrame, gone: DataFrame) -> D
         pairs = pairs.where(close).select("key", "other").distinct()
         return pairs.join(text, "key").join(other_text, "other").where(near_lines("line", "other_line")).select("key").distinct()
 
-    earliest = long.groupBy("pair").agg(F.min(F.struct("place", "key", "words", "parity")).alias("least"))
-    earliest = earliest.select("pair", F.col("least.key").alias("other"), F.col("least.words").alias("other_words"), F.col("least.parity").alias("other_parity"))
-    found = stored(near(open_lines.join(earliest, "pair").where("key != other")), "near-earliest")
-    left = open_lines.join(found, "key", "left_anti")
-    others = long.select("pair", *(F.col(c).alias(f"other_{c}") for c in ("words", "parity", "place")), F.col("key").alias("other"))
-    others = others.join(earliest.select("pair", "other"), ["pair", "other"], "left_anti")
-    return found.union(near(left.join(others, "pair").where("other_place < place")))
+    # Near lines are in the same class of lengths or in neighbouring ones.
+    size_class = F.floor(F.log("words") / math.log(1 + 1 / WORDS_PER_EDIT) + 1e-9)
+    others = long.select("pair", "place", *(F.col(c).alias(f"other_{c}") for c in ("words", "parity")), F.col("key").alias("other"), size_class.alias("class"))
+    order = Window.partitionBy("pair", "class").orderBy("place")
+    found = gone.limit(0)
+    for first in FIRST_COMPARED:
+        # Only so many rows of a pair leave each task, however many lines have it.
+        earliest = others.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= first).drop("rank")
+        found = found.union(stored(near(meetings(open_lines, earliest, size_class)), "near-earliest"))
+        open_lines = open_lines.join(found, "key", "left_anti")
+    return found.union(near(meetings(open_lines, others, size_class)))
+
+
+def meetings(lines: DataFrame, others: DataFrame, size_class: Column) -> DataFrame:
+    """Lines with the earlier ``others`` that share a pair with them and have about as many words."""
+    near_class = F.explode(F.array(*(size_class + i for i in (-1, 0, 1)))).alias("class")
+    joined = lines.select("*", near_class).join(others.withColumnRenamed("place", "other_place"), ["pair", "class"])
+    return joined.where("other_place < place")
 
 
 def dedup_lines(texts: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -236,9 +262,10 @@ def dedup_lines(texts: DataFrame, id_column: str = "doc_id", text_column: str =
     )
     first = stored(different_lines(lines), "first-lines")
     shared = stored(shared_pairs(first), "shared-pairs")
-    wanted = first.select("key", "place").join(shared.select("key").distinct(), "key")
+    wanted = first.select("key", "place", "words").join(shared.select("key").distinct(), "key")
     near = stored(lines.join(wanted, ["key", "place"]).dropDuplicates(["key"]), "compared-lines")
-    one_edit = stored(near_earlier(near), "one-edit")
+    # A pair of lines of which one is too short for two edits has no longer one than this.
+    one_edit = stored(near_earlier(near.where(F.col("words") <= 2 * WORDS_PER_EDIT)), "one-edit")
     repeated = one_edit.union(near_earlier_long(shared, near, one_edit)).withColumn("gone", F.lit(True))
     judged = first.join(repeated, "key", "left").where("gone OR copies > 1")
     judged = stored(judged.select("key", F.col("place").alias("kept"), F.coalesce("gone", F.lit(False)).alias("gone")), "judged-lines")
