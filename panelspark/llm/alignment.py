@@ -12,11 +12,10 @@ text's links in place; only the links of rare pairs are moved to their counts.
 
 from __future__ import annotations
 
-from collections import Counter
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 from hashlib import sha256
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -29,9 +28,11 @@ from panelspark.llm.tables import documents, frequent_from, stored
 from panelspark.llm.vocabulary import byte_bpe, piece_model, tokenizer_json
 
 # Windows that a Python worker remembers, and the greatest size of one in bytes of ids.
-REMEMBERED_WINDOWS = 400_000
+REMEMBERED_WINDOWS = 900_000
 REMEMBERED_BYTES = 256
 ROWS = 256
+# The groups of a window as text, their number, and its links, 8 bytes each.
+Window = tuple[str, int, bytes]
 COUNTS = ("n_a", "n_b", "n_groups", "n_links")
 
 
@@ -47,12 +48,13 @@ def piece_bytes(library: SentencePieceProcessor) -> dict[int, bytes]:
     return out
 
 
-def aligned_window(a: list[int], b: list[int], size_a: list[int], size_b: list[int]) -> tuple[str, int, tuple[int, ...]]:
-    """The groups of a window as text, their number, and its links, each as ``a << 32 | b``.
+def aligned_window(a: list[int], b: list[int], size_a: list[int], size_b: list[int]) -> Window:
+    """Align the tokens of a window; a link is given as ``a << 32 | b``.
 
     Both lists of ids must cover the same number of bytes.
     """
     groups, links = [], []
+    names_a, names_b = list(map(str, a)), list(map(str, b))
     i = j = group_i = group_j = 0
     ahead = size_a[a[0]] - size_b[b[0]]  # bytes that token i of a ends behind token j of b
     while True:
@@ -65,9 +67,9 @@ def aligned_window(a: list[int], b: list[int], size_a: list[int], size_b: list[i
             ahead -= size_b[b[j]]
         else:
             i, j = i + 1, j + 1
-            groups.append(f"{','.join(map(str, a[group_i:i]))}|{','.join(map(str, b[group_j:j]))}")
+            groups.append(f"{','.join(names_a[group_i:i])}|{','.join(names_b[group_j:j])}")
             if i == len(a):
-                return ";".join(groups), len(groups), tuple(links)
+                return ";".join(groups), len(groups), array("q", links).tobytes()
             group_i, group_j = i, j
             ahead = size_a[a[i]] - size_b[b[j]]
 
@@ -85,45 +87,56 @@ class Aligner:
             self.sizes.append(np.array([len(p) for p in pieces]))
             self.spaced.append(np.array([p.startswith(b" ") for p in pieces]))
         self.lists = [x.tolist() for x in self.sizes]
-        self.known: dict[tuple[bytes, bytes], tuple[str, int, tuple[int, ...]]] = {}
+        self.known: dict[bytes, Window | None] = {}
 
     def tokens(self, texts: list[str | None]) -> Iterator[tuple[np.ndarray, np.ndarray] | None]:
-        """Ids of each text in both vocabularies; None if it is empty or either changes its bytes."""
+        """Ids of each text in both vocabularies; None if it is empty or either changes its length."""
         pieces = self.library.encode([t or "" for t in texts], num_threads=1)
         for text, b in zip(texts, pieces, strict=True):
             if not text:
                 yield None
                 continue
             spaced = f" {text}"
-            a, data = self.encoder.encode_to_numpy(spaced, disallowed_special=()), spaced.encode()
-            same = b"".join(map(self.bytes_b.__getitem__, b)) == data == b"".join(map(self.bytes_a.__getitem__, a.tolist()))
-            yield (a.astype(np.int32), np.array(b, np.int32)) if same else None
+            a, b = self.encoder.encode_to_numpy(spaced, disallowed_special=()).astype(np.int32), np.array(b, np.int32)
+            size = len(spaced.encode())
+            yield (a, b) if self.sizes[0][a].sum() == size == self.sizes[1][b].sum() else None
 
-    def windows(self, a: np.ndarray, b: np.ndarray) -> list[tuple[bytes, bytes]]:
-        """The ids of each window of a text, as bytes."""
+    def windows(self, a: np.ndarray, b: np.ndarray) -> list[bytes]:
+        """The ids of each window of a text, those of the second vocabulary after the others and inverted."""
         ends_a, ends_b = np.cumsum(self.sizes[0][a]), np.cumsum(self.sizes[1][b])
-        shared = np.intersect1d(ends_a, ends_b, assume_unique=True)[:-1]
-        next_a, next_b = np.searchsorted(ends_a, shared) + 1, np.searchsorted(ends_b, shared) + 1
+        at = np.searchsorted(ends_b, ends_a)
+        next_a = np.flatnonzero(ends_b[at] == ends_a)[:-1] + 1  # tokens after a shared end
+        next_b = at[next_a - 1] + 1
         anchors = self.spaced[0][a[next_a]] & self.spaced[1][b[next_b]]
-        cut = []
-        for ids, starts in ((a, next_a), (b, next_b)):
-            data, at = ids.tobytes(), [0, *(4 * starts[anchors]).tolist(), 4 * len(ids)]
-            cut.append([data[i:j] for i, j in zip(at, at[1:], strict=False)])
-        return list(zip(*cut, strict=True))
-
-    def aligned(self, a: np.ndarray, b: np.ndarray) -> list[tuple[str, int, tuple[int, ...]]]:
-        """The alignment of each window of a text."""
+        cut_a, cut_b = (np.concatenate(([0], x[anchors], [n])) for x, n in ((next_a, len(a)), (next_b, len(b))))
+        ids = np.empty(len(a) + len(b), np.int32)
+        ids[np.arange(len(a)) + np.repeat(cut_b[:-1], np.diff(cut_a))] = a
+        ids[np.arange(len(b)) + np.repeat(cut_a[1:], np.diff(cut_b))] = ~b
+        data, cut = ids.tobytes(), (4 * (cut_a + cut_b)).tolist()
+        return [data[i:j] for i, j in zip(cut, cut[1:], strict=False)]
+
+    def align_window(self, window: bytes) -> Window | None:
+        """The alignment of a window; None if its bytes are not the same in both vocabularies.
+
+        The first one keeps all bytes of a text, so this compares the second one with the text too.
+        """
+        ids = memoryview(window).cast("i").tolist()
+        a, b = [i for i in ids if i >= 0], [~i for i in ids if i < 0]
+        same = b"".join(map(self.bytes_a.__getitem__, a)) == b"".join(map(self.bytes_b.__getitem__, b))
+        return aligned_window(a, b, *self.lists) if same else None
+
+    def aligned(self, a: np.ndarray, b: np.ndarray) -> list[Window] | None:
+        """The alignment of each window of a text; None if a vocabulary changes the text."""
         if len(self.known) > REMEMBERED_WINDOWS:
             self.known = {}
-        out, known = [], self.known
-        for window in self.windows(a, b):
-            found = known.get(window)
-            if found is None:
-                found = aligned_window(*(np.frombuffer(x, np.int32).tolist() for x in window), *self.lists)
-                if len(window[0]) + len(window[1]) <= REMEMBERED_BYTES:
-                    known[window] = found
-            out.append(found)
-        return out
+        found, known = self.windows(a, b), self.known
+        new = list(set(found).difference(known))
+        known.update(zip(new, map(self.align_window, new), strict=True))
+        out = list(map(known.__getitem__, found))
+        for window in new:
+            if len(window) > REMEMBERED_BYTES:
+                del known[window]
+        return None if None in out else out
 
 
 @lru_cache(maxsize=1)
@@ -150,17 +163,20 @@ def align(texts: DataFrame, column: str = "text", definition: str | None = None,
         for batch in batches:
             for first in range(0, batch.num_rows, ROWS):
                 rows = batch.slice(first, ROWS)
-                counts, groups, links = [], [], []
+                counts, groups, links, times = [], [], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
                 for tokens in both.tokens(rows[column].to_pylist()):
-                    parts = both.aligned(*tokens) if tokens else []
-                    text = ";".join(t for t, _, _ in parts)
+                    parts = tokens and both.aligned(*tokens)
+                    aligned, sizes, linked = zip(*parts, strict=True) if parts else ((), (), ())
+                    text = ";".join(aligned)
                     groups.append(sha256(text.encode()).hexdigest() if digest and text else text)
-                    links.append(Counter(chain.from_iterable(x for _, _, x in parts)))
-                    counts.append((*map(len, tokens or ((), ())), sum(n for _, n, _ in parts), links[-1].total()))
-                pairs = np.fromiter(chain.from_iterable(links), np.int64)
-                times = np.fromiter(chain.from_iterable(x.values() for x in links), np.int32)
-                ends = pa.array(np.cumsum([0, *map(len, links)]).astype(np.int32))
-                arrays = [pa.ListArray.from_arrays(ends, pa.array(x.astype(np.int32))) for x in (pairs >> 32, pairs & 0xFFFFFFFF, times)]
+                    each = np.frombuffer(b"".join(linked), np.int64)
+                    for column_parts, values in zip((links, times), np.unique(each, return_counts=True), strict=True):
+                        column_parts.append(values)
+                    counts.append((*(map(len, tokens) if parts else (0, 0)), sum(sizes), len(each)))
+                ends = pa.array(np.cumsum([len(x) for x in links]).astype(np.int32))
+                pairs = np.concatenate(links)
+                values = (pairs >> 32, pairs & 0xFFFFFFFF, np.concatenate(times))
+                arrays = [pa.ListArray.from_arrays(ends, pa.array(x.astype(np.int32))) for x in values]
                 yield pa.RecordBatch.from_arrays(
                     [*(rows[n] for n in names), *(pa.array(x, pa.int64()) for x in zip(*counts, strict=True)), pa.array(groups, pa.string()), *arrays],
                     [*names, *COUNTS, "groups", "a", "b", "times"],
