@@ -163,6 +163,14 @@ def test_main_text():
     assert html_text.main_text(None) == html_text.main_text("") == ""
 
 
+def test_stray_quotes_in_tags_hide_no_text():
+    # Made-up tags with a quote too many, an apostrophe, a bracket inside a value and a value without an end.
+    text = "The first of the lines, and it is long enough to be told by its words."
+    for tag in ('p class="x""', "p title=don't", 'p title = "a > b"', 'p title="a'):
+        page = f"<article><{tag}>{text}</p><p>It's the second one.</p></article>"
+        assert html_text.main_text(page).split("\n") == [text, "It's the second one."]
+
+
 def test_layout_names_do_not_hide_the_text():
     # Made-up pages whose class names mention a sidebar or comments that the elements are not.
     text = "The first of the lines, and it is long enough to be told by its words."
