@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from panelspark import rules
 from panelspark.functions import in_period
 from panelspark.operators.stats import correlation_tests
-from panelspark.plans.effects import effects_within_states
+from panelspark.plans.effects import effects_of_state_shares, effects_within_states, with_state_shares
 
 EROSION = "erosion_sheet_rill_ton_acre_yr"
 SERIES_MEASURES = ("ht_pct", "pesticide_kg_per_ha", "yield_bu_per_acre")
@@ -110,6 +110,11 @@ def adoption_effects_within_states(collapsed: DataFrame) -> DataFrame:
     return effects_within_states(_period(collapsed), adoption_tests())
 
 
+def state_adoption_effects(collapsed: DataFrame, shares: DataFrame) -> DataFrame:
+    """The effects behind the nine adoption tests, estimated from the states' own shares."""
+    return effects_of_state_shares(_period(with_state_shares(collapsed, shares)), adoption_tests())
+
+
 def intensity_trend(intensity_by_key: DataFrame) -> DataFrame:
     """Mean per (year, crop) of the per-key pesticide intensity."""
     return (

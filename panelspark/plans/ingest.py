@@ -59,21 +59,26 @@ def ingest_pesticides(
     pesticides: DataFrame,
     year_min: int = rules.YEAR_MIN,
     year_max: int = rules.YEAR_MAX,
+    crops: Sequence[tuple[str, str]] | None = None,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """Wide pesticide table to one typed row per input row and panel-crop cell.
 
     Identifier cells are cleaned once per input row, before the unpivot, and only
-    the crop columns that map to a panel crop are unpivoted. Cleaning runs in
-    stages (trim, then parse, then type), each a projection of its own, so every
-    text is trimmed and parsed once however often later steps refer to it.
+    the crop columns that map to a panel crop are unpivoted, or those of ``crops``
+    (column, crop name). Cleaning runs in stages (trim, then parse, then type), each a
+    projection of its own, so every text is trimmed and parsed once however often later
+    steps refer to it. ``keep`` adds columns kept from the input.
     """
     require_columns(
         pesticides, rules.PESTICIDE_REQUIRED, "pesticide table",
         labels=["State", "Compound", "Year", "Units"],
     )
-    crops = [(c, crop) for c, crop in crop_column_map(pesticides) if crop is not None]
+    if crops is None:
+        crops = [(c, crop) for c, crop in crop_column_map(pesticides) if crop is not None]
     cells = [c for c, _ in crops]
     texts = pesticides.select(
+        *keep,
         strip_ws("year").alias("year_text"),
         collapse_ws(na_to_null("state")).alias("state_text"),
         strip_ws(na_to_null("compound")).alias("compound"),
@@ -81,13 +86,14 @@ def ingest_pesticides(
         *[reported_digits(c).alias(c) for c in cells],
     )
     parsed = texts.select(
+        *keep,
         parse_grammar(F.col("year_text")).alias("year_number"),
         title_case(F.col("state_text")).alias("state"),
         "compound", "units",
         *[parse_grammar(F.col(c)).alias(c) for c in cells],
     )
     ids = parsed.select(
-        whole_int("year_number").alias("year"), "state", "compound", "units", *cells,
+        *keep, whole_int("year_number").alias("year"), "state", "compound", "units", *cells,
     )
     # One struct per panel-crop cell, unpacked by a generator: the filter below then
     # tests generated columns and cannot be pushed down into the parsing steps again.
@@ -98,12 +104,12 @@ def ingest_pesticides(
         F.struct(F.col("year"), F.col("state"), F.col(c).alias("pesticide_kg"), F.lit(name).alias("crop"))
         for c, name in crops
     ]) if crops else F.array().cast(cell_type)
-    long = ids.select("compound", "units", F.inline(cell_rows))
+    long = ids.select(*keep, "compound", "units", F.inline(cell_rows))
     return long.where(
         in_period(F.col("year"), year_min, year_max)
         & F.col("state").isNotNull() & (F.col("state") != "")
         & F.col("pesticide_kg").isNotNull()
-    ).select(*PESTICIDE_COLUMNS)
+    ).select(*PESTICIDE_COLUMNS, *keep)
 
 
 def pesticide_totals(pesticides_le: DataFrame, key: Sequence[str] = rules.KEY) -> DataFrame:
@@ -128,11 +134,13 @@ def ingest_adoption(
     year_min: int = rules.YEAR_MIN,
     year_max: int = rules.YEAR_MAX,
     per: Sequence[str] = (),
+    by_state: bool = False,
 ) -> DataFrame:
     """One release's rows to national HT and IR shares per (year, crop), 0-100 scale.
 
     ``per`` adds grouping columns kept from the input, for instance ``file_name`` to
-    compute every release's shares in one aggregation.
+    compute every release's shares in one aggregation. ``by_state`` gives the shares of each
+    state, by its cleaned name, instead of the national ones.
     """
     require_columns(
         release_rows, [c for c, _ in rules.ADOPTION_REQUIRED], "adoption release",
@@ -159,15 +167,16 @@ def ingest_adoption(
         crop_from_keywords(F.col("table_name"), F.col("attribute")).alias("crop"),
         trait_bucket(F.col("attribute")).alias("bucket"),
         is_national(F.col("state")).alias("national"),
+        *([title_case(collapse_ws("state")).alias("state")] if by_state else []),
     )
     tagged = typed.where(
         F.col("pct").isNotNull()
         & in_period(F.col("year"), year_min, year_max)
-        & F.col("national")
+        & (~F.col("national") if by_state else F.col("national"))
         & F.col("crop").isNotNull() & F.col("bucket").isNotNull()
     )
     return mean_by_bucket(
-        tagged, [*per, "year", "crop"], "bucket", "pct", [("ht", "ht_pct"), ("ir", "ir_pct")]
+        tagged, [*per, "year", *(["state"] if by_state else []), "crop"], "bucket", "pct", [("ht", "ht_pct"), ("ir", "ir_pct")]
     )
 
 

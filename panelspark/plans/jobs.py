@@ -8,6 +8,8 @@ sources never share staged tables.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,8 +27,21 @@ from panelspark.functions import (
 )
 from panelspark.operators import quality
 from panelspark.operators.reshape import crop_columns
-from panelspark.plans import analysis, audit, coverage, effects, ingest, panel, pipeline, reports, revisions
+from panelspark.plans import (
+    analysis,
+    audit,
+    coverage,
+    effects,
+    ingest,
+    panel,
+    pesticide_changes,
+    pipeline,
+    reports,
+    revisions,
+    robustness,
+)
 from panelspark.sources import landing
+from panelspark.sources.concurrent import run_together
 from panelspark.sources.release import preferred_release_rows, release_files
 from panelspark.sources.staging import StagedTables
 from panelspark.sources.tables import LANDING_TABLE, PESTICIDE_TABLE, RawTables, arrival_glob, missing_files, require_files
@@ -519,3 +534,46 @@ def compound_adoption_response(spark: SparkSession, source_dir: str) -> DataFram
     return effects.compound_response(
         ingest.ingest_pesticides(t.pesticides()), ingest.ingest_adoption(preferred_release_rows(t.adoption()))
     )
+
+
+def state_adoption_effects(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Effects of a state's own trait adoption, net of state differences and of common years."""
+    release = preferred_release_rows(_raw(spark, source_dir).adoption())
+    return analysis.state_adoption_effects(_collapsed(spark, source_dir), ingest.ingest_adoption(release, by_state=True))
+
+
+def correlation_robustness(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The nine adoption tests again, with known faults of the inputs mended.
+
+    The variants are independent and small, so they run side by side.
+    """
+    t = _raw(spark, source_dir)
+    totals = _kept(spark, source_dir, "totals_by_variant", robustness.pesticide_totals(t.pesticides()))
+    erosion = _inputs(spark, source_dir)["erosion"]
+    reports = robustness.variant_reports(t.adoption(), t.survey(), erosion, totals)
+    folder = work_dir(spark, "robustness", source_dir)
+    stored = run_together({
+        name: (lambda n=name, df=df: pipeline.store(spark, df, f"{folder}/{n}")) for name, df in reports.items()
+    })
+    return reduce(DataFrame.union, stored.values())
+
+
+# --- changes in pesticide use ---------------------------------------------------------------
+
+def suspect_pesticide_figures(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pesticide figures ten times above or below those of the years around them."""
+    return pesticide_changes.suspect_figures(ingest.ingest_pesticides(_raw(spark, source_dir).pesticides()))
+
+
+def intensity_change_sources(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each year's change in pesticide use per hectare, by states' own use and by moved acreage."""
+    t = _raw(spark, source_dir)
+    return pesticide_changes.intensity_changes(
+        ingest.survey_metric_rows(t.survey(), "area"), ingest.survey_metric_rows(t.survey(), "yield"),
+        ingest.pesticide_totals(ingest.ingest_pesticides(t.pesticides())),
+    )
+
+
+def pesticide_use_against_controls(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pesticide use on the panel crops against its trend on crops without trait adoption."""
+    return pesticide_changes.use_against_controls(_raw(spark, source_dir).pesticides())

@@ -40,6 +40,8 @@ IR_KEYWORDS = ("insect", "bt")
 
 # Crop column names of the pesticide table that map to panel crops.
 PANEL_CROPS = ("corn", "soybeans")
+# Crop columns of the pesticide table that the adoption releases cover.
+TRAIT_CROPS = ("corn", "soybeans", "cotton")
 
 # Identifier columns of the wide pesticide table; every other column is a crop.
 PESTICIDE_ID_COLUMNS = ("state_fips_code", "state", "compound", "year", "units")

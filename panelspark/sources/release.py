@@ -19,10 +19,10 @@ def release_files(adoption: DataFrame, pattern: str = rules.RELEASE_PATTERN) ->
 
 def chosen_release(
     adoption: DataFrame,
-    preferred: str = rules.PREFERRED_RELEASE,
+    preferred: str | None = rules.PREFERRED_RELEASE,
     pattern: str = rules.RELEASE_PATTERN,
 ) -> DataFrame:
-    """One row, ``chosen``: the preferred release if present, else the greatest name.
+    """One row, ``chosen``: the preferred release, if any is named and present, else the greatest name.
 
     The job fails when it runs if no file matches. A global aggregate always yields
     exactly one row, so this side is safe to broadcast.
@@ -41,7 +41,7 @@ def chosen_release(
 
 def preferred_release_rows(
     adoption: DataFrame,
-    preferred: str = rules.PREFERRED_RELEASE,
+    preferred: str | None = rules.PREFERRED_RELEASE,
     pattern: str = rules.RELEASE_PATTERN,
 ) -> DataFrame:
     """Every row of the chosen release file, all columns unchanged, repeats kept."""
