@@ -6,11 +6,13 @@ most significant digits first, and equal ones are the repeated strings. The pass
 1. The first digit of a string is its anchor: of its short substrings the one with the least
    hash. Neighbouring strings mostly have the same anchor, and equal strings always do, at
    the same place. So only one row for each anchor is exchanged, not one for each byte.
-   Anchors that occur once are done.
-2. The second digit is all that lies around the anchor: every string with this anchor at this
-   place. Where that has occurred before, all of them are repeats.
-3. The strings themselves are compared only at the first places of anchors whose surroundings
-   differ, that is, near the ends of repeated passages.
+2. The next digit is what the strings of a few neighbouring starts have in common, counted from
+   the anchor; the last one is the whole string.
+
+Every pass sorts groups of neighbouring strings by such a digit, their core, and by all that the
+group covers. A core that occurs once ends its group. What a group covers may have occurred
+before: then all its strings are repeats. Only the first places of cores whose groups differ, that
+is, near the ends of repeated passages, are divided further for the next pass.
 """
 
 from __future__ import annotations
@@ -27,6 +29,10 @@ from panelspark.llm.tables import documents, stored
 
 REPEATED_BYTES = 100
 ANCHOR_BYTES = 32
+# Starts in a group of strings in the passes after the anchors; the last pass takes single strings.
+GROUP_STARTS = (8, 1)
+GROUP_TYPE = "core bigint, around bigint, first int, last int, at int"
+RESULTS = ("n_bytes", "n_removed", "n_spans", "kept")
 
 
 def substring_hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray, inverse: np.ndarray) -> np.ndarray:
@@ -34,13 +40,13 @@ def substring_hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray, inv
 
 
 def anchors(data: np.ndarray, bounds: np.ndarray, size: int) -> tuple[np.ndarray, ...]:
-    """Row, anchor hash, surroundings hash, first and last start of the strings of each anchor.
+    """Row, anchor hash, surroundings hash, first and last start of the strings of each anchor, and its place.
 
-    Starts are counted from the beginning of the row.
+    Places are counted from the beginning of the row.
     """
     none = np.zeros(0, np.int64)
     if len(data) < size:
-        return none, none, none, none, none
+        return (none,) * 6
     inverse, sums = text_arrays.powers(text_arrays.INVERSE, len(data) + 1), text_arrays.prefix_sums(data)
     at = np.arange(len(data) - ANCHOR_BYTES + 1)
     hashes = substring_hashes(sums, at, at + ANCHOR_BYTES, inverse)
@@ -57,17 +63,17 @@ def anchors(data: np.ndarray, bounds: np.ndarray, size: int) -> tuple[np.ndarray
     inside = starts + size <= bounds[row + 1]
     starts, anchor, row = starts[inside], anchor[inside], row[inside]
     if not len(starts):
-        return none, none, none, none, none
+        return (none,) * 6
     new = np.flatnonzero(np.concatenate(([True], (anchor[1:] != anchor[:-1]) | (row[1:] != row[:-1]))))
     first, last = starts[new], starts[np.concatenate((new[1:], [len(starts)])) - 1]
     anchor, row = anchor[new], row[new]
     around = substring_hashes(sums, first, last + size, inverse)
     around = text_arrays.mix(around ^ ((anchor - first) * 4096 + last - first).astype(np.uint64))
-    return row, hashes[anchor].view(np.int64), around.view(np.int64), first - bounds[row], last - bounds[row]
+    return row, hashes[anchor].view(np.int64), around.view(np.int64), *(at - bounds[row] for at in (first, last, anchor))
 
 
 def anchor_rows(texts: DataFrame, size: int) -> DataFrame:
-    """``id``, ``tag``, ``anchor``, ``around``, ``first`` and ``last`` for the anchors of each text."""
+    """``id``, ``tag`` and the group of strings of each anchor of each text."""
     kind = dict(texts.dtypes)["id"]
 
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -78,66 +84,79 @@ def anchor_rows(texts: DataFrame, size: int) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(
                     [batch["id"].take(rows), batch["tag"].take(rows), *(pa.array(c) for c in columns[:2]),
                      *(pa.array(c.astype(np.int32)) for c in columns[2:])],
-                    ["id", "tag", "anchor", "around", "first", "last"],
+                    ["id", "tag", "core", "around", "first", "last", "at"],
                 )
 
-    return texts.mapInArrow(found, f"id {kind}, tag int, anchor bigint, around bigint, first int, last int")
+    return texts.mapInArrow(found, f"id {kind}, tag int, {GROUP_TYPE}")
+
+
+def divided(data: np.ndarray, first: np.ndarray, last: np.ndarray, at: np.ndarray, size: int, starts: int) -> tuple[np.ndarray, ...]:
+    """Divide groups of strings by their distance from the anchor, ``starts`` strings to a group.
 
+    The core is what all strings of a full group share, so a group cut short has the same one.
+    """
+    nearest, farthest = (at - last) // starts, (at - first) // starts
+    counts = farthest - nearest + 1
+    of = np.repeat(np.arange(len(at)), counts)
+    number = np.arange(len(of)) - (np.cumsum(counts) - counts - nearest)[of]
+    inner = at[of] - number * starts
+    begin, end = np.maximum(first[of], inner - starts + 1), np.minimum(last[of], inner)
+    inverse, sums = text_arrays.powers(text_arrays.INVERSE, len(data) + 1), text_arrays.prefix_sums(data)
+    core = text_arrays.mix(substring_hashes(sums, inner, inner - starts + 1 + size, inverse) ^ number.astype(np.uint64))
+    around = substring_hashes(sums, begin, end + size, inverse)
+    around = text_arrays.mix(around ^ ((inner - begin) * 4096 + end - begin).astype(np.uint64))
+    return core.view(np.int64), around.view(np.int64), begin, end, at[of]
 
-def string_hashes(texts: DataFrame, size: int) -> DataFrame:
-    """``id``, ``tag``, ``start`` and ``string``, a hash, for the starts from ``first`` to ``last`` of ``ranges``."""
+
+def divided_rows(texts: DataFrame, size: int, starts: int) -> DataFrame:
+    """``id``, ``tag`` and the smaller groups of strings within the ``groups`` of each text."""
 
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(batch.num_rows):
                 data = np.frombuffer(batch["text"][i].as_py().encode(), np.uint8)
-                ranges = batch["ranges"][i].values
-                firsts, lasts = (ranges.field(k).to_numpy() for k in (0, 1))
-                starts = np.unique(np.concatenate([np.arange(a, b + 1) for a, b in zip(firsts, lasts, strict=True)]))
-                inverse, sums = text_arrays.powers(text_arrays.INVERSE, len(data) + 1), text_arrays.prefix_sums(data)
-                hashes = substring_hashes(sums, starts, starts + size, inverse)
-                rows = pa.array(np.full(len(starts), i))
+                groups = batch["groups"][i].values
+                places = (groups.field(k).to_numpy().astype(np.int64) for k in range(3))
+                core, around, *places = divided(data, *places, size, starts)
+                rows = pa.array(np.full(len(core), i))
                 yield pa.RecordBatch.from_arrays(
-                    [batch["id"].take(rows), batch["tag"].take(rows), pa.array(starts.astype(np.int32)), pa.array(hashes.view(np.int64))],
-                    ["id", "tag", "start", "string"],
+                    [batch["id"].take(rows), batch["tag"].take(rows), pa.array(core), pa.array(around), *(pa.array(p.astype(np.int32)) for p in places)],
+                    ["id", "tag", "core", "around", "first", "last", "at"],
                 )
 
     kind = dict(texts.dtypes)["id"]
-    return texts.select("id", "tag", "text", "ranges").mapInArrow(found, f"id {kind}, tag int, start int, string bigint")
+    return texts.select("id", "tag", "text", "groups").mapInArrow(found, f"id {kind}, tag int, {GROUP_TYPE}")
 
 
 def same_text(a: str, b: str) -> Column:
     return F.col(f"{a}.id").eqNullSafe(F.col(f"{b}.id")) & (F.col(f"{a}.tag") == F.col(f"{b}.tag"))
 
 
+def sorted_groups(rows: DataFrame, size: int) -> tuple[DataFrame, DataFrame]:
+    """One pass: the spans of groups that occur earlier, and the first places of groups to divide."""
+    rows = stored(rows.select("core", "around", F.struct("id", "tag", "first", "last", "at").alias("place")), "string-groups")
+    kinds = stored(rows.groupBy("core", "around").agg(F.min("place").alias("earliest"), F.count("*").alias("n")), "distinct-groups")
+    repeats = rows.join(kinds.where("n > 1"), ["core", "around"]).where("place > earliest").select("place.*")
+    mixed = kinds.groupBy("core").count().where("count > 1").select("core")
+    spans = repeats.select("id", "tag", F.col("first").alias("start"), (F.col("last") + size).alias("end"))
+    return spans, kinds.join(mixed, "core").select("earliest.*")
+
+
 def repeated_spans(texts: DataFrame, size: int = REPEATED_BYTES) -> DataFrame:
     """Per ``id`` and ``tag`` the sorted ``spans`` (start, end) of strings that start earlier too.
 
     ``texts`` has ``id``, ``tag`` (tells texts of one id apart) and ``text``. Spans may overlap.
     """
     rows = anchor_rows(texts, size)
-    often = rows.groupBy("anchor").count().where("count > 1").select("anchor")
-    place = F.struct("id", "tag", "first", "last").alias("place")
-    repeated = stored(rows.join(often, "anchor").select("anchor", "around", place), "repeated-anchors")
-    contexts = stored(
-        repeated.groupBy("anchor", "around").agg(F.min("place").alias("earliest"), F.count("*").alias("n")), "surroundings"
-    )
-    whole = repeated.join(contexts.where("n > 1"), ["anchor", "around"]).where("place > earliest").select("place.*")
-    whole = whole.select("id", "tag", F.col("first").alias("start"), (F.col("last") + size).alias("end"))
-
-    mixed = stored(contexts.groupBy("anchor").count().where("count > 1").select("anchor"), "mixed-anchors")
-    ranges = contexts.join(mixed, "anchor").select("earliest.*").groupBy("id", "tag").agg(
-        F.collect_set(F.struct("first", "last")).alias("ranges")
-    )
-    t, r = texts.alias("t"), ranges.alias("r")
-    strings = string_hashes(t.join(r, same_text("t", "r")).select("t.*", "r.ranges"), size)
-    strings = stored(strings.select("string", F.struct("id", "tag", "start").alias("place")), "strings")
-    firsts = stored(
-        strings.groupBy("string").agg(F.min("place").alias("earliest"), F.count("*").alias("n")).where("n > 1").drop("n"), "first-strings"
-    )
-    single = strings.join(firsts, "string").where("place > earliest").select("place.*")
-    single = single.select("id", "tag", "start", (F.col("start") + size).alias("end"))
-    return whole.union(single).groupBy("id", "tag").agg(F.array_sort(F.collect_set(F.struct("start", "end"))).alias("spans"))
+    often = rows.groupBy("core").count().where("count > 1").select("core")
+    repeats, undecided = sorted_groups(rows.join(often, "core"), size)
+    for starts in GROUP_STARTS:
+        groups = undecided.groupBy("id", "tag").agg(F.collect_set(F.struct("first", "last", "at")).alias("groups"))
+        t, g = texts.alias("t"), groups.alias("g")
+        rows = divided_rows(t.join(g, same_text("t", "g")).select("t.*", "g.groups"), size, starts)
+        found, undecided = sorted_groups(rows, size)
+        repeats = repeats.union(found)
+    return repeats.groupBy("id", "tag").agg(F.array_sort(F.collect_set(F.struct("start", "end"))).alias("spans"))
 
 
 def remove_repeats(texts: DataFrame, size: int = REPEATED_BYTES, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -145,7 +164,8 @@ def remove_repeats(texts: DataFrame, size: int = REPEATED_BYTES, id_column: str
 
     Earlier is a smaller id, or the same text and a smaller start. Adds ``n_bytes``, ``n_removed``,
     ``n_spans`` (runs cut out) and ``kept``, the remaining bytes, which may end within a character.
-    A null text counts as empty. Repeated rows of one id and text are treated alike.
+    A null text counts as empty. Repeated rows of one id and text are treated alike. Columns of
+    ``texts`` with the names of the added ones are replaced; an empty table gives an empty one.
     """
     tagged = texts.select(F.col(id_column).alias("id"), F.coalesce(text_column, F.lit("")).alias("text"))
     tagged = tagged.withColumn("tag", F.hash("text"))
@@ -165,15 +185,16 @@ def remove_repeats(texts: DataFrame, size: int = REPEATED_BYTES, id_column: str
             gone = np.cumsum(change) > 0
             runs = np.count_nonzero(gone[1:] & ~gone[:-1]) + int(gone[0])
             out.append((len(data), int(gone.sum()), int(runs), data[~gone[:-1]].tobytes()))
-        names = ["n_bytes", "n_removed", "n_spans", "kept"]
         types = [pa.int64(), pa.int64(), pa.int64(), pa.binary()]
         columns = zip(*out, strict=True) if out else [[]] * 4
-        return pa.StructArray.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], names)
-
-    t = texts.withColumns({"id": F.col(id_column), "tag": F.hash(F.coalesce(text_column, F.lit("")))}).alias("t")
-    joined = t.join(spans, same_text("t", "r"), "left")
-    result = cut(F.coalesce(F.col(f"t.{text_column}"), F.lit("")), F.col("r.spans"))
-    return joined.select(*(F.col(f"t.`{c}`") for c in texts.columns), result.alias("cut")).select(*texts.columns, "cut.*")
+        return pa.StructArray.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], list(RESULTS))
+
+    t = texts.select(
+        F.struct(*[F.col(f"`{c}`") for c in texts.columns]).alias("row"), F.col(id_column).alias("id"),
+        F.coalesce(text_column, F.lit("")).alias("text"),
+    ).withColumn("tag", F.hash("text")).alias("t")
+    joined = t.join(spans, same_text("t", "r"), "left").select("t.row", cut("t.text", "r.spans").alias("cut"))
+    return joined.select(*(F.col(f"row.`{c}`") for c in texts.columns if c not in RESULTS), "cut.*")
 
 
 def document_repeats(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -67,6 +67,26 @@ def test_repeated_text(texts):
         assert got[i] == (sum(mark), bytes(b for b, m in zip(data, mark, strict=True) if not m))
 
 
+def test_repeated_text_around_edits(spark):
+    """Copies edited at random places, some periodic, in a table with columns that the result or its steps name too."""
+    rng = random.Random(4)
+    base = "".join(rng.choice("abcd é") for _ in range(900))
+    rows = [base, "ab" * 150, "x" * 130 + "ab" * 70, ""]
+    for _ in range(24):
+        copy = list(base[rng.randrange(400) :])
+        for _ in range(rng.randrange(5)):
+            copy[rng.randrange(len(copy))] = rng.choice(["", "Z", "ab"])
+        rows.append("".join(copy) + base[: rng.randrange(300)])
+    table = spark.createDataFrame([(i, t, 7, 8, 9, 10) for i, t in enumerate(rows)], "doc_id long, text string, id int, tag int, cut int, n_bytes int")
+    found = repeated_text.remove_repeats(table)
+    assert found.columns == ["doc_id", "text", "id", "tag", "cut", *repeated_text.RESULTS]
+    got = by_id(found, "id", "tag", "cut", "n_bytes", "kept")
+    for i, mark in enumerate(plain.repeated_bytes(rows, 100)):
+        data = rows[i].encode()
+        assert got[i] == (7, 8, 9, len(data), bytes(b for b, m in zip(data, mark, strict=True) if not m))
+    assert repeated_text.remove_repeats(table.limit(0)).count() == 0
+
+
 def test_contamination_and_proximity(spark, texts):
     items = {1: " ".join(WORDS[10:30]), 2: "only words", 3: None, 4: "absent phrase"}
     table = spark.createDataFrame(list(items.items()), "item_id long, text string")
