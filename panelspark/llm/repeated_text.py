@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelspark.llm import text_arrays
-from panelspark.llm.tables import documents, stored
+from panelspark.llm.tables import Temporary, documents, stored, temporary
 
 REPEATED_BYTES = 100
 ANCHOR_BYTES = 32
@@ -132,14 +132,14 @@ def same_text(a: str, b: str) -> Column:
     return F.col(f"{a}.id").eqNullSafe(F.col(f"{b}.id")) & (F.col(f"{a}.tag") == F.col(f"{b}.tag"))
 
 
-def sorted_groups(rows: DataFrame, size: int) -> tuple[DataFrame, DataFrame]:
-    """One pass: the spans of groups that occur earlier, and the first places of groups to divide."""
-    rows = stored(rows.select("core", "around", F.struct("id", "tag", "first", "last", "at").alias("place")), "string-groups")
-    kinds = stored(rows.groupBy("core", "around").agg(F.min("place").alias("earliest"), F.count("*").alias("n")), "distinct-groups")
-    repeats = rows.join(kinds.where("n > 1"), ["core", "around"]).where("place > earliest").select("place.*")
-    mixed = kinds.groupBy("core").count().where("count > 1").select("core")
-    spans = repeats.select("id", "tag", F.col("first").alias("start"), (F.col("last") + size).alias("end"))
-    return spans, kinds.join(mixed, "core").select("earliest.*")
+def sorted_groups(rows: DataFrame, size: int) -> tuple[DataFrame, Temporary]:
+    """One pass: the spans of groups that occur earlier, and the first place of each distinct group."""
+    groups = temporary(rows.select("core", "around", F.struct("id", "tag", "first", "last", "at").alias("place")), "string-groups")
+    kinds = temporary(groups.rows.groupBy("core", "around").agg(F.min("place").alias("earliest"), F.count("*").alias("n")), "distinct-groups")
+    repeats = groups.rows.join(kinds.rows.where("n > 1"), ["core", "around"]).where("place > earliest").select("place.*")
+    spans = stored(repeats.select("id", "tag", F.col("first").alias("start"), (F.col("last") + size).alias("end")), "repeats")
+    groups.drop()
+    return spans, kinds
 
 
 def repeated_spans(texts: DataFrame, size: int = REPEATED_BYTES) -> DataFrame:
@@ -149,13 +149,17 @@ def repeated_spans(texts: DataFrame, size: int = REPEATED_BYTES) -> DataFrame:
     """
     rows = anchor_rows(texts, size)
     often = rows.groupBy("core").count().where("count > 1").select("core")
-    repeats, undecided = sorted_groups(rows.join(often, "core"), size)
+    repeats, kinds = sorted_groups(rows.join(often, "core"), size)
     for starts in GROUP_STARTS:
+        mixed = kinds.rows.groupBy("core").count().where("count > 1").select("core")
+        undecided = kinds.rows.join(mixed, "core").select("earliest.*")
         groups = undecided.groupBy("id", "tag").agg(F.collect_set(F.struct("first", "last", "at")).alias("groups"))
         t, g = texts.alias("t"), groups.alias("g")
         rows = divided_rows(t.join(g, same_text("t", "g")).select("t.*", "g.groups"), size, starts)
-        found, undecided = sorted_groups(rows, size)
-        repeats = repeats.union(found)
+        found, smaller = sorted_groups(rows, size)
+        kinds.drop()
+        repeats, kinds = repeats.union(found), smaller
+    kinds.drop()
     return repeats.groupBy("id", "tag").agg(F.array_sort(F.collect_set(F.struct("start", "end"))).alias("spans"))
 
 

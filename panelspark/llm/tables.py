@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,15 +20,32 @@ def documents(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_table(spark, source_dir, "documents")
 
 
+class Temporary(NamedTuple):
+    """A stored table that its maker drops when no later step reads it."""
+
+    rows: DataFrame
+    folder: str
+
+    def drop(self) -> None:
+        spark = self.rows.sparkSession
+        path = spark._jvm.org.apache.hadoop.fs.Path(self.folder)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def temporary(df: DataFrame, name: str) -> Temporary:
+    """Write ``df`` to a new folder below ``spark.checkpoint.dir``, to be dropped in the same run."""
+    spark = df.sparkSession
+    path = f"{checkpoint_root(spark)}/corpus/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return Temporary(spark.read.schema(df.schema).parquet(path), path)
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to a new folder below ``spark.checkpoint.dir`` and read it back.
 
     The result survives lost executors and is computed once, however often it is used.
     """
-    spark = df.sparkSession
-    path = f"{checkpoint_root(spark)}/corpus/{name}-{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    return temporary(df, name).rows
 
 
 def small_side(table: DataFrame) -> DataFrame:
