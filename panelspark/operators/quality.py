@@ -13,6 +13,9 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# So many whole rows fit easily into one task's memory.
+ROWS_PER_TASK = 250_000
+
 
 def shape(df: DataFrame, table_name: str) -> DataFrame:
     """One row: (table_name, rows, columns)."""
@@ -40,6 +43,24 @@ def distinct_rows(columns: Sequence[str]):
     return F.count_distinct(F.struct(*[F.col(c) for c in columns]))
 
 
+def dealt(df: DataFrame, columns: Sequence[str], rows: int) -> DataFrame:
+    """The rows, equal values of ``columns`` together, in tasks of about ``ROWS_PER_TASK`` of all ``rows``.
+
+    Where most values are different, a task that groups them holds nearly all it reads. So
+    the number of tasks grows with the table, and what each one holds does not.
+    """
+    return df.repartition(rows // ROWS_PER_TASK + 1, *columns)
+
+
+def row_copies(df: DataFrame, copies_column: str, rows: int | None = None) -> DataFrame:
+    """Each different row once, with the number of its copies; NULLs compare equal.
+
+    ``rows`` is the number of all rows, counted here if not given.
+    """
+    rows = df.count() if rows is None else rows
+    return dealt(df, df.columns, rows).groupBy(*df.columns).agg(F.count(F.lit(1)).alias(copies_column))
+
+
 def duplicate_counts(df: DataFrame, key: Sequence[str]) -> DataFrame:
     """One row: rows beyond the first per key, and per whole row; NULLs compare equal.
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from panelspark import rules
 from panelspark.functions import strip_ws
+from panelspark.operators import quality
 from panelspark.plans import analysis, ingest, panel
 from panelspark.sources.release import preferred_release_rows
 
@@ -40,7 +41,7 @@ VARIANTS: Mapping[str, Mended] = {
 
 def pesticide_totals(pesticides: DataFrame, variants: Mapping[str, Mended] = VARIANTS) -> DataFrame:
     """Pesticide use per panel key, one column a variant; NULL where a variant leaves no figure."""
-    counted = pesticides.groupBy(*pesticides.columns).agg(F.count("*").alias("__copies"))
+    counted = quality.row_copies(pesticides, "__copies")
     figures = ingest.ingest_pesticides(counted, keep=["__copies"])
     sums = []
     for name, mended in variants.items():

@@ -5,6 +5,7 @@ from __future__ import annotations
 import contextlib
 import io
 import math
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,9 +13,10 @@ from pyspark.sql import functions as F
 from panelspark import rules
 from panelspark.operators import quality
 from panelspark.operators.stats import correlation_tests, pearson_p
-from panelspark.plans import analysis, jobs, panel, pipeline
+from panelspark.plans import analysis, jobs, panel, pipeline, robustness
 from panelspark.plans.panel import collapse_mean
 from panelspark.sources.tables import RawTables
+from tests.fixtures import pesticide_frame
 from tests.helpers import assert_same_rows
 
 
@@ -90,6 +92,24 @@ def test_r_is_symmetric_and_p_in_range(spark):
     assert 0.0 <= a["p"] <= 1.0
 
 
+def dealt_tasks(df):
+    """The numbers of tasks that the plan deals rows out to."""
+    return [int(n) for n in re.findall(r"(\d+)\), REPARTITION_BY_NUM", df._jdf.queryExecution().executedPlan().toString())]
+
+
+def test_tasks_that_group_whole_rows_grow_in_number_with_the_table(spark, monkeypatch):
+    monkeypatch.setattr(quality, "ROWS_PER_TASK", 10)
+    rows = [(i % 40, None if i % 2 else "a") for i in range(80)] + [(None, None)] * 3
+    df = spark.createDataFrame(rows, "k int, v string")
+    copies = quality.row_copies(df, "n")
+    assert {tuple(r) for r in copies.collect()} == {(k, v, rows.count((k, v))) for k, v in rows}
+    use = pesticide_frame(spark, [("IOWA", "A", "2002", "kg", str(i), None, None) for i in range(40)])
+    totals = robustness.pesticide_totals(use)
+    assert totals.first().as_is == sum(range(40))
+    assert set(dealt_tasks(copies)) == {9}
+    assert set(dealt_tasks(totals)) == {5}
+
+
 def test_duplicate_counts_treat_null_keys_as_equal(spark):
     df = spark.createDataFrame([(1, None, "a"), (1, None, "a"), (1, 2, "b")], "k1 int, k2 int, v string")
     row = quality.duplicate_counts(df, ["k1", "k2"]).first()
