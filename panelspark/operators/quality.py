@@ -65,10 +65,11 @@ def duplicate_counts(df: DataFrame, key: Sequence[str]) -> DataFrame:
     """One row: rows beyond the first per key, and per whole row; NULLs compare equal.
 
     Whole rows are grouped first, and what is left of them by key, so each row is
-    shuffled once at most and the repeats of a hot key are merged before they travel.
+    shuffled once, and after that only the keys and counts of different rows.
     """
-    per_row = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__rows"))
-    per_key = per_row.groupBy(*key).agg(F.sum("__rows").alias("__rows"), F.count(F.lit(1)).alias("__distinct"))
+    rows = df.count()
+    per_row = row_copies(df, "__rows", rows).select(*key, "__rows")
+    per_key = dealt(per_row, key, rows).groupBy(*key).agg(F.sum("__rows").alias("__rows"), F.count(F.lit(1)).alias("__distinct"))
     total = F.coalesce(F.sum("__rows"), F.lit(0))
     return per_key.agg(
         (total - F.count(F.lit(1))).cast("bigint").alias("duplicates"),

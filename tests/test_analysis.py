@@ -110,6 +110,14 @@ def test_tasks_that_group_whole_rows_grow_in_number_with_the_table(spark, monkey
     assert set(dealt_tasks(totals)) == {5}
 
 
+def test_tasks_that_count_duplicates_grow_in_number_with_the_table(spark, monkeypatch):
+    monkeypatch.setattr(quality, "ROWS_PER_TASK", 10)
+    df = spark.createDataFrame([(i % 30, i % 60) for i in range(90)], "k int, v int")
+    counts = quality.duplicate_counts(df, ["k"])
+    assert tuple(counts.first()) == (60, 30)
+    assert dealt_tasks(counts) == [10, 10]
+
+
 def test_duplicate_counts_treat_null_keys_as_equal(spark):
     df = spark.createDataFrame([(1, None, "a"), (1, None, "a"), (1, 2, "b")], "k1 int, k2 int, v string")
     row = quality.duplicate_counts(df, ["k1", "k2"]).first()
