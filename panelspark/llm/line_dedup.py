@@ -34,7 +34,7 @@ from pyspark.sql.types import ArrayType, BooleanType, IntegerType, LongType, Str
 from pyspark.sql.window import Window
 
 from panelspark.llm import text_arrays
-from panelspark.llm.tables import documents, small_side, stored
+from panelspark.llm.tables import documents, small_side, stored, temporary
 
 # Of shorter lines only exact copies are removed: one word is much of their meaning.
 MIN_WORDS = 6
@@ -111,7 +111,8 @@ def word_parity(lines: pa.Array) -> pa.Array:
     of one word away, adds one of another, or both, so it changes two bits at most.
     """
     bits = [np.zeros((0, 4), np.int64)]
-    for _, data, bounds in text_arrays.text_blocks(lines):
+    # Small blocks, as the counts take 2 KB a line.
+    for _, data, bounds in text_arrays.text_blocks(lines, 1 << 18):
         found, count = text_arrays.words(data, bounds), len(bounds) - 1
         order = np.lexsort((found.hashes, found.rows))
         hashes, rows = found.hashes[order], found.rows[order]
@@ -183,42 +184,50 @@ def one_edit_apart(a: str, b: str) -> bool:
     return len(b) - len(a) <= 1 and a[same + (len(a) == len(b)) :] == b[same + 1 :]
 
 
-def near_earlier(first: DataFrame) -> DataFrame:
-    """``key`` of the lines that have a near line at an earlier place.
+def with_lines(pairs: DataFrame, lines: DataFrame) -> DataFrame:
+    """Each different pair of line numbers ``no`` and ``other``, with ``line`` and ``other_line``."""
+    pairs = stored(pairs.distinct(), "line-pairs")
+
+    def texts(number: str, text: str) -> DataFrame:
+        # Few lines are in a pair, so the others are left out before any line travels.
+        found = lines.select(F.col("no").alias(number), F.col("line").alias(text))
+        return found.join(small_side(pairs.select(number)), number, "left_semi")
+
+    return pairs.join(texts("no", "line"), "no").join(texts("other", "other_line"), "other")
+
+
+def near_earlier(numbered: DataFrame) -> DataFrame:
+    """``no`` of the lines that have a near line at an earlier place.
 
-    ``first`` holds ``key``, ``place`` and ``line`` of different lines.
+    ``numbered`` holds ``line`` and ``no``, which rises with the place, of different lines.
     """
-    # Numbers that rise with the place are all that the variants need to carry.
-    numbered = first.orderBy("place").select("key", "line", F.monotonically_increasing_id().alias("no"))
-    numbered = stored(numbered, "near-lines")
     each = variants(numbered.select("no", "line"))
     alike = each.groupBy("variant", "word").agg(F.min("no").alias("least"), F.count("*").alias("n"))
     whole = F.col("word") == -1
     by_variant = alike.groupBy("variant").agg(
         F.sum("n").alias("n"), F.min(F.when(whole, F.col("least"))).alias("whole"), F.min(F.when(~whole, F.col("least"))).alias("part")
     )
-    firsts = stored(
+    firsts = temporary(
         alike.join(by_variant.where("n > 1").drop("n"), "variant").select(
             "variant", "word", F.least("least", F.when(whole, F.col("part")).otherwise(F.col("whole"))).alias("least")
         ),
         "first-variants",
     )
-    pairs = each.join(firsts, ["variant", "word"]).where("least < no").select("no", F.col("least").alias("other")).distinct()
-    other = numbered.select(F.col("no").alias("other"), F.col("line").alias("other_line"))
-    near = pairs.join(numbered, "no").join(other, "other").where(one_edit_apart("line", "other_line"))
-    return near.select("key").distinct()
+    pairs = each.join(firsts.rows, ["variant", "word"]).where("least < no").select("no", F.col("least").alias("other"))
+    found = stored(with_lines(pairs, numbered).where(one_edit_apart("line", "other_line")).select("no").distinct(), "one-edit")
+    firsts.drop()
+    return found
 
 
 def near_earlier_long(shared: DataFrame, lines: DataFrame, gone: DataFrame) -> DataFrame:
-    """``key`` of the lines, long enough for two edits or more, that have a near line at an earlier place.
+    """``no`` of the lines, long enough for two edits or more, that have a near line at an earlier place.
 
-    ``shared`` holds the shared pairs, ``lines`` the ``key``, ``place`` and ``line`` of different
-    lines, and ``gone`` the keys that need no search.
+    ``shared`` holds the shared pairs, ``lines`` the ``key``, ``line`` and ``no`` of different
+    lines, and ``gone`` the numbers that need no search.
     """
-    long = lines.where(F.col("words") >= 2 * WORDS_PER_EDIT).select("key", "place", word_parity("line").alias("parity"))
-    long = shared.join(long, "key")
-    long = stored(long.join(gone.withColumn("gone", F.lit(True)), "key", "left"), "long-lines")
-    text, other_text = lines.select("key", "line"), lines.select(F.col("key").alias("other"), F.col("line").alias("other_line"))
+    long = lines.where(F.col("words") >= 2 * WORDS_PER_EDIT).select("key", "no", word_parity("line").alias("parity"))
+    long = long.join(gone.withColumn("gone", F.lit(True)), "no", "left")
+    long = stored(shared.join(long, "key").drop("key"), "long-lines")
     open_lines = long.where("gone IS NULL").drop("gone")
     # Most lines that are not near differ too much in length or parity, which spares reading them.
     edits = F.floor(F.least("words", "other_words") / WORDS_PER_EDIT)
@@ -226,27 +235,26 @@ def near_earlier_long(shared: DataFrame, lines: DataFrame, gone: DataFrame) -> D
     close = (F.abs(F.col("words") - F.col("other_words")) <= edits) & (changed <= 2 * edits)
 
     def near(pairs: DataFrame) -> DataFrame:
-        pairs = pairs.where(close).select("key", "other").distinct()
-        return pairs.join(text, "key").join(other_text, "other").where(near_lines("line", "other_line")).select("key").distinct()
+        pairs = pairs.where(close).select("no", "other")
+        return with_lines(pairs, lines).where(near_lines("line", "other_line")).select("no").distinct()
 
     # Near lines are in the same class of lengths or in neighbouring ones.
     size_class = F.floor(F.log("words") / math.log(1 + 1 / WORDS_PER_EDIT) + 1e-9)
-    others = long.select("pair", "place", *(F.col(c).alias(f"other_{c}") for c in ("words", "parity")), F.col("key").alias("other"), size_class.alias("class"))
-    order = Window.partitionBy("pair", "class").orderBy("place")
+    others = long.select("pair", F.col("no").alias("other"), *(F.col(c).alias(f"other_{c}") for c in ("words", "parity")), size_class.alias("class"))
+    order = Window.partitionBy("pair", "class").orderBy("other")
     found = gone.limit(0)
     for first in FIRST_COMPARED:
         # Only so many rows of a pair leave each task, however many lines have it.
         earliest = others.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= first).drop("rank")
         found = found.union(stored(near(meetings(open_lines, earliest, size_class)), "near-earliest"))
-        open_lines = open_lines.join(found, "key", "left_anti")
+        open_lines = open_lines.join(found, "no", "left_anti")
     return found.union(near(meetings(open_lines, others, size_class)))
 
 
 def meetings(lines: DataFrame, others: DataFrame, size_class: Column) -> DataFrame:
     """Lines with the earlier ``others`` that share a pair with them and have about as many words."""
     near_class = F.explode(F.array(*(size_class + i for i in (-1, 0, 1)))).alias("class")
-    joined = lines.select("*", near_class).join(others.withColumnRenamed("place", "other_place"), ["pair", "class"])
-    return joined.where("other_place < place")
+    return lines.select("*", near_class).join(others, ["pair", "class"]).where("other < no")
 
 
 def dedup_lines(texts: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -260,15 +268,20 @@ def dedup_lines(texts: DataFrame, id_column: str = "doc_id", text_column: str =
     lines = numbered_lines(texts, id_column, text_column).select(
         F.xxhash64("line").alias("key"), F.struct("id", "row", "line_no").alias("place"), "line"
     )
-    first = stored(different_lines(lines), "first-lines")
-    shared = stored(shared_pairs(first), "shared-pairs")
-    wanted = first.select("key", "place", "words").join(shared.select("key").distinct(), "key")
-    near = stored(lines.join(wanted, ["key", "place"]).dropDuplicates(["key"]), "compared-lines")
+    first = temporary(different_lines(lines), "first-lines")
+    shared = temporary(shared_pairs(first.rows), "shared-pairs")
+    wanted = first.rows.select("key", "place", "words").join(shared.rows.select("key").distinct(), "key")
+    # Numbered before the lines themselves are fetched, which so travel only once.
+    wanted = wanted.orderBy("place").withColumn("no", F.monotonically_increasing_id())
+    near = temporary(lines.join(wanted, ["key", "place"]).dropDuplicates(["key", "place"]), "compared-lines")
     # A pair of lines of which one is too short for two edits has no longer one than this.
-    one_edit = stored(near_earlier(near.where(F.col("words") <= 2 * WORDS_PER_EDIT)), "one-edit")
-    repeated = one_edit.union(near_earlier_long(shared, near, one_edit)).withColumn("gone", F.lit(True))
-    judged = first.join(repeated, "key", "left").where("gone OR copies > 1")
+    one_edit = near_earlier(near.rows.where(F.col("words") <= 2 * WORDS_PER_EDIT))
+    repeated = one_edit.union(near_earlier_long(shared.rows, near.rows, one_edit))
+    repeated = near.rows.select("key", "no").join(repeated, "no").select("key", F.lit(True).alias("gone"))
+    judged = first.rows.join(repeated, "key", "left").where("gone OR copies > 1")
     judged = stored(judged.select("key", F.col("place").alias("kept"), F.coalesce("gone", F.lit(False)).alias("gone")), "judged-lines")
+    for table in (first, shared, near):
+        table.drop()
     removed = (
         lines.select("key", "place").join(judged, "key").where(F.col("gone") | (F.col("place") > F.col("kept")))
         .groupBy(F.col("place.row").alias("__row")).agg(F.collect_set("place.line_no").alias("__removed"))

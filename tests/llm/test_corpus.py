@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import random
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ import corpus_pipeline
 from panelspark.llm import bpe, contamination, html_text, jaccard_join, line_dedup, quality, repeated_text, sharding, toxicity
 from panelspark.llm.chat_format import escape, format_turns, read_back, unescape
 from panelspark.llm.vocabulary import tokenizer, tokenizer_json
+from panelspark.sources.workspace import checkpoint_root
 from tests.llm import plain
 
 # Made-up texts: near copies, an exact copy, a shared passage, odd characters, empty and null ones.
@@ -128,6 +130,16 @@ def test_line_dedup(spark):
     }
 
 
+def test_line_dedup_drops_the_lines_it_stored(spark):
+    # Made-up lines, a word apart.
+    lines = [f"one two three four five six {i}" for i in range(3)]
+    stored = Path(checkpoint_root(spark)) / "corpus"
+    before = set(stored.glob("compared-lines-*"))
+    got = line_dedup.dedup_lines(spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string"))
+    assert set(stored.glob("compared-lines-*")) == before
+    assert by_id(got, "n_removed") == {0: (0,), 1: (1,), 2: (1,)}
+
+
 def test_copied_documents_leave_no_short_lines(spark):
     # Made-up documents: a heading over a long line, lines without spaces, and blank lines between them.
     text = "A heading\n\none two three four five six seven\n\n没有空格的一行文字"
