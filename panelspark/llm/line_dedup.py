@@ -23,14 +23,13 @@ all other earlier ones.
 from __future__ import annotations
 
 import math
-import re
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, IntegerType, LongType, StructType
+from pyspark.sql.types import ArrayType, BooleanType, IntegerType, LongType, StringType, StructType
 from pyspark.sql.window import Window
 
 from panelspark.llm import text_arrays
@@ -40,16 +39,68 @@ from panelspark.llm.tables import documents, small_side, stored, temporary
 MIN_WORDS = 6
 # Near lines may differ by one edit for so many words of the shorter one, and by one at least.
 WORDS_PER_EDIT = 10
-# A line is compared with so many of the earliest candidates first, since most lines that repeat one are near these.
-FIRST_COMPARED = (1,)
-WHITE_SPACE = re.compile(r"[\x20\x09-\x0D]+")
+# Lines of so many words or fewer are near each other only if they are one edit apart, or one of them has just so many.
+SHORT_WORDS = 2 * WORDS_PER_EDIT
+# Long lines are known by one pair more for so many words, and must share as many more.
+WORDS_PER_MORE = 100
+# A task remembers so many lines, to describe most copies only once.
+SEEN_LINES = 1_000_000
 
 
-def numbered_lines(texts: DataFrame, id_column: str, text_column: str) -> DataFrame:
-    """``id``, ``row``, ``line_no`` from 0 and ``line`` for every line of every text."""
-    # The row is hashed before its lines are taken apart, so that no line carries the whole text.
-    rows = texts.select(F.col(id_column).alias("id"), F.xxhash64(id_column, text_column).alias("row"), F.split(F.coalesce(text_column, F.lit("")), "\n").alias("lines"))
-    return rows.select("id", "row", F.posexplode("lines").alias("line_no", "line"))
+def known_lines(texts: DataFrame, id_column: str, text_column: str) -> DataFrame:
+    """What each line with words is compared by, which is much less than its text.
+
+    ``key`` is the line's hash, ``place`` the id, the hash of the row and the line's number from 0.
+    Only the first copy that a task meets has ``pairs``, and only lines of up to ``SHORT_WORDS`` words have ``line``.
+    """
+    lines = F.split(F.coalesce(text_column, F.lit("")), "\n")
+    rows = texts.select(
+        F.col(id_column).alias("id"), F.xxhash64(id_column, text_column).alias("row"), F.col(text_column).alias("text"),
+        F.transform(lines, lambda line: F.xxhash64(line)).alias("keys"),
+    )
+    kind = StructType().add("id", texts.schema[id_column].dataType).add("row", LongType()).add("line_no", IntegerType())
+    kind = kind.add("key", LongType()).add("words", IntegerType()).add("pairs", ArrayType(LongType()))
+
+    def known(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[int] = set()
+        for batch in batches:
+            keys, done = batch["keys"].flatten().to_numpy(), 0
+            for first, data, bounds in text_arrays.text_blocks(batch["text"], text_arrays.SMALL_BLOCK_BYTES):
+                rows, line_no, bounds = line_bounds(data, bounds)
+                key = keys[done : done + len(rows)]
+                done += len(rows)
+                found = text_arrays.words(data, bounds)
+                sizes = np.bincount(found.rows, minlength=len(rows))
+                some = np.flatnonzero(sizes)
+                new = np.zeros(len(rows), bool)
+                new[some] = [not (x in seen or seen.add(x)) for x in key[some].tolist()]
+                if len(seen) > SEEN_LINES:
+                    seen.clear()
+                pairs, counts = first_pairs(found, sizes, new)
+                ends = np.concatenate(([0], np.cumsum(counts[some]))).astype(np.int32)
+                text = data.tobytes()
+                short = [text[bounds[i] : bounds[i + 1]].removesuffix(b"\n") if sizes[i] <= SHORT_WORDS else None for i in some.tolist()]
+                rows = pa.array(rows[some] + first)
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        batch["id"].take(rows), batch["row"].take(rows), pa.array(line_no[some].astype(np.int32)), pa.array(key[some]),
+                        pa.array(sizes[some].astype(np.int32)), pa.ListArray.from_arrays(pa.array(ends), pa.array(pairs)),
+                        word_parity(found, some), pa.array(short, pa.binary()).cast(pa.string()),
+                    ],
+                    ["id", "row", "line_no", "key", "words", "pairs", "parity", "line"],
+                )
+
+    found = rows.mapInArrow(known, kind.add("parity", ArrayType(LongType())).add("line", StringType()))
+    return found.select("key", F.struct("id", "row", "line_no").alias("place"), "words", "pairs", "parity", "line")
+
+
+def line_bounds(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The text and the number of each line of a block of texts, and the start of each, with the end of the last."""
+    starts = np.flatnonzero(data == 10) + 1
+    counts = np.diff(np.searchsorted(starts, bounds, "right")) + 1
+    rows = np.repeat(np.arange(len(counts)), counts)
+    line_no = np.arange(len(rows)) - np.repeat(np.cumsum(counts) - counts, counts)
+    return rows, line_no, np.sort(np.concatenate((bounds, starts)))
 
 
 def variants(lines: DataFrame) -> DataFrame:
@@ -71,77 +122,77 @@ def variants(lines: DataFrame) -> DataFrame:
     return each.select("no", F.posexplode("variants").alias("word", "variant")).withColumn("word", F.col("word") - 1)
 
 
-def first_pairs(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Number of words of each line of a block, the chosen pairs of words, and the line of each."""
-    found = text_arrays.words(data, bounds)
-    sizes = np.bincount(found.rows, minlength=len(bounds) - 1)
-    same = (found.rows[1:] == found.rows[:-1]) & (sizes[found.rows[1:]] >= MIN_WORDS)
-    pairs = text_arrays.windows(found.hashes, 2)[same]
+def first_pairs(found: text_arrays.Words, sizes: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs of words that the ``wanted`` lines of a block are known by, and how many each line has.
+
+    A pair is 48 bits wide: its length, longest first, and a hash. Below the number of its line, pairs so sort as plain numbers.
+    """
+    wanted = wanted & (sizes >= MIN_WORDS)
+    same = np.flatnonzero((found.rows[1:] == found.rows[:-1]) & wanted[found.rows[1:]])
     lengths = found.ends - found.starts
-    rows, lengths = found.rows[1:][same], (lengths[1:] + lengths[:-1])[same]
-    order = np.lexsort((pairs, -lengths, rows))
-    pairs, rows = pairs[order], rows[order]
-    new = np.ones(len(pairs), bool)
-    new[1:] = (pairs[1:] != pairs[:-1]) | (rows[1:] != rows[:-1])
-    pairs, rows = pairs[new], rows[new]
-    rank = np.arange(len(rows)) - np.searchsorted(rows, rows)
-    chosen = rank <= 2 * np.maximum(1, sizes[rows] // WORDS_PER_EDIT)
-    return sizes, pairs[chosen].view(np.int64), rows[chosen]
-
-
-@F.arrow_udf(StructType().add("words", IntegerType()).add("pairs", ArrayType(LongType())))
-def line_pairs(lines: pa.Array) -> pa.Array:
-    """The number of words of each line, and hashes of the pairs of words that it is known by."""
-    sizes, pairs, counts = [np.zeros(0, np.int32)], [np.zeros(0, np.int64)], [np.zeros(1, np.int32)]
-    for _, data, bounds in text_arrays.text_blocks(lines):
-        size, pair, rows = first_pairs(data, bounds)
-        sizes.append(size)
-        pairs.append(pair)
-        counts.append(np.bincount(rows, minlength=len(size)))
-    ends = pa.array(np.cumsum(np.concatenate(counts)).astype(np.int32))
-    lists = pa.ListArray.from_arrays(ends, pa.array(np.concatenate(pairs)))
-    return pa.StructArray.from_arrays([pa.array(np.concatenate(sizes).astype(np.int32)), lists], ["words", "pairs"])
-
-
-@F.arrow_udf(ArrayType(LongType()))
-def word_parity(lines: pa.Array) -> pa.Array:
-    """256 bits a line: whether the number of words with each low byte of the hash is odd.
+    lengths = np.minimum(lengths[same] + lengths[same + 1], 63).astype(np.uint64)
+    pairs = text_arrays.mix(found.hashes[same] * np.uint64(text_arrays.BASE) + found.hashes[same + 1])
+    pairs = (np.uint64(63) - lengths) << np.uint64(42) | pairs >> np.uint64(22)
+    rows, chosen, counts = found.rows[same], [np.zeros(0, np.int64)], np.zeros(len(sizes), np.int64)
+    for first in range(0, len(sizes), 1 << 16):
+        start, end = np.searchsorted(rows, (first, first + (1 << 16)))
+        each = np.sort((rows[start:end] - first).astype(np.uint64) << np.uint64(48) | pairs[start:end])
+        each = each[np.diff(each, prepend=~each[:1]) != 0]
+        row = (each >> np.uint64(48)).astype(np.int64) + first
+        per_row = np.bincount(row - first, minlength=1)
+        rank = np.arange(len(row)) - np.repeat(np.cumsum(per_row) - per_row, per_row)
+        kept = rank <= 2 * np.maximum(1, sizes[row] // WORDS_PER_EDIT) + sizes[row] // WORDS_PER_MORE
+        chosen.append((each[kept] & np.uint64((1 << 48) - 1)).view(np.int64))
+        counts += np.bincount(row[kept], minlength=len(sizes))
+    return np.concatenate(chosen), counts
+
+
+def word_parity(found: text_arrays.Words, lines: np.ndarray) -> pa.Array:
+    """256 bits for each of the ``lines`` that have words: whether the number of words with each low byte of the hash is odd.
 
     The first, second, ... copy of a word each has a hash of its own. An edit takes the last copy
     of one word away, adds one of another, or both, so it changes two bits at most.
     """
-    bits = [np.zeros((0, 4), np.int64)]
-    # Small blocks, as the counts take 2 KB a line.
-    for _, data, bounds in text_arrays.text_blocks(lines, 1 << 18):
-        found, count = text_arrays.words(data, bounds), len(bounds) - 1
-        order = np.lexsort((found.hashes, found.rows))
-        hashes, rows = found.hashes[order], found.rows[order]
-        new = np.ones(len(hashes), bool)
-        new[1:] = (hashes[1:] != hashes[:-1]) | (rows[1:] != rows[:-1])
-        starts = np.flatnonzero(new)
-        copy = np.arange(len(hashes)) - np.repeat(starts, np.diff(np.append(starts, len(hashes))))
-        low = text_arrays.mix(hashes + copy.astype(np.uint64)) & np.uint64(255)
-        odd = np.bincount(rows * 256 + low.astype(np.int64), minlength=count * 256) & 1
-        bits.append(np.packbits(odd.astype(np.uint8)).view(np.int64).reshape(count, 4))
-    return pa.array(list(np.concatenate(bits)), pa.list_(pa.int64()))
-
-
-def different_lines(lines: DataFrame) -> DataFrame:
-    """The first place, number of copies, of words and chosen pairs of each different line with words."""
-    known = lines.where(F.col("line").rlike(r"[^\x20\x09-\x0D]")).select("key", "place", line_pairs("line").alias("known"))
-    return known.groupBy("key").agg(F.min("place").alias("place"), F.count("*").alias("copies"), F.first("known").alias("known")).select(
-        "key", "place", "copies", "known.*"
-    )
-
-
-def shared_pairs(first: DataFrame) -> DataFrame:
-    """``key``, ``words`` and ``pair`` for each pair that several different lines are known by."""
-    pairs = first.select("key", "words", F.explode("pairs").alias("pair"))
-    shared = stored(pairs.groupBy("pair").count().where("count > 1").select("pair"), "pairs")
-    return pairs.join(small_side(shared), "pair")
-
-
-def word_edits(a: list[str], b: list[str]) -> int:
+    parts = [np.zeros((0, 4), np.uint64)]
+    for first in range(0, len(lines), 1 << 16):
+        part = lines[first : first + (1 << 16)]
+        start, end = np.searchsorted(found.rows, (part[0], part[-1] + 1))
+        # Sorted as plain numbers, with the number of the line above 48 bits of the hash.
+        place = np.searchsorted(part, np.arange(part[0], part[-1] + 1))
+        rows = place[found.rows[start:end] - part[0]].astype(np.uint64)
+        words = np.sort(rows << np.uint64(48) | found.hashes[start:end] >> np.uint64(16))
+        starts = np.flatnonzero(np.diff(words, prepend=~words[:1]))
+        copy = np.arange(len(words)) - np.repeat(starts, np.diff(np.append(starts, len(words))))
+        low = (words ^ (copy.astype(np.uint64) * np.uint64(text_arrays.BASE) >> np.uint64(24))) & np.uint64(255)
+        lines_from = np.searchsorted(words, np.arange(len(part), dtype=np.uint64) << np.uint64(48))
+        bits, which = np.uint64(1) << (low & np.uint64(63)), low >> np.uint64(6)
+        parts.append(np.stack([np.bitwise_xor.reduceat(np.where(which == i, bits, np.uint64(0)), lines_from) for i in range(4)], 1))
+    ends = pa.array(np.arange(len(lines) + 1, dtype=np.int32) * 4)
+    return pa.ListArray.from_arrays(ends, pa.array(np.concatenate(parts).ravel().view(np.int64)))
+
+
+def allowed_edits(words: Column) -> Column:
+    """How many edits a line of so many words may be away from a longer one."""
+    return F.greatest(F.lit(1), F.floor(words / WORDS_PER_EDIT))
+
+
+def shared_pairs(lines: DataFrame) -> DataFrame:
+    """``key``, ``words`` and ``pair`` for each pair by which different lines of about the same length are known.
+
+    ``need`` is how many a near line shares at least: those that twice the allowed edits leave, or one.
+    """
+    need = F.greatest(F.lit(1), F.size("pairs") - 2 * allowed_edits(F.col("words"))).cast("int")
+    pairs = lines.select("key", "words", need.alias("need"), F.explode("pairs").alias("pair"))
+    same = Window.partitionBy("pair")
+    shared = pairs.withColumns({"least": F.min("key").over(same), "most": F.max("key").over(same)}).where("least < most")
+    # If the next shorter and the next longer line differ too much in length, so do all others.
+    order = same.orderBy("words", "key")
+    shared = shared.dropDuplicates(["pair", "key"]).withColumns({"shorter": F.lag("words").over(order), "longer": F.lead("words").over(order)})
+    close = (F.col("words") - F.col("shorter") <= allowed_edits(F.col("shorter"))) | (F.col("longer") - F.col("words") <= allowed_edits(F.col("words")))
+    return shared.where(close).select("key", "words", "need", "pair")
+
+
+def word_edits(a: list[bytes], b: list[bytes]) -> int:
     """The fewest words to replace, insert or leave out to turn one list into the other.
 
     Myers' bit-parallel algorithm: bit i of ``up`` and ``down`` tells whether the distance
@@ -149,9 +200,11 @@ def word_edits(a: list[str], b: list[str]) -> int:
     """
     same = next((i for i, (x, y) in enumerate(zip(a, b, strict=False)) if x != y), min(len(a), len(b)))
     a, b = a[same:], b[same:]
+    same = next((i for i, (x, y) in enumerate(zip(reversed(a), reversed(b), strict=False)) if x != y), min(len(a), len(b)))
+    a, b = a[: len(a) - same], b[: len(b) - same]
     if not a or not b:
         return len(a) + len(b)
-    places: dict[str, int] = {}
+    places: dict[bytes, int] = {}
     for i, word in enumerate(a):
         places[word] = places.get(word, 0) | 1 << i
     full, last = (1 << len(a)) - 1, 1 << (len(a) - 1)
@@ -171,7 +224,8 @@ def word_edits(a: list[str], b: list[str]) -> int:
 @F.udf(BooleanType())
 def near_lines(a: str, b: str) -> bool:
     """Whether two lines differ by no more edits than their length allows."""
-    a, b = ([w for w in WHITE_SPACE.split(x) if w] for x in (a, b))
+    # Bytes are split at ASCII white space only, as everywhere here.
+    a, b = a.encode().split(), b.encode().split()
     edits = max(1, min(len(a), len(b)) // WORDS_PER_EDIT)
     return len(set(a) - set(b)) <= edits and word_edits(a, b) <= edits
 
@@ -179,21 +233,23 @@ def near_lines(a: str, b: str) -> bool:
 @F.udf(BooleanType())
 def one_edit_apart(a: str, b: str) -> bool:
     """Whether one word replaced, inserted or left out, or none, turns one line into the other."""
-    a, b = sorted(([w for w in x.split() if w] for x in (a, b)), key=len)
+    a, b = sorted((x.encode().split() for x in (a, b)), key=len)
     same = next((i for i, (x, y) in enumerate(zip(a, b, strict=False)) if x != y), len(a))
     return len(b) - len(a) <= 1 and a[same + (len(a) == len(b)) :] == b[same + 1 :]
 
 
 def with_lines(pairs: DataFrame, lines: DataFrame) -> DataFrame:
-    """Each different pair of line numbers ``no`` and ``other``, with ``line`` and ``other_line``."""
-    pairs = stored(pairs.distinct(), "line-pairs")
+    """Pairs of line numbers ``no`` and ``other``, with ``line`` and ``other_line``."""
+    others = lines.select(F.col("no").alias("other"), F.col("line").alias("other_line"))
+    return pairs.join(lines.select("no", "line"), "no").join(others, "other")
 
-    def texts(number: str, text: str) -> DataFrame:
-        # Few lines are in a pair, so the others are left out before any line travels.
-        found = lines.select(F.col("no").alias(number), F.col("line").alias(text))
-        return found.join(small_side(pairs.select(number)), number, "left_semi")
 
-    return pairs.join(texts("no", "line"), "no").join(texts("other", "other_line"), "other")
+def lines_at(texts: DataFrame, places: DataFrame) -> DataFrame:
+    """``no`` and ``line`` of the lines at each ``place``, from the texts with their ``row`` hashes."""
+    wanted = places.groupBy("place.row").agg(F.collect_list(F.struct("no", "place.line_no")).alias("wanted"))
+    found = texts.join(small_side(stored(wanted, "wanted-lines")), "row").select("wanted", F.split("text", "\n").alias("lines"))
+    found = found.select(F.explode(F.transform("wanted", lambda x: F.struct(x["no"].alias("no"), F.get("lines", x["line_no"]).alias("line")))).alias("found"))
+    return found.select("found.*").dropDuplicates(["no"])
 
 
 def near_earlier(numbered: DataFrame) -> DataFrame:
@@ -214,47 +270,42 @@ def near_earlier(numbered: DataFrame) -> DataFrame:
         "first-variants",
     )
     pairs = each.join(firsts.rows, ["variant", "word"]).where("least < no").select("no", F.col("least").alias("other"))
-    found = stored(with_lines(pairs, numbered).where(one_edit_apart("line", "other_line")).select("no").distinct(), "one-edit")
+    found = stored(with_lines(stored(pairs.distinct(), "line-pairs"), numbered).where(one_edit_apart("line", "other_line")).select("no").distinct(), "one-edit")
     firsts.drop()
     return found
 
 
-def near_earlier_long(shared: DataFrame, lines: DataFrame, gone: DataFrame) -> DataFrame:
+def near_earlier_long(shared: DataFrame, lines: DataFrame, gone: DataFrame, texts: DataFrame) -> DataFrame:
     """``no`` of the lines, long enough for two edits or more, that have a near line at an earlier place.
 
-    ``shared`` holds the shared pairs, ``lines`` the ``key``, ``line`` and ``no`` of different
-    lines, and ``gone`` the numbers that need no search.
+    ``shared`` holds the shared pairs, ``lines`` the ``key``, ``no``, ``place`` and ``parity`` of different
+    lines, ``gone`` the numbers that need no search, and ``texts`` the texts with their ``row`` hashes.
     """
-    long = lines.where(F.col("words") >= 2 * WORDS_PER_EDIT).select("key", "no", word_parity("line").alias("parity"))
+    long = lines.where(F.col("words") >= 2 * WORDS_PER_EDIT).select("key", "no", "parity")
     long = long.join(gone.withColumn("gone", F.lit(True)), "no", "left")
     long = stored(shared.join(long, "key").drop("key"), "long-lines")
-    open_lines = long.where("gone IS NULL").drop("gone")
-    # Most lines that are not near differ too much in length or parity, which spares reading them.
+    # Most lines that are not near differ too much in length or parity, or share too few pairs, which spares reading them.
     edits = F.floor(F.least("words", "other_words") / WORDS_PER_EDIT)
     changed = sum(F.bit_count(F.col("parity")[i].bitwiseXOR(F.col("other_parity")[i])) for i in range(4))
     close = (F.abs(F.col("words") - F.col("other_words")) <= edits) & (changed <= 2 * edits)
 
     def near(pairs: DataFrame) -> DataFrame:
-        pairs = pairs.where(close).select("no", "other")
-        return with_lines(pairs, lines).where(near_lines("line", "other_line")).select("no").distinct()
+        shared_by = pairs.where(close).groupBy("no", "other").agg(F.count("*").alias("n"), F.min(F.least("need", "other_need")).alias("need"))
+        pairs = stored(shared_by.where("n >= need").select("no", "other"), "line-pairs")
+        numbers = pairs.select("no").union(pairs.select("other")).distinct()
+        found = stored(lines_at(texts, lines.select("no", "place").join(numbers, "no")), "long-texts")
+        return stored(with_lines(pairs, found).where(near_lines("line", "other_line")).select("no").distinct(), "near-lines")
 
     # Near lines are in the same class of lengths or in neighbouring ones.
-    size_class = F.floor(F.log("words") / math.log(1 + 1 / WORDS_PER_EDIT) + 1e-9)
-    others = long.select("pair", F.col("no").alias("other"), *(F.col(c).alias(f"other_{c}") for c in ("words", "parity")), size_class.alias("class"))
-    order = Window.partitionBy("pair", "class").orderBy("other")
-    found = gone.limit(0)
-    for first in FIRST_COMPARED:
-        # Only so many rows of a pair leave each task, however many lines have it.
-        earliest = others.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= first).drop("rank")
-        found = found.union(stored(near(meetings(open_lines, earliest, size_class)), "near-earliest"))
-        open_lines = open_lines.join(found, "no", "left_anti")
-    return found.union(near(meetings(open_lines, others, size_class)))
-
-
-def meetings(lines: DataFrame, others: DataFrame, size_class: Column) -> DataFrame:
-    """Lines with the earlier ``others`` that share a pair with them and have about as many words."""
+    size_class = F.floor(F.log("words") / math.log(1 + 1 / WORDS_PER_EDIT) + 1e-9).cast("int")
+    compared = ("no", "words", "need", "parity")
+    earliest = F.first(F.struct(*compared)).over(Window.partitionBy("pair", "class").orderBy("no"))
+    first = long.withColumn("class", size_class).withColumn("first", earliest).where("gone IS NULL AND first.no < no")
+    found = near(first.select(*compared, *(F.col(f"first.{c}").alias("other" if c == "no" else f"other_{c}") for c in compared)))
+    open_lines = long.where("gone IS NULL").drop("gone").join(found, "no", "left_anti")
     near_class = F.explode(F.array(*(size_class + i for i in (-1, 0, 1)))).alias("class")
-    return lines.select("*", near_class).join(others, ["pair", "class"]).where("other < no")
+    others = long.select("pair", size_class.alias("class"), *(F.col(c).alias("other" if c == "no" else f"other_{c}") for c in compared))
+    return found.union(near(open_lines.select("*", near_class).join(others, ["pair", "class"]).where("other < no")))
 
 
 def dedup_lines(texts: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -265,27 +316,27 @@ def dedup_lines(texts: DataFrame, id_column: str = "doc_id", text_column: str =
     removed; lines without words stay. Adds ``n_lines`` and ``n_removed``. A null text stays null and has no lines; repeated rows of one id and text are
     treated alike. Every row and every other column stays.
     """
-    lines = numbered_lines(texts, id_column, text_column).select(
-        F.xxhash64("line").alias("key"), F.struct("id", "row", "line_no").alias("place"), "line"
-    )
-    first = temporary(different_lines(lines), "first-lines")
-    shared = temporary(shared_pairs(first.rows), "shared-pairs")
-    wanted = first.rows.select("key", "place", "words").join(shared.rows.select("key").distinct(), "key")
-    # Numbered before the lines themselves are fetched, which so travel only once.
-    wanted = wanted.orderBy("place").withColumn("no", F.monotonically_increasing_id())
-    near = temporary(lines.join(wanted, ["key", "place"]).dropDuplicates(["key", "place"]), "compared-lines")
+    lines = temporary(known_lines(texts, id_column, text_column), "known-lines")
+    shared = temporary(shared_pairs(lines.rows), "shared-pairs")
+    first = lines.rows.groupBy("key").agg(F.min(F.struct("place", "words", "parity", "line")).alias("first"), F.count("*").alias("copies"))
+    first = first.join(shared.rows.select("key", F.lit(True).alias("wanted")).distinct(), "key", "left").where("wanted OR copies > 1")
+    first = temporary(first.select("key", "first.*", "copies", "wanted"), "first-lines")
+    compared = first.rows.where("wanted").drop("copies", "wanted").orderBy("place").withColumn("no", F.monotonically_increasing_id())
+    compared = temporary(compared, "compared-lines")
     # A pair of lines of which one is too short for two edits has no longer one than this.
-    one_edit = near_earlier(near.rows.where(F.col("words") <= 2 * WORDS_PER_EDIT))
-    repeated = one_edit.union(near_earlier_long(shared.rows, near.rows, one_edit))
-    repeated = near.rows.select("key", "no").join(repeated, "no").select("key", F.lit(True).alias("gone"))
+    one_edit = near_earlier(compared.rows.where(F.col("words") <= SHORT_WORDS))
+    rows = texts.select(F.xxhash64(id_column, text_column).alias("row"), F.col(text_column).alias("text"))
+    repeated = one_edit.union(near_earlier_long(shared.rows, compared.rows, one_edit, rows))
+    repeated = compared.rows.select("key", "no").join(repeated, "no").select("key", F.lit(True).alias("gone"))
     judged = first.rows.join(repeated, "key", "left").where("gone OR copies > 1")
-    judged = stored(judged.select("key", F.col("place").alias("kept"), F.coalesce("gone", F.lit(False)).alias("gone")), "judged-lines")
-    for table in (first, shared, near):
-        table.drop()
+    judged = judged.select("key", F.col("place").alias("kept"), F.coalesce("gone", F.lit(False)).alias("gone"))
     removed = (
-        lines.select("key", "place").join(judged, "key").where(F.col("gone") | (F.col("place") > F.col("kept")))
+        lines.rows.select("key", "place").join(judged, "key").where(F.col("gone") | (F.col("place") > F.col("kept")))
         .groupBy(F.col("place.row").alias("__row")).agg(F.collect_set("place.line_no").alias("__removed"))
     )
+    removed = stored(removed, "removed-lines")
+    for table in (lines, shared, first, compared):
+        table.drop()
     split = F.split(text_column, "\n")
     none = F.array().cast("array<int>")
     out = texts.withColumn("__row", F.xxhash64(id_column, text_column)).join(removed, "__row", "left")

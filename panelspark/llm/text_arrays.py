@@ -9,12 +9,16 @@ tasks and machines. Blocks bound the memory that one step takes to a small multi
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
 BLOCK_BYTES = 4 << 20
+# Small blocks stay in the processor's cache, and so many powers are computed only once.
+SMALL_BLOCK_BYTES = 1 << 18
+KEPT_POWERS = SMALL_BLOCK_BYTES + 1
 BASE = 0x9E3779B97F4A7C15 | 1
 INVERSE = pow(BASE, -1, 1 << 64)
 
@@ -62,7 +66,16 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 
 def powers(base: int, count: int) -> np.ndarray:
-    """1, base, base squared, ... modulo 2 to the 64."""
+    """1, base, base squared, ... modulo 2 to the 64; not to be written to."""
+    return first_powers(base)[:count] if count <= KEPT_POWERS else new_powers(base, count)
+
+
+@lru_cache
+def first_powers(base: int) -> np.ndarray:
+    return new_powers(base, KEPT_POWERS)
+
+
+def new_powers(base: int, count: int) -> np.ndarray:
     out = np.full(count, base, np.uint64)
     out[:1] = 1
     return np.cumprod(out, dtype=np.uint64)

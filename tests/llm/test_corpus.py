@@ -140,6 +140,29 @@ def test_line_dedup_drops_the_lines_it_stored(spark):
     assert by_id(got, "n_removed") == {0: (0,), 1: (1,), 2: (1,)}
 
 
+def test_line_dedup_stores_no_long_lines_that_only_share_words(spark, monkeypatch):
+    # Made-up lines of random words, each with the same two long words.
+    pick = random.Random(5)
+    lines = [" ".join(["x" * 90, "y" * 90, *(f"{pick.getrandbits(240):060x}" for _ in range(200))]) for _ in range(60)]
+    sizes = []
+
+    def watched(df, name, store=line_dedup.temporary):
+        table = store(df, name)
+        sizes.append(sum(x.stat().st_size for x in Path(table.folder.removeprefix("file:")).glob("*.parquet")))
+        return table
+
+    monkeypatch.setattr(line_dedup, "temporary", watched)
+    got = line_dedup.dedup_lines(spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string"))
+    assert got.where("n_removed > 0").count() == 0
+    assert 0 < sum(sizes) < sum(map(len, lines)) / 3
+
+
+def test_line_dedup_counts_words_joined_by_a_no_break_space_as_one(spark):
+    # Made-up lines that differ in one word.
+    rows = [(i, f"the road is closed for {x}") for i, x in enumerate(("10\u00a0km", "12\u00a0mi"))]
+    assert by_id(line_dedup.dedup_lines(spark.createDataFrame(rows, "doc_id long, text string")), "n_removed") == {0: (0,), 1: (1,)}
+
+
 def test_copied_documents_leave_no_short_lines(spark):
     # Made-up documents: a heading over a long line, lines without spaces, and blank lines between them.
     text = "A heading\n\none two three four five six seven\n\n没有空格的一行文字"
